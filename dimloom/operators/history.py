@@ -50,9 +50,13 @@ class Load:
 def loads_frame(spark, loads: list[Load], batch: str) -> DataFrame:
     if len(loads) > MAX_LOADS:
         raise ValueError(f"{len(loads)} loads exceed the replay limit of {MAX_LOADS}")
+    import datetime as dt
+
+    first = loads[0].batch_id if loads else 0
+    kind = "date" if isinstance(first, dt.date) else "int" if isinstance(first, int) else "string"
     return spark.createDataFrame(
         [(ld.ord, ld.batch_id, ld.as_of) for ld in loads],
-        f"_ord int, {batch} {'int' if all(isinstance(ld.batch_id, int) for ld in loads) else 'string'}, _as_of timestamp_ntz",
+        f"_ord int, {batch} {kind}, _as_of timestamp_ntz",
     )
 
 

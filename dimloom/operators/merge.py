@@ -103,21 +103,27 @@ def scd1_merge(
     as_of: datetime,
     spec: TableSpec = CUSTOMER,
     mode: str = REFERENCE,
+    start_key: int | None = None,
 ) -> MergeResult:
     """Upsert ``src`` into ``dim`` as of ``as_of`` (one clock reading for the whole load).
 
     New keys get ``max(existing key) + rank by normalised key``; matched rows
     are rewritten only when ``row_changed`` holds, keeping both keys; keys
-    missing from the source are kept as they are.
+    missing from the source are kept as they are.  ``start_key`` is the
+    highest key already given, when the caller knows it.
     """
-    classified = classify_changes(dim, src, spec, mode).checkpoint(eager=True)
+    # The labelled join feeds the new dimension, the actions and the counts:
+    # compute it once.  It is deterministic, so a lost cached block is simply
+    # recomputed.
+    classified = classify_changes(dim, src, spec, mode).persist()
     kept = classified.filter(F.col("action") != INSERT).select(*_merged_columns(spec, as_of))
-    start = dim.agg(F.max(spec.surrogate_key)).first()[0] or 0
+    if start_key is None:
+        start_key = dim.agg(F.max(spec.surrogate_key)).first()[0] or 0
     derived = derive_columns(F.lit(as_of))
     inserts = classified.filter(F.col("action") == INSERT).select(
         "key_norm", *[F.col(f"s.{c}").alias(c) for c in spec.copied]
     )
-    inserted = assign_surrogate_keys(inserts, ["key_norm"], spec.surrogate_key, start=start).select(
+    inserted = assign_surrogate_keys(inserts, ["key_norm"], spec.surrogate_key, start=start_key).select(
         *[
             derived[c].alias(c) if c in derived
             else F.lit(as_of).cast("timestamp_ntz").alias(c) if c == spec.load_date

@@ -1,0 +1,14 @@
+"""DuckDB statements that state what some jobs return, used to test them."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name to SQL over views named like the input tables."""
+    out = {}
+    for f in resources.files("dimloom.sql").iterdir():
+        if f.name.endswith(".sql"):
+            out[f.name[:-4]] = f.read_text(encoding="utf-8")
+    return out
