@@ -16,7 +16,8 @@ from dimloom.operators import constraints as C
 from dimloom.operators.compare import EXACT
 from dimloom.operators.history import INSERT, UPDATE
 from dimloom.plans.extracts import BATCH, ExtractHistory
-from dimloom.sources.tables import read_table, scan_table
+from dimloom.sources import tables as TB
+from dimloom.sources.tables import read_table
 from dimloom.spec import CUSTOMER
 
 SNAPSHOTS = "crm_snapshots"
@@ -65,12 +66,12 @@ def map_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return _snapshots(spark, data_dir).select(BATCH, *CUSTOMER.copied)
 
 
-def scan_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every extract row with the 20 source columns in declared order."""
-    return scan_table(_snapshots(spark, data_dir), CUSTOMER)
+    return TB.scan_table(_snapshots(spark, data_dir), CUSTOMER)
 
 
-def apply_customer_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """An upstream that omits last_modified_date: filled with the load time."""
     omitted = _snapshots(spark, data_dir).drop("last_modified_date")
     filled = C.apply_defaults(omitted, CUSTOMER, load_time=F.col("extracted_at"))
@@ -84,7 +85,7 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enforce_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.enforce_not_null(scan_table(_snapshots(spark, data_dir), CUSTOMER))
+    return C.enforce_not_null(TB.scan_table(_snapshots(spark, data_dir), CUSTOMER))
 
 
 def enforce_unique(spark: SparkSession, data_dir: str) -> DataFrame:

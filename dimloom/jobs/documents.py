@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.operators import documents as DOC
-from dimloom.sources.tables import read_table, scan_text_files
+from dimloom.sources import tables as TB
+from dimloom.sources.tables import read_table
 from dimloom.workspace import new_work_dir
 
 REPLIES = "mapping_replies"
@@ -56,12 +57,13 @@ def render_markdown_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return DOC.render_markdown_tables(read_table(spark, data_dir, LAYOUTS))
 
 
-def scan_script_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_text_files(read_table(spark, data_dir, SCRIPTS))
+def scan_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded scripts kept by suffix and size, decoded as UTF-8."""
+    return TB.scan_text_files(read_table(spark, data_dir, SCRIPTS))
 
 
 def fill_template(spark: SparkSession, data_dir: str) -> DataFrame:
-    scripts = scan_script_files(spark, data_dir).filter(F.col("error").isNull())
+    scripts = scan_text_files(spark, data_dir).filter(F.col("error").isNull())
     return DOC.fill_template(scripts, default_template())
 
 
