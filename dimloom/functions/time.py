@@ -5,12 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 for a TIMESTAMP_NTZ, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, ts)
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
 def seconds_crossed(start: Column, end: Column) -> Column:

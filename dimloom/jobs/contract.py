@@ -28,9 +28,14 @@ class _Load:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.snapshots = read_table(spark, data_dir, SNAPSHOTS)
         self.history = ExtractHistory(self.snapshots)
-        last = self.history.loads[-1]
-        self.last_id, self.last_as_of = last.batch_id, last.as_of
-        self.newest = self.snapshots.filter(F.col(BATCH) == self.last_id)
+        loads = self.history.loads
+        if loads:
+            self.last_id, self.last_as_of = loads[-1].batch_id, loads[-1].as_of
+            self.newest = self.snapshots.filter(F.col(BATCH) == self.last_id)
+        else:
+            # Every extract was refused: the dimension and the staging are empty.
+            self.last_id, self.last_as_of = None, None
+            self.newest = self.snapshots.filter(F.lit(False))
         self.dimension = self.history.final_dimension()
 
 

@@ -284,7 +284,7 @@ RUN_LOG = """
 WITH e AS (SELECT DISTINCT * FROM etl_log_events),
 c AS (SELECT log_id, arg_max(struct_pack(step_name, status, rows_affected, error_message, event_time), (event_time, event_id)) AS c
       FROM e WHERE status IN ('Success', 'Failed') GROUP BY log_id),
-o AS (SELECT log_id, arg_min(step_name, (event_time, event_id)) AS step_name, min(event_time) AS start_time
+o AS (SELECT log_id, arg_min(struct_pack(s := step_name), (event_time, event_id)).s AS step_name, min(event_time) AS start_time
       FROM e WHERE status = 'Started' GROUP BY log_id),
 ids AS (SELECT log_id, min(run_id) AS run_id, min(procedure_name) AS procedure_name FROM e GROUP BY log_id)
 SELECT ids.log_id, ids.run_id, ids.procedure_name,
@@ -307,13 +307,14 @@ RUN_OUTCOMES = _RUN_LOG_CTE + f"""
 SELECT run_id,
   arg_min(status, log_id) FILTER (WHERE procedure_name = 'usp_MasterETL_DimCustomer' AND step_name = 'Pipeline Start') AS outcome,
   count(*) AS steps, count(*) FILTER (WHERE status = 'Failed') AS failed_steps,
-  arg_min(error_message, (end_time IS NULL, end_time, log_id)) FILTER (WHERE status = 'Failed') AS first_error,
-  arg_min(start_time, log_id) FILTER (WHERE procedure_name = 'usp_MasterETL_DimCustomer' AND step_name = 'Pipeline Start') AS run_start,
-  arg_min(CAST({_SECS} AS BIGINT), log_id) FILTER (WHERE procedure_name = 'usp_MasterETL_DimCustomer' AND step_name = 'Pipeline Start') AS run_seconds
+  arg_min(struct_pack(e := error_message), (end_time IS NULL, end_time, log_id)) FILTER (WHERE status = 'Failed').e AS first_error,
+  arg_min(struct_pack(t := start_time), log_id) FILTER (WHERE procedure_name = 'usp_MasterETL_DimCustomer' AND step_name = 'Pipeline Start') .t AS run_start,
+  arg_min(struct_pack(x := CAST({_SECS} AS BIGINT)), log_id) FILTER (WHERE procedure_name = 'usp_MasterETL_DimCustomer' AND step_name = 'Pipeline Start').x AS run_seconds
 FROM rl GROUP BY run_id"""
 
 LATEST_CUSTOMER_VERSIONS = f"""
-SELECT {norm('customer_id')} AS key_norm, arg_max(change_id, (last_modified_date, change_id)) AS change_id,
+SELECT {norm('customer_id')} AS key_norm,
+  arg_max(change_id, (last_modified_date IS NOT NULL, last_modified_date, change_id)) AS change_id,
   max(last_modified_date) AS last_modified_date, count(DISTINCT change_id) AS images
 FROM crm_changes WHERE customer_id IS NOT NULL GROUP BY 1"""
 LATE_CHANGE_REPORT = """

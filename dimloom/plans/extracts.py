@@ -70,12 +70,16 @@ class ExtractHistory:
             self._facts = replay_loads(self.staged(), self.loads, self.spec, self.mode, BATCH)
         return self._facts
 
-    def dimension_after_each_load(self) -> DataFrame:
-        return expand_over_loads(self.facts, self.loads, BATCH)
-
     def final_dimension(self) -> DataFrame:
+        if not self.loads:
+            from dimloom.spec import dimension_schema
+
+            return self.snapshots.sparkSession.createDataFrame([], dimension_schema(self.spec))
         return final_state(self.facts).select(*self.spec.dimension_columns)
 
+    def dimension_after_each_load(self) -> DataFrame:
+        return expand_over_loads(self.facts, self.loads, BATCH)
+
     def action_counts(self) -> DataFrame:
         """Per accepted load: inserts, updates, unchanged, retained and dimension size after it."""
         spark = self.snapshots.sparkSession
