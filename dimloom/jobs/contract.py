@@ -17,6 +17,7 @@ from dimloom.operators.runlog import FAILED, STARTED, run_log
 from dimloom.plans.extracts import BATCH, ExtractHistory
 from dimloom.sources.tables import read_table
 from dimloom.spec import CUSTOMER
+from dimloom.workspace import ensure_rdd_checkpoint_dir
 
 SNAPSHOTS = "crm_snapshots"
 EVENTS = "etl_log_events"
@@ -36,7 +37,10 @@ class _Load:
             # Every extract was refused: the dimension and the staging are empty.
             self.last_id, self.last_as_of = None, None
             self.newest = self.snapshots.filter(F.lit(False))
-        self.dimension = self.history.final_dimension()
+        # Profiles and checks ask several questions of the same dimension:
+        # write it once to the checkpoint folder and read it from there.
+        ensure_rdd_checkpoint_dir(spark)
+        self.dimension = self.history.final_dimension().checkpoint(eager=True)
 
 
 def profile_datasets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,7 +131,7 @@ def check_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- the replayed load history ----------------------------------------------
 
-def _history(spark: SparkSession, data_dir: str, mode: str = "reference") -> ExtractHistory:
+def _history(spark: SparkSession, data_dir: str, mode: str = "tracked") -> ExtractHistory:
     return ExtractHistory(_snapshots(spark, data_dir), CUSTOMER, mode)
 
 
@@ -147,7 +147,7 @@ def scd1_merge_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replayed_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final dimension of the replayed history (reference mode)."""
+    """Final dimension of the replayed history (tracked mode)."""
     return _history(spark, data_dir).final_dimension()
 
 

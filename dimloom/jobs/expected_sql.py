@@ -68,9 +68,9 @@ def derived(p: str, as_of: str) -> dict[str, str]:
     }
 
 
-def history(mode: str = "reference") -> str:
+def history(mode: str = "tracked") -> str:
     """CTEs of the load history: ext (per extract), loads, staged, facts, dim_after (per load), final."""
-    if mode == "reference":
+    if mode == "tracked":
         change = " OR ".join(
             [f"lag(coalesce({norm(c)}, '')) OVER w <> coalesce({norm(c)}, '')" for c in TRACKED_TEXT]
             + [f"lag(coalesce({c}, 0)) OVER w <> coalesce({c}, 0)" for c in TRACKED_MONEY]
@@ -134,7 +134,7 @@ final AS (SELECT * FROM facts WHERE next_ord IS NULL)
 """
 
 
-HIST = history("reference")
+HIST = history("tracked")
 HIST_EXACT = history("exact")
 DIM_LIST = ", ".join(DIM)
 SNAP_DERIVED = derived("s", "CAST(s.extracted_at AS DATE)")
@@ -347,7 +347,7 @@ s AS (SELECT sample_id, sheet, '### Sheet: ' || sheet || chr(10) || string_agg(l
 SELECT sample_id, string_agg(t, chr(10) || chr(10) ORDER BY sheet) AS markdown FROM s GROUP BY sample_id"""
 
 
-def reference_sql() -> dict[str, str]:
+def expected_statements() -> dict[str, str]:
     """Job name to DuckDB statement."""
     names = [
         "full_name", "age_years", "income_category", "customer_segment", "is_active",

@@ -1,6 +1,6 @@
 """Change detection between a stored dimension row and a source row.
 
-Reference mode compares only the tracked columns, text as lower-cased with
+Tracked mode compares only the tracked columns, text as lower-cased with
 trailing spaces removed and NULL as '', money with NULL as 0: case, trailing
 spaces, NULL versus '' and NULL versus 0 are no change.  Exact mode compares
 all non-key copied columns, NULL equal only to NULL.  Both are equalities of
@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from dimloom.functions.text import norm_key
 from dimloom.spec import CUSTOMER, TableSpec
 
-REFERENCE = "reference"
+TRACKED = "tracked"
 EXACT = "exact"
 
 
@@ -34,12 +34,12 @@ def _normal_form(c: Column, dtype: T.DataType, case_sensitive: bool) -> Column:
 
 def comparison_struct(
     spec: TableSpec = CUSTOMER,
-    mode: str = REFERENCE,
+    mode: str = TRACKED,
     ref: Callable[[str], Column] = F.col,
     case_sensitive: bool = False,
 ) -> Column:
     """A struct whose equality is the mode's notion of "unchanged"."""
-    if mode == REFERENCE:
+    if mode == TRACKED:
         return F.struct(*[
             _normal_form(ref(c), spec.types[c], case_sensitive).alias(c) for c in spec.tracked
         ])
@@ -48,16 +48,16 @@ def comparison_struct(
     raise ValueError(f"unknown compare mode {mode!r}")
 
 
-def differs(old: Column, new: Column, mode: str = REFERENCE) -> Column:
+def differs(old: Column, new: Column, mode: str = TRACKED) -> Column:
     """True when two comparison structs differ; NULL-safe in exact mode."""
-    if mode == REFERENCE:
+    if mode == TRACKED:
         return old != new
     return ~old.eqNullSafe(new)
 
 
 def row_changed(
     spec: TableSpec = CUSTOMER,
-    mode: str = REFERENCE,
+    mode: str = TRACKED,
     old: Callable[[str], Column] = lambda c: F.col(f"d.{c}"),
     new: Callable[[str], Column] = lambda c: F.col(f"s.{c}"),
     case_sensitive: bool = False,

@@ -49,29 +49,46 @@ def target_role(column: str, spec: TableSpec = CUSTOMER) -> str:
     return COPY
 
 
+def distinct_counts(df: DataFrame) -> DataFrame:
+    """Exact distinct non-NULL values of every column: (column_index, distinct_count).
+
+    Every value becomes a (column, text) pair (the text form is one-to-one
+    for each column type); pairs are deduplicated, combining map-side, and
+    counted per column.  One shuffle serves all columns, instead of one
+    expanded copy of every row per distinct aggregate.
+    """
+    pairs = F.array(*[
+        F.struct(F.lit(i).alias("i"), F.col(f.name).cast("string").alias("v")) for i, f in enumerate(df.schema.fields)
+    ])
+    return (
+        df.select(F.inline(pairs))
+        .filter(F.col("v").isNotNull())
+        .distinct()
+        .groupBy("i").agg(F.count(F.lit(1)).alias("distinct_count"))
+    )
+
+
 def profile_columns(df: DataFrame, dataset: str, roles: dict[str, str]) -> DataFrame:
     """Per column: position, short type, NULLs, distinct values, uniqueness, role, smallest value."""
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         c = F.col(f.name)
-        aggs += [
-            F.count_if(c.isNull()).alias(f"n{i}"),
-            F.count_distinct(c).alias(f"d{i}"),
-            as_text(F.min(c), f.dataType).alias(f"m{i}"),
-        ]
-    stats = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(
-            F.lit(i + 1).alias("column_number"), F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col(f"n{i}").cast("long").alias("null_count"), F.col(f"d{i}").cast("long").alias("distinct_count"),
-            ((F.col(f"n{i}") == 0) & (F.col(f"d{i}") == F.col("_rows"))).alias("is_unique"),
-            F.lit(roles.get(f.name, SOURCE)).alias("role"), F.col(f"m{i}").alias("sample_value"),
-        )
-        for i, f in enumerate(fields)
-    ])
-    return stats.select(F.lit(dataset).alias("dataset"), F.inline(rows))
+        aggs += [F.count_if(c.isNull()).alias(f"n{i}"), as_text(F.min(c), f.dataType).alias(f"m{i}")]
+    stats = df.agg(*aggs).first()
+    distinct = {r["i"]: r["distinct_count"] for r in distinct_counts(df).collect()}
+    rows = []
+    for i, f in enumerate(fields):
+        d = int(distinct.get(i, 0))
+        rows.append((
+            dataset, i + 1, f.name, f.dataType.simpleString(), int(stats[f"n{i}"]), d,
+            stats[f"n{i}"] == 0 and d == stats["_rows"], roles.get(f.name, SOURCE), stats[f"m{i}"],
+        ))
+    return df.sparkSession.createDataFrame(
+        rows,
+        "dataset string, column_number int, column_name string, data_type string, null_count bigint, "
+        "distinct_count bigint, is_unique boolean, role string, sample_value string",
+    )
 
 
 def data_dictionary(dim: DataFrame, max_domain: int = 10) -> DataFrame:
@@ -84,10 +101,12 @@ def data_dictionary(dim: DataFrame, max_domain: int = 10) -> DataFrame:
     aggs = []
     for i, f in enumerate(fields):
         c = F.col(f.name)
-        aggs.append(F.count_distinct(c).alias(f"d{i}"))
         is_text = isinstance(f.dataType, T.StringType)
         aggs.append((F.max(F.length(c)) if is_text else F.lit(None).cast("int")).alias(f"l{i}"))
-    stats = dim.agg(*aggs).first()
+    stats = {**dim.agg(*aggs).first().asDict()}
+    counted = {r["i"]: r["distinct_count"] for r in distinct_counts(dim).collect()}
+    for i in range(len(fields)):
+        stats[f"d{i}"] = int(counted.get(i, 0))
     small = [i for i in range(len(fields)) if stats[f"d{i}"] <= max_domain]
     domains = {}
     if small:

@@ -130,13 +130,18 @@ def unwrap_json_envelope(df: DataFrame, col: str = "reply") -> DataFrame:
         .when(~F.col("_top").isin("object", "string"), F.lit(NOT_OBJECT))
         .when(F.col("_needs") & ~F.col("_inner_ok"), F.lit(PAYLOAD_NOT_JSON))
     )
-    out = checked.withColumn("error", error).select(
+    result = checked.withColumn("error", error).select(
         *df.columns,
-        F.when(F.col("error").isNull(), F.col("_inner")).alias("payload"),
-        F.when(F.col("error").isNull(), F.col("_inner_kind")).alias("payload_kind"),
-        "error",
+        F.struct(
+            F.when(F.col("error").isNull(), F.col("_inner")).alias("payload"),
+            F.when(F.col("error").isNull(), F.col("_inner_kind")).alias("payload_kind"),
+            F.col("error"),
+        ).alias("_out"),
     )
-    return out
+    # The results leave through a one-row generator: filters on them then
+    # stay above it instead of being rewritten into (and re-evaluating) the
+    # parse below.
+    return result.select(*df.columns, F.inline(F.array("_out")))
 
 
 def with_object_payload(unwrapped: DataFrame) -> DataFrame:
@@ -191,8 +196,22 @@ def snake_col(header: Column) -> Column:
     )
 
 
-def resolve_field(record: Column, header: str | Column) -> Column:
-    """Value of ``header`` in a record map with drifting key spelling; '' when nothing matches.
+def key_forms(record: Column) -> Column:
+    """Record entries with the key forms the matching tiers compare, computed once per record."""
+    return F.transform(
+        F.map_entries(record),
+        lambda e: F.struct(
+            e["key"].alias("key"),
+            e["value"].alias("value"),
+            F.lower(e["key"]).alias("lower"),
+            F.replace(F.lower(e["key"]), F.lit(" "), F.lit("_")).alias("underscored"),
+            F.replace(F.lower(e["key"]), F.lit("_"), F.lit(" ")).alias("spaced"),
+        ),
+    )
+
+
+def resolve_field(forms: Column, header: str | Column) -> Column:
+    """Value of ``header`` among a record's ``key_forms``; '' when nothing matches.
 
     Tiers, first tier with a matching key wins even when its value is null,
     and within a tier the first key in record order: (1) the header exactly;
@@ -202,19 +221,14 @@ def resolve_field(record: Column, header: str | Column) -> Column:
     lower-cased header.
     """
     h = F.lit(header) if isinstance(header, str) else header
-    entries = F.map_entries(record)
     s, low = snake_col(h), F.lower(h)
-
-    def spaced(k: Column) -> Column:
-        return F.replace(F.lower(k), F.lit("_"), F.lit(" "))
-
     tiers = [
         lambda e: e["key"] == h,
         lambda e: e["key"] == s,
-        lambda e: (F.lower(e["key"]) == low) | (F.replace(F.lower(e["key"]), F.lit(" "), F.lit("_")) == s),
-        lambda e: F.contains(low, spaced(e["key"])) | F.contains(spaced(e["key"]), low),
+        lambda e: (e["lower"] == low) | (e["underscored"] == s),
+        lambda e: F.contains(low, e["spaced"]) | F.contains(e["spaced"], low),
     ]
-    matched = F.coalesce(*[F.get(F.filter(entries, t), 0) for t in tiers])
+    matched = F.coalesce(*[F.get(F.filter(forms, t), 0) for t in tiers])
     return F.coalesce(matched["value"], F.lit(""))
 
 
@@ -235,10 +249,10 @@ def resolve_fields(elements: DataFrame, keep: Sequence[str] = ("reply_id",)) ->
         F.when(json_kind(F.try_parse_json("element")) == "object", F.col("element")), "map<string,string>"
     )
     return (
-        elements.withColumn("_rec", rec)
+        elements.withColumn("_forms", key_forms(rec))
         .select(
             *keep, "section", sheet[F.col("section")].alias("sheet"), "position",
-            F.transform(headers[F.col("section")], lambda h: resolve_field(F.col("_rec"), h)).alias("cells"),
+            F.transform(headers[F.col("section")], lambda h: resolve_field(F.col("_forms"), h)).alias("cells"),
         )
     )
 

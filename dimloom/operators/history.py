@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from dimloom.functions.derive import derive_columns
 from dimloom.functions.text import norm_key
-from dimloom.operators.compare import EXACT, REFERENCE, comparison_struct, differs
+from dimloom.operators.compare import EXACT, TRACKED, comparison_struct, differs
 from dimloom.operators.keys import assign_surrogate_keys
 from dimloom.spec import CUSTOMER, TableSpec
 
@@ -78,7 +78,7 @@ def replay_loads(
     staged: DataFrame,
     loads: list[Load],
     spec: TableSpec = CUSTOMER,
-    mode: str = REFERENCE,
+    mode: str = TRACKED,
     batch: str = "extract_id",
 ) -> DataFrame:
     """Per (load, key) facts of a history: action, change flags and the row after the load.
@@ -112,7 +112,7 @@ def replay_loads(
     copied = spec.non_key_copied
     state = F.struct(*[F.col(c) for c in copied], F.col("_load_as_of").alias("_as_of"), F.col("_ord").alias("_written_ord"))
     exact_now = comparison_struct(spec, EXACT)
-    ref_now = comparison_struct(spec, REFERENCE)
+    ref_now = comparison_struct(spec, TRACKED)
     last_exact = F.last(F.when(written, exact_now), ignorenulls=True).over(before)
     last_ref = F.last(F.when(written, ref_now), ignorenulls=True).over(before)
     step2 = step1.select(
@@ -122,7 +122,7 @@ def replay_loads(
         "key_norm",
         F.col(spec.key).alias("source_customer_id"),
         "action",
-        F.when(~is_first, differs(last_ref, ref_now, REFERENCE)).alias("changed"),
+        F.when(~is_first, differs(last_ref, ref_now, TRACKED)).alias("changed"),
         F.when(~is_first, differs(last_exact, exact_now, EXACT)).alias("changed_exact"),
         F.first(spec.key).over(upto).alias(spec.key),
         F.last(F.when(written, state), ignorenulls=True).over(upto).alias("_state"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from dimloom.functions import derive as D
 from dimloom.functions.derive import derive_columns
 from dimloom.functions.text import norm_key
-from dimloom.operators.compare import REFERENCE, row_changed
+from dimloom.operators.compare import TRACKED, row_changed
 from dimloom.operators.history import INSERT, RETAINED, UNCHANGED, UPDATE
 from dimloom.operators.keys import assign_surrogate_keys
 from dimloom.spec import CUSTOMER, TableSpec, dimension_schema
@@ -32,7 +32,7 @@ def merge_label(inserts: str | Column, updates: str | Column) -> Column:
     return F.concat(F.lit("Inserts: "), i.cast("string"), F.lit(", Updates: "), u.cast("string"))
 
 
-def classify_changes(dim: DataFrame, src: DataFrame, spec: TableSpec = CUSTOMER, mode: str = REFERENCE) -> DataFrame:
+def classify_changes(dim: DataFrame, src: DataFrame, spec: TableSpec = CUSTOMER, mode: str = TRACKED) -> DataFrame:
     """Full outer join of dimension (``d``) and source (``s``) on the normalised key, with ``action``.
 
     Both sides hold each normalised key once (the source is validated before
@@ -102,7 +102,7 @@ def scd1_merge(
     src: DataFrame,
     as_of: datetime,
     spec: TableSpec = CUSTOMER,
-    mode: str = REFERENCE,
+    mode: str = TRACKED,
     start_key: int | None = None,
 ) -> MergeResult:
     """Upsert ``src`` into ``dim`` as of ``as_of`` (one clock reading for the whole load).

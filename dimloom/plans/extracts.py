@@ -24,7 +24,7 @@ from dimloom.operators.history import (
     final_state,
     replay_loads,
 )
-from dimloom.operators.compare import REFERENCE
+from dimloom.operators.compare import TRACKED
 from dimloom.spec import CUSTOMER, TableSpec
 
 BATCH = "extract_id"
@@ -34,7 +34,7 @@ BATCH = "extract_id"
 class ExtractHistory:
     snapshots: DataFrame
     spec: TableSpec = CUSTOMER
-    mode: str = REFERENCE
+    mode: str = TRACKED
     _verdicts: list | None = field(default=None, repr=False)
     _facts: DataFrame | None = field(default=None, repr=False)
 

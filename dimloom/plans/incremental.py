@@ -4,7 +4,7 @@ Images are batched by the calendar date they arrived.  Per normalised key a
 batch keeps its newest image (greatest last_modified_date, then change_id)
 and drops it unless it is newer than every image kept for that key in
 earlier batches, so late and re-delivered images never overwrite newer
-ones.  Kept images are merged in batch order as a type 1 load (reference
+ones.  Kept images are merged in batch order as a type 1 load (tracked
 mode), as of the midnight after the batch date.
 
 Both steps are aggregations that combine map-side: the house account, which

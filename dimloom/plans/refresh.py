@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimloom.operators.compare import REFERENCE
+from dimloom.operators.compare import TRACKED
 from dimloom.operators.constraints import quarantine_reasons
 from dimloom.operators.merge import scd1_merge
 from dimloom.plans.runlog_writer import RunLogWriter, Step
@@ -56,7 +56,7 @@ class RunResult:
 class DimensionRefresh:
     """Folders of one dimension: staging and dimension snapshots, quarantine and run log."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec = CUSTOMER, mode: str = REFERENCE):
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec = CUSTOMER, mode: str = TRACKED):
         self.spark, self.root, self.spec, self.mode = spark, root.rstrip("/"), spec, mode
         self.staging = SnapshotStore(spark, f"{self.root}/staging", spec.source_schema)
         self.dimension = SnapshotStore(

@@ -30,7 +30,7 @@ class TableSpec:
     key: str
     # Columns copied unchanged from staging into the dimension.
     copied: tuple[str, ...]
-    # Copied columns whose change triggers an update in reference mode.
+    # Copied columns whose change triggers an update in tracked mode.
     tracked: tuple[str, ...]
     surrogate_key: str
     derived: tuple[str, ...]
@@ -104,7 +104,7 @@ CUSTOMER_COPIED = (
     "total_purchase_amount", "account_open_date", "account_status",
 )
 
-# Copied columns that trigger an update in reference mode.  date_of_birth,
+# Copied columns that trigger an update in tracked mode.  date_of_birth,
 # address_line2, postal_code and account_open_date are overwritten on update
 # but never trigger one.
 CUSTOMER_TRACKED = (

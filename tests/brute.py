@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used as test oracles.
+"""Plain-Python implementations used as test oracles.
 
 They fold loads one at a time, row by row, exactly as the rules read, so
 they share no code with the Spark implementations they check.
@@ -83,7 +83,7 @@ def accepted(rows):
 
 
 def changed(old, new, mode):
-    if mode == "reference":
+    if mode == "tracked":
         for c in TRACKED:
             a, b = old[c], new[c]
             if c in MONEY:
@@ -95,7 +95,7 @@ def changed(old, new, mode):
     return any(old[c] != new[c] for c in COPIED if c != "customer_id")
 
 
-def fold(batches, mode="reference"):
+def fold(batches, mode="tracked"):
     """batches: list of (batch_id, as_of datetime, rows) in load order.
 
     Returns (dimension dict key_norm -> row, per-load list of (batch_id, {key_norm: action})).

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-from dimloom.jobs.expected_sql import reference_sql
+from dimloom.jobs.expected_sql import expected_statements
 
 TABLES = ("crm_snapshots", "crm_changes", "etl_log_events", "script_files", "mapping_replies", "layout_samples")
 JOB_MODULES = ("customer", "contract", "refresh", "runlog", "changelog", "documents", "streaming")
@@ -57,7 +57,7 @@ def duck_rows(data_dir: str, sql: str):
 
 
 def compare(spark, data_dir: str, name: str) -> tuple[bool, str]:
-    cols, want = duck_rows(data_dir, reference_sql()[name])
+    cols, want = duck_rows(data_dir, expected_statements()[name])
     df = job(name)(spark, data_dir)
     missing = [c for c in cols if c not in df.columns]
     if missing:

@@ -4,12 +4,12 @@ import pytest
 from conftest import data_dir
 from oracle import compare
 
-from dimloom.jobs.expected_sql import reference_sql
+from dimloom.jobs.expected_sql import expected_statements
 
 # Names whose job lives outside the library (the JDBC scan needs a database
 # prepared for it).
 ELSEWHERE = {"scan_jdbc"}
-NAMES = sorted(n for n in reference_sql() if n not in ELSEWHERE)
+NAMES = sorted(n for n in expected_statements() if n not in ELSEWHERE)
 # Jobs that run the full operational refresh: checked on the smallest scale only.
 SLOW = {"refresh_dimension", "write_dimension", "refresh_from_staging", "resume_refresh_after_stop",
         "stage_snapshot", "rows_loaded", "load_dimension", "extract_to_staging", "slice_dimension"}

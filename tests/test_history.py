@@ -28,7 +28,7 @@ def _norm_row(r):
     return out
 
 
-@pytest.mark.parametrize("scale,mode", [("sf0.001", "reference"), ("sf0.001", "exact"), ("sf0.01", "reference")])
+@pytest.mark.parametrize("scale,mode", [("sf0.001", "tracked"), ("sf0.001", "exact"), ("sf0.01", "tracked")])
 def test_replay_matches_fold(spark, scale, mode):
     pdf = _pdf(spark, scale)
     dim, log = brute.fold(brute.snapshot_batches(pdf), mode)
