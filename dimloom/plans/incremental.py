@@ -40,13 +40,18 @@ def split_quarantine(changes: DataFrame, spec: TableSpec = CUSTOMER) -> tuple[Da
 
 
 def newest_per_batch(valid: DataFrame, spec: TableSpec = CUSTOMER) -> DataFrame:
-    """Per (arrival date, normalised key): the image with the greatest last_modified_date, then change_id."""
+    """Per (arrival date, normalised key): the image with the greatest last_modified_date, then change_id.
+
+    Two deliveries of one image that still differ are settled by the later
+    ``received_at``.
+    """
     cols = [c for c in spec.source_names if c != "last_modified_date"]
-    best = F.max(F.struct("last_modified_date", "change_id", *cols)).alias("_b")
+    best = F.max(F.struct("last_modified_date", "change_id", "received_at", *cols)).alias("_b")
     return (
         valid.groupBy(F.to_date("received_at").alias(BATCH), norm_key(spec.key).alias("key_norm"))
         .agg(best)
         .select(BATCH, "key_norm", "_b.*")
+        .drop("received_at")
     )
 
 

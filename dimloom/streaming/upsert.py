@@ -54,8 +54,9 @@ def upsert_change_stream(changes: DataFrame, root: str, spec: TableSpec = CUSTOM
         cols = [c for c in spec.source_names if c != "last_modified_date"]
         best = (
             valid.groupBy(norm_key(spec.key).alias("key_norm"))
-            .agg(F.max(F.struct("last_modified_date", "change_id", *cols)).alias("_b"))
+            .agg(F.max(F.struct("last_modified_date", "change_id", "received_at", *cols)).alias("_b"))
             .select("key_norm", "_b.*")
+            .drop("received_at")
         )
         current = store.read(latest) if latest else store.empty()
         max_key = int(latest.details.get("max_key", 0)) if latest else 0

@@ -151,3 +151,44 @@ def clean(r):
         else:
             out[k] = v
     return out
+
+
+def change_batches(pdf):
+    """Daily batches of a crm_changes pandas frame, folded as the incremental upsert states.
+
+    Rows with a NULL key or an over-long value are left out; per batch and key
+    the newest image (last_modified_date, then change_id) is kept unless an
+    earlier batch kept an image at least as new.
+    """
+    rows = [clean(r) for r in pdf.to_dict("records")]
+    valid = []
+    for r in rows:
+        if r["customer_id"] is None:
+            continue
+        if any(r[c] is not None and u16(r[c]) > n for c, n in LIMITS.items()):
+            continue
+        valid.append(r)
+    by_day = {}
+    for r in valid:
+        by_day.setdefault(r["received_at"].date(), []).append(r)
+    newest = {}
+    out = []
+    for day in sorted(by_day):
+        best = {}
+        for r in by_day[day]:
+            k = norm(r["customer_id"])
+            rank = (r["last_modified_date"] is not None, r["last_modified_date"], r["change_id"], r["received_at"])
+            if k not in best or rank > best[k][0]:
+                best[k] = (rank, r)
+        kept = []
+        for k, (rank, r) in best.items():
+            prev = newest.get(k)
+            if prev is None or (r["last_modified_date"] is not None and r["last_modified_date"] > prev):
+                kept.append(r)
+            if r["last_modified_date"] is not None and (prev is None or r["last_modified_date"] > prev):
+                newest[k] = r["last_modified_date"]
+            elif prev is None:
+                newest.setdefault(k, None)
+        as_of = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+        out.append((day, as_of, kept))
+    return out
