@@ -23,18 +23,31 @@ from dimloom.workspace import ensure_rdd_checkpoint_dir
 _RECORD_BITS = 33
 
 
+# Row counts up to which one task may number the rows directly.
+SMALL_ROWS = 1_000_000
+
+
 def assign_surrogate_keys(
     df: DataFrame,
     order_by: Sequence[str],
     key_col: str = "customer_key",
     start: int = 0,
     num_partitions: int | None = None,
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Add ``key_col`` = ``start`` + rank (from 1) of each row by ``order_by``.
 
     Ties in ``order_by`` get distinct keys in an unspecified order, so pass a
-    unique ordering (the normalised business key) for stable keys.
+    unique ordering (the normalised business key) for stable keys.  When the
+    caller knows the row count and it is at most ``SMALL_ROWS`` (a typical
+    daily insert), the rows are numbered in one task; otherwise the
+    range-partitioned path below spreads the work.
     """
+    if known_rows is not None and known_rows <= SMALL_ROWS:
+        # Bounded by the check above: a single sorted partition is cheap, and
+        # numbering over a total order is deterministic on recomputation.
+        w = Window.orderBy(*order_by)
+        return df.withColumn(key_col, (F.lit(start) + F.row_number().over(w)).cast("long"))
     spark = df.sparkSession
     ensure_rdd_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

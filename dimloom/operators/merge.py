@@ -123,7 +123,10 @@ def scd1_merge(
     inserts = classified.filter(F.col("action") == INSERT).select(
         "key_norm", *[F.col(f"s.{c}").alias(c) for c in spec.copied]
     )
-    inserted = assign_surrogate_keys(inserts, ["key_norm"], spec.surrogate_key, start=start_key).select(
+    n_inserts = classified.agg(F.count_if(F.col("action") == INSERT)).first()[0]
+    inserted = assign_surrogate_keys(
+        inserts, ["key_norm"], spec.surrogate_key, start=start_key, known_rows=n_inserts
+    ).select(
         *[
             derived[c].alias(c) if c in derived
             else F.lit(as_of).cast("timestamp_ntz").alias(c) if c == spec.load_date

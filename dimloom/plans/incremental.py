@@ -46,12 +46,12 @@ def newest_per_batch(valid: DataFrame, spec: TableSpec = CUSTOMER) -> DataFrame:
     ``received_at``.
     """
     cols = [c for c in spec.source_names if c != "last_modified_date"]
-    best = F.max(F.struct("last_modified_date", "change_id", "received_at", *cols)).alias("_b")
+    order = F.struct("last_modified_date", "change_id", "received_at")
+    best = F.max_by(F.struct("last_modified_date", "change_id", *cols), order).alias("_b")
     return (
         valid.groupBy(F.to_date("received_at").alias(BATCH), norm_key(spec.key).alias("key_norm"))
         .agg(best)
         .select(BATCH, "key_norm", "_b.*")
-        .drop("received_at")
     )
 
 

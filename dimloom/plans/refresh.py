@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.operators.compare import TRACKED
-from dimloom.operators.constraints import quarantine_reasons
+from dimloom.operators.constraints import extract_verdicts, quarantine_reasons
 from dimloom.operators.merge import scd1_merge
 from dimloom.plans.runlog_writer import RunLogWriter, Step
 from dimloom.sources.snapshots import SnapshotStopped, SnapshotStore
@@ -71,11 +71,12 @@ class DimensionRefresh:
                            stop: Callable[[str], None]) -> int:
         step = Step(self.log, run_id, EXTRACT, "Start")
         try:
-            checked = quarantine_reasons(extract, self.spec, batch=()).filter(F.size("reasons") > 0)
-            bad = checked.withColumn("extract_id", F.lit(extract_id))
-            labels = sorted({x for r in bad.select(F.explode("reasons").alias("r")).distinct().collect() for x in r})
+            # One aggregation decides; offending rows are listed only for a refused extract.
+            verdict = extract_verdicts(extract.withColumn("_batch", F.lit(extract_id)), self.spec, "_batch").first()
+            labels = list(verdict["violations"] or [])
             if labels:
-                bad.write.mode("append").parquet(self.quarantine_path)
+                bad = quarantine_reasons(extract, self.spec, batch=()).filter(F.size("reasons") > 0)
+                bad.withColumn("extract_id", F.lit(extract_id)).write.mode("append").parquet(self.quarantine_path)
                 raise ExtractRefused(f"extract {extract_id} refused: {', '.join(labels)}")
             # Staging is replaced by publishing a new snapshot, never truncated in place.
             replace = Step(self.log, run_id, EXTRACT, "Truncate Staging")
