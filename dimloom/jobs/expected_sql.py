@@ -347,6 +347,71 @@ s AS (SELECT sample_id, sheet, '### Sheet: ' || sheet || chr(10) || string_agg(l
 SELECT sample_id, string_agg(t, chr(10) || chr(10) ORDER BY sheet) AS markdown FROM s GROUP BY sample_id"""
 
 
+DIM_TYPES = {
+    "customer_key": "bigint", "age": "int", "date_of_birth": "date", "account_open_date": "date",
+    "annual_income": "decimal(18,2)", "total_purchase_amount": "decimal(18,2)", "is_active": "boolean",
+    "load_date": "timestamp_ntz",
+}
+SOURCE_TYPES = {**DIM_TYPES, "last_modified_date": "timestamp_ntz"}
+
+
+def _profile(dataset: str, table: str, cols: list[str], types: dict[str, str], roles: dict[str, str]) -> str:
+    parts = []
+    for i, c in enumerate(cols):
+        t = types.get(c, "string")
+        text = f"strftime(min({c}), '%Y-%m-%d %H:%M:%S.%f')" if t == "timestamp_ntz" else f"CAST(min({c}) AS VARCHAR)"
+        if t == "timestamp_ntz":
+            text = f"regexp_replace(regexp_replace({text}, '0+$', ''), '\\.$', '')"
+        elif t == "boolean":
+            text = f"lower(CAST(min(CAST({c} AS INTEGER)) = 1 AS VARCHAR))"
+        parts.append(
+            f"SELECT '{dataset}' AS dataset, {i + 1} AS column_number, '{c}' AS column_name, '{t}' AS data_type, "
+            f"count(*) FILTER (WHERE {c} IS NULL) AS null_count, count(DISTINCT {c}) AS distinct_count, "
+            f"(count({c}) = count(*) AND count(DISTINCT {c}) = count(*)) AS is_unique, '{roles.get(c, 'Source')}' AS role, "
+            f"{text} AS sample_value FROM {table}"
+        )
+    return " UNION ALL ".join(parts)
+
+
+_TARGET_ROLES = {c: "1:1 Mapping" for c in DIM}
+_TARGET_ROLES.update({"customer_key": "Surrogate Key", "customer_id": "Business Key", "load_date": "System"})
+_TARGET_ROLES.update({c: "Transformed" for c in ["full_name", "age", "income_category", "customer_segment", "is_active"]})
+PROFILE_COLUMNS = HIST + ", newest AS " + _NEWEST + "\n" + _profile(
+    "source", "newest", SOURCE20, SOURCE_TYPES, {"customer_id": "Business Key"}
+) + " UNION ALL " + _profile("target", "final", DIM, DIM_TYPES, _TARGET_ROLES)
+
+
+def _dictionary_text(c: str) -> str:
+    t = DIM_TYPES.get(c, "string")
+    if t == "timestamp_ntz":
+        return f"regexp_replace(regexp_replace(strftime({c}, '%Y-%m-%d %H:%M:%S.%f'), '0+$', ''), '\\.$', '')"
+    if t == "boolean":
+        return f"lower(CAST({c} AS VARCHAR))"
+    return f"CAST({c} AS VARCHAR)"
+
+
+DATA_DICTIONARY = HIST + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, "
+    + (f"CAST(max(length({c})) AS INTEGER)" if DIM_TYPES.get(c, "string") == "string" else "CAST(NULL AS INTEGER)")
+    + f" AS max_length, count(DISTINCT {c}) AS distinct_count, "
+    f"CASE WHEN count(DISTINCT {c}) <= 10 THEN coalesce(list_sort(list(DISTINCT {_dictionary_text(c)}) "
+    f"FILTER (WHERE {c} IS NOT NULL)), []) END "
+    "AS domain FROM final"
+    for c in DIM
+)
+_EX = derived("s", _LAST)
+TRANSFORMATION_EXAMPLES = HIST + f"""
+, newest AS {_NEWEST},
+ex AS (
+  SELECT 'income_category' AS rule, {_EX['income_category']} AS outcome, k, customer_id, {_EX['income_category']} AS out FROM newest s
+  UNION ALL SELECT 'customer_segment', {_EX['customer_segment']}, k, customer_id, {_EX['customer_segment']} FROM newest s
+  UNION ALL SELECT 'is_active', lower(CAST({_EX['is_active']} AS VARCHAR)), k, customer_id, lower(CAST({_EX['is_active']} AS VARCHAR)) FROM newest s
+  UNION ALL SELECT 'full_name', CASE WHEN {_EX['full_name']} = '' THEN 'empty' ELSE 'value' END, k, customer_id, {_EX['full_name']} FROM newest s
+  UNION ALL SELECT 'age', CASE WHEN ({_EX['age']}) IS NULL THEN 'NULL' ELSE 'value' END, k, customer_id, CAST({_EX['age']} AS VARCHAR) FROM newest s)
+SELECT rule, outcome, arg_min(customer_id, k) AS customer_id, coalesce(arg_min(struct_pack(o := out), k).o, '') AS example_output
+FROM ex GROUP BY rule, outcome"""
+
+
 def expected_statements() -> dict[str, str]:
     """Job name to DuckDB statement."""
     names = [
@@ -360,7 +425,8 @@ def expected_statements() -> dict[str, str]:
         "check_transformations", "dimension_drift_report", "mapping_report", "profile_datasets",
         "check_row_counts", "run_log", "run_durations", "check_etl_audit", "run_outcomes",
         "latest_customer_versions", "late_change_report", "duplicate_delivery_report",
-        "top_changed_customers", "scan_text_files", "render_markdown_tables",
+        "top_changed_customers", "scan_text_files", "render_markdown_tables", "profile_columns",
+        "data_dictionary", "transformation_examples",
     ]
     g = globals()
     out = {n: g[n.upper()] for n in names}
