@@ -20,9 +20,13 @@ SNAPSHOTS = "crm_snapshots"
 
 
 def _refreshed(spark: SparkSession, data_dir: str, name: str) -> DimensionRefresh:
+    return _refresh_with_results(spark, data_dir, name)[0]
+
+
+def _refresh_with_results(spark: SparkSession, data_dir: str, name: str):
     r = DimensionRefresh(spark, new_work_dir(spark, name))
-    r.refresh(read_table(spark, data_dir, SNAPSHOTS))
-    return r
+    results = r.refresh(read_table(spark, data_dir, SNAPSHOTS))
+    return r, results
 
 
 def refresh_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,17 +78,16 @@ def extract_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closing load step of each run, from the run log."""
-    r = _refreshed(spark, data_dir, "load_dimension")
-    steps = {s.last_batch for s in r.staging.snapshots()}
-    log = run_log(r.log.events()).filter((F.col("procedure_name") == LOAD) & (F.col("status") == "Success"))
-    # Runs are in extract order; pair each load step with its staged extract.
-    staged = sorted(steps)
-    loads = log.orderBy("start_time").collect()
-    rows = []
-    for eid, step in zip(staged, loads):
-        ins, upd = [int(x.split(": ")[1]) for x in step["step_name"].split(", ")]
-        rows.append((eid, ins, upd, int(step["rows_affected"]), step["step_name"], step["status"]))
+    """Per accepted extract, the counts its load step logged as ``Inserts: n, Updates: m``."""
+    r, results = _refresh_with_results(spark, data_dir, "load_dimension")
+    loaded = {res.run_id: res for res in results if res.accepted}
+    steps = run_log(r.log.events()).filter((F.col("procedure_name") == LOAD) & (F.col("status") == "Success"))
+    rows = [
+        (loaded[s["run_id"]].extract_id, loaded[s["run_id"]].inserts, loaded[s["run_id"]].updates,
+         int(s["rows_affected"]), s["step_name"], s["status"])
+        for s in steps.collect()
+        if s["run_id"] in loaded
+    ]
     return spark.createDataFrame(
         rows, "extract_id int, inserts bigint, updates bigint, rows_affected bigint, step_name string, status string"
     )

@@ -115,3 +115,65 @@ def run_incremental(changes: DataFrame, root: str, spec: TableSpec = CUSTOMER) -
     final_state(facts).select(*spec.dimension_columns).write.mode("errorifexists").parquet(f"{root}/dimension")
     facts.unpersist()
     return spark.read.parquet(f"{root}/dimension")
+
+
+class DailyChangeLoad:
+    """The daily job: apply one arrival day of change images to the newest dimension snapshot.
+
+    Keeps, next to the dimension, a snapshot of the newest applied
+    last_modified_date per key, so a day's image is applied only when it is
+    newer than everything applied before; logs each batch with its counts.
+    """
+
+    def __init__(self, spark, root: str, spec: TableSpec = CUSTOMER):
+        from dimloom.plans.runlog_writer import RunLogWriter
+        from dimloom.sources.snapshots import SnapshotStore
+        from dimloom.spec import dimension_schema
+        from pyspark.sql import types as T
+
+        self.spark, self.spec = spark, spec
+        self.dimension = SnapshotStore(spark, f"{root}/dimension", dimension_schema(spec))
+        self.applied = SnapshotStore(spark, f"{root}/applied", T.StructType([
+            T.StructField("key_norm", T.StringType()), T.StructField("applied_last_modified", T.TimestampNTZType()),
+        ]))
+        self.quarantine_path = f"{root}/quarantine"
+        self.log = RunLogWriter(spark, f"{root}/run_log")
+
+    def apply_day(self, changes: DataFrame, day: dt.date) -> tuple[int, int]:
+        """Apply the images that arrived on ``day`` (as of the next midnight); returns (inserts, updates)."""
+        from dimloom.operators.merge import scd1_merge
+        from dimloom.plans.runlog_writer import Step
+
+        run_id = self.log.next_id()
+        step = Step(self.log, run_id, "usp_LoadDimCustomer", f"Batch {day.isoformat()}")
+        try:
+            batch = changes.filter(F.to_date("received_at") == F.lit(day))
+            valid, bad = split_quarantine(batch, self.spec)
+            bad.write.mode("append").parquet(self.quarantine_path)
+            best = newest_per_batch(valid, self.spec)
+            applied_snap, dim_snap = self.applied.latest(), self.dimension.latest()
+            applied = self.applied.read(applied_snap) if applied_snap else self.applied.empty()
+            kept = best.join(applied, "key_norm", "left").filter(
+                F.col("applied_last_modified").isNull() | (F.col("last_modified_date") > F.col("applied_last_modified"))
+            )
+            dim = self.dimension.read(dim_snap) if dim_snap else self.dimension.empty()
+            as_of = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+            max_key = int(dim_snap.details.get("max_key", 0)) if dim_snap else 0
+            result = scd1_merge(dim, kept.select(*self.spec.source_names), as_of, self.spec, start_key=max_key)
+            counts = result.counts().first()
+            inserts, updates = int(counts["inserts"]), int(counts["updates"])
+            batch_no = int(day.strftime("%Y%m%d"))
+            self.dimension.write(result.dimension, last_batch=batch_no, details={"max_key": max_key + inserts})
+            newest = applied.unionByName(kept.select("key_norm", F.col("last_modified_date").alias("applied_last_modified")))
+            self.applied.write(
+                newest.groupBy("key_norm").agg(F.max("applied_last_modified").alias("applied_last_modified")),
+                last_batch=batch_no,
+            )
+            result.classified.unpersist()
+            step.success(rows=inserts + updates, step_name=counts["label"])
+            return inserts, updates
+        except Exception as e:
+            step.failed(str(e))
+            raise
+        finally:
+            self.log.flush()

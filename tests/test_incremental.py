@@ -25,3 +25,20 @@ def test_incremental_matches_fold(spark, scale):
             if isinstance(v, pd.Timestamp):
                 v = v.to_pydatetime()
             assert g == v, (k, c, g, v)
+
+
+def test_daily_job_matches_backfill(spark):
+    from pyspark.sql import functions as F
+
+    from dimloom.plans.incremental import DailyChangeLoad
+    from dimloom.workspace import new_work_dir
+
+    changes = read_table(spark, data_dir("sf0.001"), "crm_changes")
+    days = sorted(r[0] for r in changes.select(F.to_date("received_at")).distinct().collect())[:4]
+    part = changes.filter(F.to_date("received_at").isin(days))
+    job = DailyChangeLoad(spark, new_work_dir(spark, "test-daily"))
+    for day in days:
+        job.apply_day(part, day)
+    got = job.dimension.read(job.dimension.latest())
+    want = ChangeLogHistory(part).final_dimension()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
