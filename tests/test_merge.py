@@ -1,4 +1,4 @@
-"""The per-load type 1 merge on hand-built rows."""
+"""The per-load type 1 merge on hand-built rows (customers made up for the tests)."""
 
 import datetime as dt
 from decimal import Decimal
