@@ -23,6 +23,3 @@ def utf16_length(c: str | Column) -> Column:
     """Length in UTF-16 code units: a character outside the basic plane counts two."""
     return (F.octet_length(F.encode(col(c), "UTF-16LE")) / 2).cast("int")
 
-
-def blank_if_null(c: str | Column) -> Column:
-    return F.coalesce(col(c), F.lit(""))

@@ -43,10 +43,11 @@ def write_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def slice_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active Gold customers, read from the matching folders of the newest snapshot only."""
     r = _refreshed(spark, data_dir, "slice_dimension")
+    from dimloom.operators.checks import slice_dimension as lookup
+
     dim = r.dimension.read(r.dimension.latest())
-    return dim.filter((F.col("customer_segment") == "Gold") & F.col("is_active")).select(
-        "customer_key", "customer_id", "full_name", "email", "income_category"
-    )
+    cols = ["customer_key", "customer_id", "full_name", "email", "income_category"]
+    return lookup(dim, cols, customer_segment="Gold", is_active=True)
 
 
 def _staged(r: DimensionRefresh) -> DataFrame:

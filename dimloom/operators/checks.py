@@ -44,3 +44,15 @@ def segment_band_summary(dim: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers"),
         F.count_if(F.col("is_active")).alias("active_customers"),
     )
+
+
+def slice_dimension(dim: DataFrame, cols: list[str], **equals) -> DataFrame:
+    """Rows whose columns equal the given values, projected to ``cols``.
+
+    On a snapshot laid out by the compared columns the filters become
+    partition filters, so only the matching folders are read.
+    """
+    cond = F.lit(True)
+    for c, v in equals.items():
+        cond = cond & (F.col(c) == F.lit(v))
+    return dim.filter(cond).select(*cols)

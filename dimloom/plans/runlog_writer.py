@@ -13,7 +13,6 @@ import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 EVENT_SCHEMA = (
     "event_id bigint, log_id bigint, run_id bigint, procedure_name string, step_name string, "
@@ -69,8 +68,3 @@ class Step:
         self.log.append((self.log_id, self.run_id, self.procedure, self.step_name, "Failed", None, error[:4000]))
         self.closed = True
 
-
-def latest_status(events: DataFrame) -> DataFrame:
-    from dimloom.operators.runlog import run_log
-
-    return run_log(events).orderBy(F.col("start_time"), F.col("log_id"))

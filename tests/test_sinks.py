@@ -95,3 +95,27 @@ def test_extract_verdicts_agree_with_quarantine(spark):
     refused = {r["extract_id"] for r in customer.extract_verdicts(spark, d).collect() if not r["accepted"]}
     offending = {r["extract_id"] for r in customer.quarantine_invalid_rows(spark, d).collect()}
     assert refused == offending
+
+
+def test_upload_folder_intake(spark, tmp_path):
+    """Files made up for the test: a BOM, invalid UTF-8, odd suffixes and an empty script."""
+    from dimloom.sources.tables import read_binary_files, scan_text_files
+
+    files = {
+        "a.sql": "﻿select 1;\r\n".encode("utf-8"),
+        "b.SQL": b"\xff\xfe bad bytes",
+        "c.Sql": b"",
+        "d.sql.bak": b"select 2;",
+        "e.txt": b"select 3;",
+        "f": b"select 4;",
+    }
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+    got = {r["path"].rsplit("/", 1)[-1]: (r["text"], r["error"])
+           for r in scan_text_files(read_binary_files(spark, str(tmp_path))).collect()}
+    # Spark's binaryFile source gives no row for a zero-length file, so the
+    # empty script is not listed from a folder (from a table it is kept as '').
+    assert got == {
+        "a.sql": ("﻿select 1;\r\n", None),
+        "b.SQL": (None, "invalid_utf8"),
+    }
