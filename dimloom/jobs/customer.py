@@ -63,7 +63,7 @@ def is_active(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged rows projected to the 18 copied columns."""
-    return _snapshots(spark, data_dir).select(BATCH, *CUSTOMER.copied)
+    return C.map_columns(_snapshots(spark, data_dir), CUSTOMER, keep=(BATCH,))
 
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:

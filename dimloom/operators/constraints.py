@@ -158,3 +158,11 @@ def apply_defaults(df: DataFrame, spec: TableSpec = CUSTOMER, load_time: Column
         value = load_time if default == "load_time" else F.lit(default)
         fills[name] = value.cast(spec.types[name])
     return df.withColumns(fills) if fills else df
+
+
+def map_columns(df: DataFrame, spec: TableSpec = CUSTOMER, keep: Sequence[str] = ()) -> DataFrame:
+    """Staged rows projected to the columns the dimension copies, values untouched.
+
+    Columns staged only for the load (contact method, modification time) are dropped.
+    """
+    return df.select(*keep, *spec.copied)

@@ -76,7 +76,8 @@ def _merged_columns(spec: TableSpec, as_of: datetime) -> list[Column]:
         if c in (spec.surrogate_key, spec.key):
             new = F.col(f"d.{c}")
         elif c == spec.load_date:
-            new = F.lit(as_of).cast("timestamp_ntz")
+            cols.append(stamp_load_date(F.col(f"d.{c}"), as_of).alias(c))
+            continue
         elif c in derived:
             new = derived[c]
         else:
@@ -97,6 +98,38 @@ class MergeResult:
         return merge_counts(self.classified)
 
 
+def stamp_load_date(previous: Column, as_of: datetime) -> Column:
+    """Load time of a row after the load: ``as_of`` for inserted and updated rows, else unchanged."""
+    written = F.col("action").isin(INSERT, UPDATE)
+    return F.when(written, F.lit(as_of).cast("timestamp_ntz")).otherwise(previous)
+
+
+def update_matched(classified: DataFrame, as_of: datetime, spec: TableSpec = CUSTOMER) -> DataFrame:
+    """Dimension rows of every labelled key except inserts, as they are after the load.
+
+    Updated rows take all copied columns from the source, derived columns
+    recomputed at ``as_of`` and ``load_date = as_of``; both keys are kept.
+    Unchanged and retained rows stay as they were.
+    """
+    return classified.filter(F.col("action") != INSERT).select(*_merged_columns(spec, as_of))
+
+
+def insert_new(classified: DataFrame, as_of: datetime, start_key: int, spec: TableSpec = CUSTOMER) -> DataFrame:
+    """New dimension rows for keys not yet in the dimension, with the next surrogate keys."""
+    derived = derive_columns(F.lit(as_of))
+    inserts = classified.filter(F.col("action") == INSERT).select(
+        "key_norm", *[F.col(f"s.{c}").alias(c) for c in spec.copied]
+    )
+    n_inserts = classified.agg(F.count_if(F.col("action") == INSERT)).first()[0]
+    keyed = assign_surrogate_keys(inserts, ["key_norm"], spec.surrogate_key, start=start_key, known_rows=n_inserts)
+    return keyed.withColumn("action", F.lit(INSERT)).select(*[
+        derived[c].alias(c) if c in derived
+        else stamp_load_date(F.lit(None), as_of).alias(c) if c == spec.load_date
+        else F.col(c)
+        for c in spec.dimension_columns
+    ])
+
+
 def scd1_merge(
     dim: DataFrame,
     src: DataFrame,
@@ -116,27 +149,11 @@ def scd1_merge(
     # compute it once.  It is deterministic, so a lost cached block is simply
     # recomputed.
     classified = classify_changes(dim, src, spec, mode).persist()
-    kept = classified.filter(F.col("action") != INSERT).select(*_merged_columns(spec, as_of))
     if start_key is None:
         start_key = dim.agg(F.max(spec.surrogate_key)).first()[0] or 0
-    derived = derive_columns(F.lit(as_of))
-    inserts = classified.filter(F.col("action") == INSERT).select(
-        "key_norm", *[F.col(f"s.{c}").alias(c) for c in spec.copied]
-    )
-    n_inserts = classified.agg(F.count_if(F.col("action") == INSERT)).first()[0]
-    inserted = assign_surrogate_keys(
-        inserts, ["key_norm"], spec.surrogate_key, start=start_key, known_rows=n_inserts
-    ).select(
-        *[
-            derived[c].alias(c) if c in derived
-            else F.lit(as_of).cast("timestamp_ntz").alias(c) if c == spec.load_date
-            else F.col(c)
-            for c in spec.dimension_columns
-        ]
-    )
     schema = dimension_schema(spec)
-    out = kept.unionByName(inserted).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    return MergeResult(out, classified)
+    out = update_matched(classified, as_of, spec).unionByName(insert_new(classified, as_of, start_key, spec))
+    return MergeResult(out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), classified)
 
 
 def merge_actions(classified: DataFrame, spec: TableSpec = CUSTOMER) -> DataFrame:
