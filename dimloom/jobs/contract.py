@@ -154,7 +154,9 @@ def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     source = h.snapshots.filter(F.col(BATCH).isin(ids)).groupBy(BATCH).agg(F.count(F.lit(1)).alias("source_rows"))
     staged = h.staged().select(BATCH, norm_key("customer_id").alias("key_norm"))
     staged_rows = staged.groupBy(BATCH).agg(F.count(F.lit(1)).alias("staged_rows"))
-    after = h.dimension_after_each_load().select(BATCH, "key_norm")
+    # The replay keeps one after-load row per (load, key present in the load);
+    # matching against it avoids expanding the dimension over every load.
+    after = h.facts.filter(F.col("customer_key").isNotNull()).select(BATCH, "key_norm")
     missing = (
         staged.join(after, [BATCH, "key_norm"], "left_anti")
         .groupBy(BATCH).agg(F.count_distinct("key_norm").alias("missing_keys"))
