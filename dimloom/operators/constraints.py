@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimloom.functions.text import norm_key, utf16_length
+from dimloom.functions.text import longer_than, norm_key
 from dimloom.spec import CUSTOMER, TableSpec
 
 NULL_KEY = "null_key"
@@ -28,7 +28,7 @@ def _labels(pairs: Sequence[tuple[Column, str]]) -> Column:
 
 
 def too_long_columns(spec: TableSpec = CUSTOMER) -> list[tuple[Column, str]]:
-    return [(utf16_length(c) > F.lit(n), c) for c, n in spec.limits.items()]
+    return [(longer_than(c, n), c) for c, n in spec.limits.items()]
 
 
 def any_too_long(spec: TableSpec = CUSTOMER) -> Column:
@@ -55,7 +55,7 @@ def conform_schema(df: DataFrame, spec: TableSpec = CUSTOMER, keep: Sequence[str
         if present[c.name] != c.dtype.simpleString():
             bad = F.col(c.name).isNotNull() & F.col(c.name).try_cast(c.dtype).isNull()
         if c.max_length:
-            bad = bad | F.coalesce(utf16_length(c.name) > F.lit(c.max_length), F.lit(False))
+            bad = bad | F.coalesce(longer_than(c.name, c.max_length), F.lit(False))
         checks.append((bad, c.name))
     errors = _labels(checks)
     return (

@@ -82,3 +82,13 @@ def test_utf16_length_counts_astral_characters_twice(spark):
 
     df = spark.createDataFrame([("abc",), ("a\U0001F600",), ("",), (None,)], "s string")
     assert [r[0] for r in df.select(utf16_length("s")).collect()] == [3, 3, 0, None]
+
+
+def test_longer_than_matches_utf16_length(spark):
+    from dimloom.functions.text import longer_than, utf16_length
+
+    # Made-up strings around a limit of 4: plain, astral and mixed.
+    values = ["abcd", "abcde", "\U0001F600\U0001F600", "a\U0001F600\U0001F600", "ab", "\U0001F600a", None]
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    rows = df.select(longer_than("s", 4).alias("a"), (utf16_length("s") > 4).alias("b")).collect()
+    assert [r["a"] for r in rows] == [r["b"] for r in rows]
