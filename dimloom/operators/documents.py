@@ -222,14 +222,22 @@ def resolve_field(forms: Column, header: str | Column) -> Column:
     """
     h = F.lit(header) if isinstance(header, str) else header
     s, low = snake_col(h), F.lower(h)
-    tiers = [
-        lambda e: e["key"] == h,
-        lambda e: e["key"] == s,
-        lambda e: (e["lower"] == low) | (e["underscored"] == s),
-        lambda e: F.contains(low, e["spaced"]) | F.contains(e["spaced"], low),
-    ]
-    matched = F.coalesce(*[F.get(F.filter(forms, t), 0) for t in tiers])
-    return F.coalesce(matched["value"], F.lit(""))
+
+    def tier(e: Column) -> Column:
+        # The lowest tier a key satisfies; the record's lowest is the tier that wins.
+        return (
+            F.when(e["key"] == h, 1)
+            .when(e["key"] == s, 2)
+            .when((e["lower"] == low) | (e["underscored"] == s), 3)
+            .when(F.contains(low, e["spaced"]) | F.contains(e["spaced"], low), 4)
+            .otherwise(5)
+        )
+
+    ranked = F.transform(forms, lambda e: F.struct(tier(e).alias("t"), e["value"].alias("v")))
+    none = F.struct(F.lit(5).alias("t"), F.lit(None).cast("string").alias("v"))
+    # Strictly lower tiers replace the best so far, so the first key of a tier wins.
+    best = F.aggregate(ranked, none, lambda acc, x: F.when(x["t"] < acc["t"], x).otherwise(acc))
+    return F.coalesce(best["v"], F.lit(""))
 
 
 def _by_section(values) -> Column:

@@ -192,3 +192,29 @@ def change_batches(pdf):
         as_of = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
         out.append((day, as_of, kept))
     return out
+
+
+def snake(header):
+    out = header.lower().replace(" ", "_").replace("/", "_")
+    for ch in "().":
+        out = out.replace(ch, "")
+    return out
+
+
+def resolve(record, header):
+    """The value a sheet header takes from a record (a list of key, value pairs in order), or None."""
+    if not isinstance(record, list):
+        return None
+    keys = [k for k, _ in record]
+    s, low = snake(header), header.lower()
+    tiers = [
+        lambda k: k == header,
+        lambda k: k == s,
+        lambda k: k.lower() == low or k.lower().replace(" ", "_") == s,
+        lambda k: k.lower().replace("_", " ") in low or low in k.lower().replace("_", " "),
+    ]
+    for t in tiers:
+        for i, k in enumerate(keys):
+            if t(k):
+                return record[i][1]
+    return None

@@ -5,6 +5,8 @@ All replies and records below are made up for the tests.
 
 import json
 
+import pytest
+
 from dimloom.operators import documents as DOC
 
 
@@ -134,3 +136,36 @@ def test_fill_template_is_literal_and_ordered(spark):
     got = DOC.fill_template(df, "A {sql_content} B {reference_content}").first()["prompt"]
     fb = DOC.FALLBACK_REFERENCE
     assert got == f"A select '{fb}' -- {{x}} B {fb}"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_resolution_matches_plain_python_on_every_record(spark, scale):
+    from conftest import data_dir
+
+    import brute
+    from dimloom.jobs import documents as J
+
+    elements = DOC.explode_sections(J._docs(spark, data_dir(scale)))
+    got = DOC.resolve_fields(elements, keep=("reply_id", "element")).select("section", "cells", "element").collect()
+    assert got
+    for r in got:
+        parsed = json.loads(r["element"], object_pairs_hook=lambda pairs: pairs)
+        headers = DOC.SHEETS[r["section"]][1]
+        for h, cell in zip(headers, r["cells"]):
+            want = brute.resolve(parsed, h)
+            if want is None:
+                assert cell == "", (h, r["element"])
+            elif isinstance(want, str):
+                assert cell == want, (h, r["element"])
+            else:
+                assert json.loads(cell) == json.loads(json.dumps(want, default=dict)) or \
+                    json.loads(cell) == _plain(want), (h, cell, want)
+
+
+def _plain(v):
+    """Pairs lists (kept for key order) back to plain JSON values."""
+    if isinstance(v, list) and all(isinstance(p, tuple) and len(p) == 2 for p in v):
+        return {k: _plain(x) for k, x in v}
+    if isinstance(v, list):
+        return [_plain(x) for x in v]
+    return v
