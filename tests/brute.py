@@ -7,6 +7,7 @@ they share no code with the Spark implementations they check.
 from __future__ import annotations
 
 import calendar
+import json
 import datetime as dt
 
 LIMITS = {
@@ -218,3 +219,58 @@ def resolve(record, header):
             if t(k):
                 return record[i][1]
     return None
+
+
+ENVELOPE = ("response", "result", "text", "content", "output", "answer", "message", "data")
+
+
+class _Bad(ValueError):
+    pass
+
+
+def _strict(text):
+    """json.loads that rejects duplicate keys, NaN and infinities; pairs keep key order."""
+
+    def pairs(items):
+        keys = [k for k, _ in items]
+        if len(keys) != len(set(keys)):
+            raise _Bad("duplicate key")
+        return items
+
+    def constant(_):
+        raise _Bad("not JSON")
+
+    return json.loads(text, object_pairs_hook=pairs, parse_constant=constant)
+
+
+def unwrap(text):
+    """(payload value, error) of one reply, by the envelope rules."""
+    try:
+        v = _strict(text)
+    except (ValueError, RecursionError):
+        return None, "not_json"
+    if isinstance(v, str):
+        try:
+            return _strict(v), None
+        except (ValueError, RecursionError):
+            return None, "payload_not_json"
+    if not (isinstance(v, list) and all(isinstance(p, tuple) and len(p) == 2 for p in v)) or (
+        isinstance(v, list) and v and not isinstance(v[0], tuple)
+    ):
+        return None, "not_object"
+    d = dict(v)
+    for k in ENVELOPE:
+        if k in d and isinstance(d[k], str):
+            try:
+                return _strict(d[k]), None
+            except (ValueError, RecursionError):
+                return None, "payload_not_json"
+        if k in d and _is_object(d[k]):
+            return d[k], None
+    return v, None
+
+
+def _is_object(x):
+    return isinstance(x, list) and all(isinstance(p, tuple) and len(p) == 2 for p in x) and (
+        len(x) == 0 or isinstance(x[0], tuple)
+    )

@@ -169,3 +169,28 @@ def _plain(v):
     if isinstance(v, list):
         return [_plain(x) for x in v]
     return v
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_unwrap_matches_plain_python_on_every_reply(spark, scale):
+    from collections import Counter
+
+    from conftest import data_dir
+
+    import brute
+    from dimloom.sources.tables import read_table
+
+    replies = read_table(spark, data_dir(scale), "mapping_replies")
+    got = DOC.unwrap_json_envelope(replies).select("reply_id", "reply", "payload", "error").collect()
+
+    def canon(payload_value):
+        return json.dumps(payload_value)
+
+    want = Counter()
+    have = Counter()
+    for r in got:
+        value, error = brute.unwrap(r["reply"])
+        want[(r["reply_id"], None if error else canon(value), error)] += 1
+        parsed = None if r["payload"] is None else brute._strict(r["payload"])
+        have[(r["reply_id"], None if r["error"] else canon(parsed), r["error"])] += 1
+    assert have == want
