@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dimloom.functions import derive as D
 from dimloom.functions.text import norm_key
 from dimloom.operators import contract as K
+from dimloom.operators import checks as CK
 from dimloom.operators.checks import status_domain_violation
 from dimloom.operators.runlog import FAILED, STARTED, run_log
 from dimloom.plans.extracts import BATCH, ExtractHistory
@@ -169,20 +170,11 @@ def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    dim = _Load(spark, data_dir).dimension
-    bk = dim.groupBy(norm_key("customer_id").alias("k")).count().agg(F.count_if(F.col("count") > 1).alias("n")).first()["n"]
-    sk = dim.groupBy("customer_key").count().agg(F.count_if(F.col("count") > 1).alias("n")).first()["n"]
-    return spark.createDataFrame(
-        [(int(bk), int(sk), bk == 0 and sk == 0)],
-        "duplicate_business_keys bigint, duplicate_surrogate_keys bigint, passed boolean",
-    )
+    return CK.check_duplicates(_Load(spark, data_dir).dimension)
 
 
 def check_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    dim = _Load(spark, data_dir).dimension
-    counts = dim.agg(*[F.count_if(F.col(c).isNull()).cast("long").alias(c) for c in dim.columns])
-    stack = ", ".join(f"'{c}', `{c}`" for c in dim.columns)
-    return counts.selectExpr(f"stack({len(dim.columns)}, {stack}) as (column_name, null_count)")
+    return CK.check_nulls(_Load(spark, data_dir).dimension)
 
 
 def _transformation_mismatches(dim: DataFrame, as_of) -> DataFrame:
@@ -192,10 +184,8 @@ def _transformation_mismatches(dim: DataFrame, as_of) -> DataFrame:
 
 def check_transformations(spark: SparkSession, data_dir: str) -> DataFrame:
     ld = _Load(spark, data_dir)
-    m = _transformation_mismatches(ld.dimension, ld.last_as_of)
-    counts = m.agg(*[F.count_if(c).cast("long").alias(c) for c in CUSTOMER.derived])
-    stack = ", ".join(f"'{c}', `{c}`" for c in CUSTOMER.derived)
-    return counts.selectExpr(f"stack({len(CUSTOMER.derived)}, {stack}) as (column_name, mismatches)")
+    as_of = F.to_date(F.lit(ld.last_as_of))
+    return CK.check_transformations(ld.dimension, as_of, D.derive_columns(as_of))
 
 
 def dimension_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,13 +120,10 @@ def extract_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract and rule, rows with values outside their domain, range or pattern."""
+    from dimloom.operators.checks import check_data_quality as quality
     from dimloom.operators.checks import quality_rules
 
-    snaps = _snapshots(spark, data_dir)
-    rules = quality_rules(as_of=F.to_date("extracted_at"))
-    counts = snaps.groupBy(BATCH).agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules])
-    stack = ", ".join(f"'{name}', `{name}`" for name, _ in rules)
-    return counts.selectExpr(BATCH, f"stack({len(rules)}, {stack}) as (rule, violations)")
+    return quality(_snapshots(spark, data_dir), quality_rules(as_of=F.to_date("extracted_at")), BATCH)
 
 
 # ---- the replayed load history ----------------------------------------------

@@ -56,3 +56,54 @@ def slice_dimension(dim: DataFrame, cols: list[str], **equals) -> DataFrame:
     for c, v in equals.items():
         cond = cond & (F.col(c) == F.lit(v))
     return dim.filter(cond).select(*cols)
+
+
+def check_row_counts(source: DataFrame, staged: DataFrame, dim: DataFrame, key: str = "customer_id") -> DataFrame:
+    """One row: source rows, staged rows, staged normalised keys missing from the dimension, passed.
+
+    The dimension may hold more rows than the source; only missing keys fail.
+    Each figure is one aggregation; the row is built from the three numbers.
+    """
+    missing = (
+        staged.select(norm_key(key).alias("k")).distinct()
+        .join(dim.select(norm_key(key).alias("k")), "k", "left_anti")
+        .count()
+    )
+    src_n, stg_n = source.count(), staged.count()
+    return source.sparkSession.createDataFrame(
+        [(src_n, stg_n, missing, src_n == stg_n and missing == 0)],
+        "source_rows bigint, staged_rows bigint, missing_keys bigint, passed boolean",
+    )
+
+
+def check_duplicates(dim: DataFrame, business_key: str = "customer_id", surrogate_key: str = "customer_key") -> DataFrame:
+    """One row: normalised business keys and surrogate keys held by more than one row, and passed."""
+    bk = dim.groupBy(norm_key(business_key).alias("k")).count().filter(F.col("count") > 1).count()
+    sk = dim.groupBy(surrogate_key).count().filter(F.col("count") > 1).count()
+    return dim.sparkSession.createDataFrame(
+        [(bk, sk, bk == 0 and sk == 0)],
+        "duplicate_business_keys bigint, duplicate_surrogate_keys bigint, passed boolean",
+    )
+
+
+def check_nulls(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """NULL count per column, in one aggregation turned into rows."""
+    cols = cols or df.columns
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).cast("long").alias(c) for c in cols])
+    stack = ", ".join(f"'{c}', `{c}`" for c in cols)
+    return counts.selectExpr(f"stack({len(cols)}, {stack}) as (column_name, null_count)")
+
+
+def check_transformations(dim: DataFrame, as_of: Column, derived: dict[str, Column]) -> DataFrame:
+    """Per derived column, rows whose stored value differs from the rule at ``as_of`` (NULL equal only to NULL)."""
+    names = list(derived)
+    counts = dim.agg(*[F.count_if(~F.col(c).eqNullSafe(derived[c])).cast("long").alias(c) for c in names])
+    stack = ", ".join(f"'{c}', `{c}`" for c in names)
+    return counts.selectExpr(f"stack({len(names)}, {stack}) as (column_name, mismatches)")
+
+
+def check_data_quality(df: DataFrame, rules: list[tuple[str, Column]], batch: str) -> DataFrame:
+    """Per batch and rule, rows breaking the rule (NULL never breaks one); zeros included."""
+    counts = df.groupBy(batch).agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules])
+    stack = ", ".join(f"'{name}', `{name}`" for name, _ in rules)
+    return counts.selectExpr(batch, f"stack({len(rules)}, {stack}) as (rule, violations)")
