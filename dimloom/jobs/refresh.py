@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.operators.runlog import run_log
-from dimloom.plans.refresh import LOAD, DimensionRefresh
+from dimloom.plans.refresh import LOAD, DimensionRefresh, NoStagingSnapshot
 from dimloom.sources.snapshots import SnapshotStopped
 from dimloom.sources.tables import read_table
 from dimloom.workspace import new_work_dir
@@ -36,8 +36,7 @@ def refresh_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest dimension snapshot read back (laid out by segment, active flag, band)."""
-    r = _refreshed(spark, data_dir, "write_dimension")
-    return r.dimension.read(r.dimension.latest())
+    return _refreshed(spark, data_dir, "write_dimension").current_dimension()
 
 
 def slice_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,15 +44,15 @@ def slice_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _refreshed(spark, data_dir, "slice_dimension")
     from dimloom.operators.checks import slice_dimension as lookup
 
-    dim = r.dimension.read(r.dimension.latest())
+    dim = r.current_dimension()
     cols = ["customer_key", "customer_id", "full_name", "email", "income_category"]
     return lookup(dim, cols, customer_segment="Gold", is_active=True)
 
 
 def _staged(r: DimensionRefresh) -> DataFrame:
     parts = [r.staging.read(s).withColumn("extract_id", F.lit(int(s.last_batch))) for s in r.staging.snapshots()]
-    out = parts[0]
-    for p in parts[1:]:
+    out = r.staging.empty().withColumn("extract_id", F.lit(None).cast("int"))
+    for p in parts:
         out = out.unionByName(p)
     return out.select("extract_id", *r.spec.source_names)
 
@@ -97,7 +96,12 @@ def load_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_from_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a full refresh, one more run that skips the extract and reloads the newest staging."""
     r = _refreshed(spark, data_dir, "refresh_from_staging")
-    r.run(None, skip_extract=True, skip_unchanged_write=True)
+    try:
+        r.run(None, skip_extract=True, skip_unchanged_write=True)
+    except NoStagingSnapshot:
+        # Nothing was ever staged: the run is logged as failed and the
+        # dimension stays as it is.
+        pass
     return r.current_dimension()
 
 

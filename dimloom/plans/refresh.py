@@ -42,6 +42,10 @@ class ExtractRefused(RuntimeError):
     pass
 
 
+class NoStagingSnapshot(RuntimeError):
+    pass
+
+
 @dataclass
 class RunResult:
     run_id: int
@@ -97,7 +101,7 @@ class DimensionRefresh:
         try:
             staged = self.staging.latest()
             if staged is None:
-                raise RuntimeError("no staging snapshot to load")
+                raise NoStagingSnapshot("no staging snapshot to load")
             as_of = dt.datetime.fromisoformat(staged.details["extracted_at"])
             current = self.dimension.latest()
             dim = self.dimension.read(current) if current else self.dimension.empty()
