@@ -26,3 +26,10 @@ def test_job_matches_statement_on_odd_rows(spark, name):
     """The small copy with NULLs, repeated rows and repeated keys."""
     ok, msg = compare(spark, data_dir("odd"), name)
     assert ok, msg
+
+
+@pytest.mark.parametrize("name", sorted(SLOW))
+def test_refresh_jobs_when_every_extract_is_refused(spark, name):
+    """In the odd copy every extract breaks a rule: nothing is staged or loaded."""
+    ok, msg = compare(spark, data_dir("odd"), name)
+    assert ok, msg
