@@ -12,26 +12,39 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimloom.llm.chat import conversation_digests, format_turns
 from dimloom.llm.decontamination import find_leaks
 from dimloom.llm.line_dedup import remove_repeated_lines
+from dimloom.llm.lm_scoring import score_corpus
+from dimloom.llm.main_text import extract_main_text
 from dimloom.llm.pieces import decode_pieces, encode_pieces
 from dimloom.llm.quality_classifier import fit_positive_unlabelled, score_quality
 from dimloom.llm.quality_rules import COUNTS, apply_quality_rules, fit_quality
 from dimloom.llm.simhash import simhash_groups
+from dimloom.llm.url_filter import judge_urls
 
 PIECE_MODEL = "piece_bpe_32k.model"
+CHAT_RANKS = "byte_bpe_50k.tiktoken"
+
+URL_RULES = [
+    ("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"),
+]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def piece_model(folder: str | None = None) -> bytes:
-    """The public SentencePiece vocabulary in ``folder``, or in the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL), "rb") as file:
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A public vocabulary file in ``folder``, or in the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def piece_model(folder: str | None = None) -> bytes:
+    return tokenizer_file(PIECE_MODEL, folder)
+
+
 def remainder(modulus: int) -> F.Column:
     """crc32 of doc_id written as text, modulo ``modulus``: a split that does not depend on the order of rows."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus
@@ -44,6 +57,31 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is let in, and the rule that decided."""
+    return judge_urls(table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text."""
+    pages = extract_main_text(table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("bigint").alias("n_chars"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Each conversation formatted for training and read back, as counts and digests."""
+    ranks = tokenizer_file(CHAT_RANKS)
+    turns = conversations.select(F.col("conv_id").cast("bigint").alias("conv_id"), "turn", "role", "text")
+    return conversation_digests(format_turns(turns, ranks), ranks)
+
+
+def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability; a seventh of the documents is held out, to measure the model by."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    scores = score_corpus(documents, F.coalesce(remainder(7) != 2, F.lit(True)), piece_model())
+    return scores.select("doc_id", F.coalesce(remainder(7) == 2, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and the smallest doc_id of its group of near-duplicates."""
     found = simhash_groups(table(spark, data_dir, "documents"))

@@ -98,31 +98,56 @@ class LinearModel:
         return smooth if self.at is None else 0.98 * float(np.interp(score, self.at, self.share)) + 0.02 * smooth
 
 
-def training_rows(documents: DataFrame, labels: DataFrame, column: str, limit: int) -> pd.DataFrame:
-    """Histograms of at most ``limit`` labelled documents, chosen by a hash of their id.
+@dataclass
+class Sample:
+    """Histograms of some documents, end to end."""
+
+    label: np.ndarray
+    length: np.ndarray  # places of each histogram
+    bucket: np.ndarray
+    share: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.length)
+
+    def pick(self, rows: np.ndarray) -> Sample:
+        places = np.repeat(rows, self.length)
+        return Sample(self.label[rows], self.length[rows], self.bucket[places], self.share[places])
+
+    def __add__(self, other: Sample) -> Sample:
+        pairs = zip((self.label, self.length, self.bucket, self.share), (other.label, other.length, other.bucket, other.share))
+        return Sample(*(np.concatenate(p) for p in pairs))
+
+
+def _read_sample(chosen: DataFrame) -> Sample:
+    """``chosen`` has _label and text, and few rows."""
+    histogram = F.pandas_udf(_histograms, "buckets array<int>, shares array<float>")
+    table = chosen.select("_label", histogram("text").alias("h")).select("_label", "h.*").toArrow()
+    buckets, shares = (table.column(c).combine_chunks() for c in ("buckets", "shares"))
+    return Sample(
+        table.column("_label").to_numpy().astype(float), buckets.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64),
+        buckets.flatten().to_numpy(), shares.flatten().to_numpy(),
+    )
+
+
+def training_rows(documents: DataFrame, labels: DataFrame, column: str, limit: int) -> Sample:
+    """At most ``limit`` labelled documents, chosen by a hash of their id.
 
     ``labels`` needs doc_id and ``column``; rows that lack either are left out.
     """
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col(column).isNotNull())
-        .groupBy("doc_id").agg(F.max(column).alias("_label"))
+        .groupBy("doc_id").agg((F.max(column) > 0).cast("int").alias("_label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     )
-    histogram = F.pandas_udf(_histograms, "buckets array<int>, shares array<float>")
-    return (
-        documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").limit(limit)
-        .select("doc_id", "_label", histogram("text").alias("_h")).select("doc_id", "_label", "_h.*").toPandas()
-    )
+    return _read_sample(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").limit(limit))
 
 
-def unlabelled_rows(documents: DataFrame, limit: int) -> pd.DataFrame:
-    """Histograms of at most ``limit`` documents, chosen by a hash of their id."""
-    histogram = F.pandas_udf(_histograms, "buckets array<int>, shares array<float>")
+def unlabelled_rows(documents: DataFrame, limit: int) -> Sample:
+    """At most ``limit`` documents, chosen by a hash of their id; their label is 0."""
     chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).distinct()
-    return (
-        documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").limit(limit)
-        .select("doc_id", histogram("text").alias("_h")).select("doc_id", "_h.*").toPandas()
-    )
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").limit(limit)
+    return _read_sample(rows.withColumn("_label", F.lit(0)))
 
 
 def _histograms(texts: pd.Series) -> pd.DataFrame:
@@ -133,12 +158,10 @@ def _histograms(texts: pd.Series) -> pd.DataFrame:
 class Rows:
     """Histograms stacked for training, once by row and once by bucket."""
 
-    def __init__(self, frame: pd.DataFrame):
-        self.n = len(frame)
-        lengths = np.array([len(x) for x in frame["buckets"]], np.int64)
-        row = np.repeat(np.arange(self.n, dtype=np.int32), lengths)
-        self.bucket = np.concatenate([*frame["buckets"], np.empty(0, np.int32)]).astype(np.int32)
-        self.share = np.concatenate([*frame["shares"], np.empty(0, np.float32)]).astype(np.float32)
+    def __init__(self, sample: Sample):
+        self.n, self.bucket, self.share = len(sample), sample.bucket, sample.share
+        row = np.repeat(np.arange(self.n, dtype=np.int32), sample.length)
+        lengths = sample.length
         self.full = np.flatnonzero(lengths)
         self.starts = (np.cumsum(lengths) - lengths)[self.full]
         order = np.argsort(self.bucket, kind="stable")

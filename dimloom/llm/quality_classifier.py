@@ -20,21 +20,21 @@ from pyspark.sql import functions as F
 
 from dimloom.llm.linear import SIZE, LinearModel, Rows, calibrate, train, training_rows, unlabelled_rows
 
-TRAINING_ROWS = 2000  # most labelled documents read for fitting, and as many unlabelled ones
+TRAINING_ROWS = 1500  # most labelled documents read for fitting, and as many unlabelled ones
 THRESHOLD = 0.3
 
 
 def fit_positive_unlabelled(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> LinearModel:
     """``labels`` holds the rows that may be learnt from: doc_id and quality (1 good, 0 not)."""
     known = training_rows(documents, labels, "quality", limit)
-    good = known["_label"].to_numpy() > 0
+    good = known.label > 0
     prior = float((good.sum() + 1) / (len(good) + 2))
     held = np.arange(len(known)) % 3 == 2
-    positives, unlabelled = known[good & ~held], unlabelled_rows(documents, limit)
+    positives, unlabelled = known.pick(good & ~held), unlabelled_rows(documents, limit)
     constant = LinearModel(np.zeros(SIZE, np.float32), float(np.log(prior / (1 - prior))))
     if not len(positives) or not len(unlabelled):
         return constant
-    rows = Rows(pd.concat([positives, unlabelled], ignore_index=True))
+    rows = Rows(positives + unlabelled)
     n, m = len(positives), len(unlabelled)
 
     def slope(scores: np.ndarray) -> np.ndarray:
@@ -49,9 +49,9 @@ def fit_positive_unlabelled(documents: DataFrame, labels: DataFrame, limit: int
         return out
 
     model = train(rows, slope)
-    check, label = known[held], good[held].astype(float)
+    label = good[held].astype(float)
     if 0 < label.sum() < len(label):
-        calibrate(model, Rows(check).scores(model.weights, model.bias), label)
+        calibrate(model, Rows(known.pick(held)).scores(model.weights, model.bias), label)
     return model
 
 

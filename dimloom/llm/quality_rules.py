@@ -24,7 +24,7 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 MIN_PROBABILITY = 0.5
-TRAINING_ROWS = 2000  # most labelled documents that the classifier is fitted on
+TRAINING_ROWS = 1500  # most labelled documents that the classifier is fitted on
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -65,15 +65,14 @@ def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
 
 def fit_quality(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> LinearModel | None:
     """Logistic regression on labelled documents, calibrated on a quarter that it has not seen."""
-    frame = training_rows(documents, labels, "quality", limit)
-    label = (frame["_label"].to_numpy() > 0).astype(float)
-    held = np.arange(len(frame)) % 4 == 3
+    sample = training_rows(documents, labels, "quality", limit)
+    label, held = sample.label, np.arange(len(sample)) % 4 == 3
     if min(label[~held].sum(), (1 - label[~held]).sum(), label[held].sum(), (1 - label[held]).sum()) < 1:
         return None
     y = label[~held]
     weight = np.where(y > 0, 0.5 / y.sum(), 0.5 / (1 - y).sum())
-    model = train(Rows(frame[~held]), lambda s: weight * (1 / (1 + np.exp(-np.clip(s, -60, 60))) - y))
-    return calibrate(model, Rows(frame[held]).scores(model.weights, model.bias), label[held])
+    model = train(Rows(sample.pick(~held)), lambda s: weight * (1 / (1 + np.exp(-np.clip(s, -60, 60))) - y))
+    return calibrate(model, Rows(sample.pick(held)).scores(model.weights, model.bias), label[held])
 
 
 def apply_quality_rules(
