@@ -29,11 +29,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimloom.workspace import ensure_rdd_checkpoint_dir
+from dimloom.workspace import ensure_rdd_checkpoint_dir, new_work_dir
 
 MIN_WORDS = 3
 NEAR_WORDS = 10
-MARKS = 1 << 26  # bits of the table that tells which lines may have a neighbour; a fixed 8 MB
+MARKS = 1 << 25  # lines that the table of possible neighbours tells apart, with two bits each: a fixed 8 MB
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -105,44 +105,54 @@ def _marked_lines(documents: DataFrame, first: DataFrame, near_words: int) -> Da
     """
     near = first.where("halves is not null").select("key1", "key2", "mark", "halves")
     shared = near.select(F.explode("halves").alias("half")).groupBy("half").count().where("count > 1").select("half")
-    chosen = near.select("mark", F.explode("halves").alias("half")).join(shared, "half", "left_semi")
-    words = chosen.select(F.expr("mark div 64").alias("word"), F.expr("shiftleft(1L, cast(mark % 64 as int))").alias("bit"))
+    # Two bits for each mark: whether a first half is shared, and whether a last half is.
+    chosen = near.select("mark", F.posexplode("halves").alias("side", "half")).join(shared, "half", "left_semi")
+    place = chosen.select((2 * F.col("mark") + F.col("side") % 2).alias("bit"))
+    words = place.select(F.expr("bit div 64").alias("word"), F.expr("shiftleft(1L, cast(bit % 64 as int))").alias("bit"))
     rows = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
-    table = np.zeros(MARKS // 64, np.int64)
+    table = np.zeros(2 * MARKS // 64, np.int64)
     table[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
     table = documents.sparkSession.sparkContext.broadcast(table.view(np.uint8))
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = table.value
         for batch in batches:
-            rows, places, texts = [], [], []
+            rows, places, texts, shared_halves = [], [], [], []
             ids = batch.column("doc_id").to_pylist()
             for row, pos, words in _lines(batch, near_words):
                 line = b" ".join(words)
-                mark = _mark(line, ids[row], pos)
-                if marks[mark >> 3] >> (mark & 7) & 1:
+                bit = 2 * _mark(line, ids[row], pos)
+                if halves := marks[bit >> 3] >> (bit & 7) & 3:
+                    shared_halves.append(int(halves))
                     rows.append(row)
                     places.append(pos)
                     texts.append(line.decode())
-            yield pa.RecordBatch.from_arrays([*_places(batch, rows, places), pa.array(texts, pa.string())], names=[*PLACE, "line"])
+            yield pa.RecordBatch.from_arrays(
+                [*_places(batch, rows, places), pa.array(texts, pa.string()), pa.array(shared_halves, pa.int32())], names=[*PLACE, "line", "shared"]
+            )
 
-    return documents.mapInArrow(lines, f"{PLACE_TYPE}, line string").select(F.struct(*PLACE).alias("at"), "line")
+    return documents.mapInArrow(lines, f"{PLACE_TYPE}, line string, shared int").select(F.struct(*PLACE).alias("at"), "line", "shared")
 
 
 def _deletions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keys of a line: without word i where only i was changed; without any one word; and as it is."""
+    """Keys of a line: without word i where only i was changed; without any one word; and as it is.
+
+    Where only the first half is shared, the edit lies in the last, and the other way round.
+    """
     for batch in batches:
         rows, keys, changed, whole = [], [], [], []
-        for row, line in enumerate(batch.column("line").to_pylist()):
+        for row, (line, shared) in enumerate(zip(batch.column("line").to_pylist(), batch.column("shared").to_pylist())):
             words = line.encode().split(b" ")
             n = len(words)
             hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, n)
             total = np.append(np.uint64(0), np.cumsum(hashes * np.power(BASE, np.arange(n, dtype=np.uint64))))
             less = total[:n] + (total[n] - total[1:]) * BASE_INVERSE
-            rows.append(np.full(2 * n + 1, row))
+            edited = np.arange((n - 1) // 2 if shared == 1 else 0, min(n, n // 2 + 2) if shared == 2 else n)
+            less, k = less[edited], len(edited)
+            rows.append(np.full(2 * k + 1, row))
             keys += [less, less, total[n:]]
-            changed += [np.arange(n), np.full(n + 1, -1)]
-            whole.append(np.arange(2 * n + 1) == 2 * n)
+            changed += [edited, np.full(k + 1, -1)]
+            whole.append(np.arange(2 * k + 1) == 2 * k)
         if rows:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("at").take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(keys).view(np.int64)),
@@ -188,11 +198,15 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS, near_words:
     ensure_rdd_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text")
     found = _line_keys(texts, min_words, near_words)
-    first = (
+    # Written as a table, which takes half the room of a checkpoint.
+    folder = new_work_dir(documents.sparkSession, "lines")
+    (
         found.groupBy("key1", "key2")
         .agg(F.min(F.struct(*PLACE, "halves", "mark")).alias("first"), F.count("*").alias("n"))
         .select("key1", "key2", "n", F.struct(*[f"first.{c}" for c in PLACE]).alias("first"), "first.halves", "first.mark")
-    ).checkpoint()
+        .write.parquet(folder)
+    )
+    first = documents.sparkSession.read.parquet(folder)
     lines = _marked_lines(texts, first, near_words).checkpoint()
     near = _near_an_earlier_line(lines).select(F.col("at").alias("first"), F.lit(True).alias("near"))
     gone = first.select("key1", "key2", "n", "first").join(near, "first", "left").where("n > 1 or near")

@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 WIDE = 48  # longest part that is merged in arrays
-KEPT_PARTS = 600_000  # parts whose ids a task remembers at once
+KEPT_PARTS = 200_000  # parts whose ids a task remembers at once
 
 
-class PieceCodec:
+class PieceEncoder:
     def __init__(self, model: bytes):
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         sp, size = self.library, self.library.get_piece_size()
@@ -67,22 +67,7 @@ class PieceCodec:
             self.code_symbol[ord(c)] = self.symbols[c]
         self.known: dict[str, bytes] = {}  # ids of a part as 32-bit numbers
         self.differences = 0  # parts that the library encodes otherwise
-        self.surface = self._surfaces(size)
 
-    def _surfaces(self, size: int) -> list[bytes]:
-        sp, out = self.library, []
-        for i in range(size):
-            if sp.is_byte(i):
-                out.append(bytes([int(sp.id_to_piece(i)[3:5], 16)]))
-            elif sp.is_control(i):
-                out.append(b"")
-            elif sp.is_unknown(i):
-                out.append(" ⁇ ".encode())
-            else:
-                out.append(sp.id_to_piece(i).replace(SPACE, " ").encode())
-        return out
-
-    # ---- encoding ----------------------------------------------------------
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         parts = [self.cut.findall(self.library.normalize(t)) if t else [] for t in texts]
         if len(self.known) > KEPT_PARTS:
@@ -193,7 +178,19 @@ class PieceCodec:
                 out.extend([self.bytes_id[b] for b in char.encode("utf-8", "replace")] if self.byte_fallback else [self.unknown])
         return out.tobytes()
 
-    # ---- decoding ----------------------------------------------------------
+
+class PieceDecoder:
+    def __init__(self, model: bytes):
+        sp = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.surface = []
+        for i in range(sp.get_piece_size()):
+            if sp.is_byte(i):
+                self.surface.append(bytes([int(sp.id_to_piece(i)[3:5], 16)]))
+            elif sp.is_control(i):
+                self.surface.append(b"")
+            else:
+                self.surface.append(" ⁇ ".encode() if sp.is_unknown(i) else sp.id_to_piece(i).replace(SPACE, " ").encode())
+
     def decode(self, ids: list[int]) -> str:
         """The text of the pieces, without the space that encoding puts first."""
         text = b"".join([self.surface[i] for i in ids]).decode("utf-8", "replace")
@@ -204,10 +201,10 @@ def encode_pieces(documents: DataFrame, model: bytes) -> DataFrame:
     """Add ``ids`` (array<int>) of each whole text, without begin and end ids."""
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = PieceCodec(model)
+        encoder = PieceEncoder(model)
         for texts in batches:
             values = texts.tolist()
-            yield pd.Series([ids for at in range(0, len(values), 500) for ids in codec.encode(values[at:at + 500])], dtype=object)
+            yield pd.Series([ids for at in range(0, len(values), 500) for ids in encoder.encode(values[at:at + 500])], dtype=object)
 
     return documents.withColumn("ids", F.pandas_udf(encode, "array<int>").asNondeterministic()("text"))
 
@@ -216,8 +213,8 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     """Add ``decoded``, the text of ``ids``; a missing array decodes to the empty text."""
 
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = PieceCodec(model)
+        decoder = PieceDecoder(model)
         for rows in batches:
-            yield pd.Series([codec.decode(r.tolist()) if r is not None else "" for r in rows], dtype=object)
+            yield pd.Series([decoder.decode(r.tolist()) if r is not None else "" for r in rows], dtype=object)
 
     return encoded.withColumn("decoded", F.pandas_udf(decode, "string").asNondeterministic()("ids"))
