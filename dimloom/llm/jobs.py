@@ -21,6 +21,7 @@ from dimloom.llm.pieces import decode_pieces, encode_pieces
 from dimloom.llm.quality_classifier import fit_positive_unlabelled, score_quality
 from dimloom.llm.quality_rules import COUNTS, apply_quality_rules, fit_quality
 from dimloom.llm.simhash import simhash_groups
+from dimloom.llm.text import bound_batches
 from dimloom.llm.url_filter import judge_urls
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -32,6 +33,7 @@ URL_RULES = [
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

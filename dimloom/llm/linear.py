@@ -120,9 +120,10 @@ class Sample:
 
 
 def _read_sample(chosen: DataFrame) -> Sample:
-    """``chosen`` has _label and text, and few rows."""
+    """``chosen`` has doc_id, _label and text, and few rows; they come in the order of a hash of doc_id."""
     histogram = F.pandas_udf(_histograms, "buckets array<int>, shares array<float>")
-    table = chosen.select("_label", histogram("text").alias("h")).select("_label", "h.*").toArrow()
+    rows = chosen.select("doc_id", "_label", histogram("text").alias("h")).select("doc_id", "_label", "h.*")
+    table = rows.orderBy(F.xxhash64("doc_id"), "doc_id", "buckets").toArrow()
     buckets, shares = (table.column(c).combine_chunks() for c in ("buckets", "shares"))
     return Sample(
         table.column("_label").to_numpy().astype(float), buckets.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64),

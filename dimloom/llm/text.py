@@ -8,6 +8,17 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
+from pyspark.sql import SparkSession
+
+BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1000, "spark.sql.execution.arrow.maxBytesPerBatch": 8 << 20}
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let Spark hand texts to Python in small batches, so that long texts need little memory; smaller settings stay."""
+    for name, most in BATCH.items():
+        now = spark.conf.get(name, None)
+        if now is None or not now.lstrip("-").isdigit() or not 0 < int(now) <= most:
+            spark.conf.set(name, str(most))
 
 
 def split_words(text: str | None, lower: bool = False) -> list[bytes]:
