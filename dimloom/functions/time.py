@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
+def ntz_literal(moment: datetime | None) -> Column:
+    """A zone-less time as written, whatever the zones of the machine and the session; NULL for None."""
+    return F.lit(None if moment is None else moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 for a TIMESTAMP_NTZ, independent of the session zone."""
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)

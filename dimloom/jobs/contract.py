@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimloom.functions.time import ntz_literal
 from dimloom.functions import derive as D
 from dimloom.functions.text import norm_key
 from dimloom.operators import contract as K
@@ -74,13 +75,13 @@ def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mapping_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ld = _Load(spark, data_dir)
-    return K.mapping_report(ld.dimension, ld.newest, F.to_date(F.lit(ld.last_as_of)))
+    return K.mapping_report(ld.dimension, ld.newest, F.to_date(ntz_literal(ld.last_as_of)))
 
 
 def transformation_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """A real example row for every outcome of every derivation rule."""
     ld = _Load(spark, data_dir)
-    d = D.derive_columns(F.to_date(F.lit(ld.last_as_of)))
+    d = D.derive_columns(F.to_date(ntz_literal(ld.last_as_of)))
     src = ld.newest
 
     def txt(c):
@@ -178,13 +179,13 @@ def check_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _transformation_mismatches(dim: DataFrame, as_of) -> DataFrame:
-    d = D.derive_columns(F.to_date(F.lit(as_of)))
+    d = D.derive_columns(F.to_date(ntz_literal(as_of)))
     return dim.select(*[(~F.col(c).eqNullSafe(d[c])).alias(c) for c in CUSTOMER.derived])
 
 
 def check_transformations(spark: SparkSession, data_dir: str) -> DataFrame:
     ld = _Load(spark, data_dir)
-    as_of = F.to_date(F.lit(ld.last_as_of))
+    as_of = F.to_date(ntz_literal(ld.last_as_of))
     return CK.check_transformations(ld.dimension, as_of, D.derive_columns(as_of))
 
 
@@ -195,7 +196,7 @@ def dimension_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     src = ld.newest.select(norm_key("customer_id").alias("_k"), *[F.col(c).alias(f"_s_{c}") for c in cols])
     j = ld.dimension.withColumn("_k", norm_key("customer_id")).join(src, "_k")
     # Stored age against the age the stored birth date gives at the newest load.
-    age_now = D.age_years(F.col("date_of_birth"), F.to_date(F.lit(ld.last_as_of)))
+    age_now = D.age_years(F.col("date_of_birth"), F.to_date(ntz_literal(ld.last_as_of)))
     names = sorted([*cols, "age"])
     checks = {c: ~F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in cols}
     checks["age"] = ~F.col("age").eqNullSafe(age_now)

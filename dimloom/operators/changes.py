@@ -40,7 +40,7 @@ def late_change_report(changes: DataFrame) -> DataFrame:
     delay = whole_seconds(F.col("last_modified_date"), F.col("received_at"))
     return first.groupBy(F.to_date("received_at").alias("arrival_date")).agg(
         F.count(F.lit(1)).alias("images"),
-        F.count_if(delay > LATE_AFTER_SECONDS).alias("late_images"),
+        F.count_if(F.col("received_at") > F.col("last_modified_date") + F.make_dt_interval(secs=F.lit(LATE_AFTER_SECONDS))).alias("late_images"),
         F.max(delay).cast("long").alias("max_delay_seconds"),
     )
 

@@ -17,7 +17,7 @@ CONTACT_DOMAIN = ("email", "phone", "mail", "sms")
 
 # One '@' with text before it and a dot with text on both sides after it,
 # and no white space anywhere.
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+EMAIL_PATTERN = r"\A[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 
 def status_domain_violation(c: str | Column = "account_status") -> Column:

@@ -70,12 +70,14 @@ def is_single_json(text: str | Column) -> Column:
     """True when ``text`` is exactly one JSON value without duplicate keys.
 
     ``try_parse_json`` rejects bad syntax and duplicate keys but ignores text
-    after the first value; wrapping the text in brackets and requiring an
-    array of length one rejects that trailing text.
+    after the first value. Such text would have to close both an array and an
+    object that the whole is wrapped in, which no text can.
     """
     t = _c(text)
     return F.coalesce(
-        F.try_parse_json(t).isNotNull() & (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1),
+        F.try_parse_json(t).isNotNull()
+        & F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}"))).isNotNull()
+        & (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1),
         F.lit(False),
     )
 

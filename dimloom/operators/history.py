@@ -34,9 +34,6 @@ from dimloom.spec import CUSTOMER, TableSpec
 
 INSERT, UPDATE, UNCHANGED, RETAINED = "INSERT", "UPDATE", "UNCHANGED", "RETAINED"
 
-# Loads are listed on the driver; refuse absurd lists rather than broadcast them.
-MAX_LOADS = 100_000
-
 
 @dataclass(frozen=True)
 class Load:
@@ -48,8 +45,6 @@ class Load:
 
 
 def loads_frame(spark, loads: list[Load], batch: str) -> DataFrame:
-    if len(loads) > MAX_LOADS:
-        raise ValueError(f"{len(loads)} loads exceed the replay limit of {MAX_LOADS}")
     import datetime as dt
 
     first = loads[0].batch_id if loads else 0

@@ -16,6 +16,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimloom.functions.time import ntz_literal
 from dimloom.functions import derive as D
 from dimloom.functions.derive import derive_columns
 from dimloom.functions.text import norm_key
@@ -60,7 +61,7 @@ def _source_derived(as_of: datetime) -> dict[str, Column]:
 
     return {
         "full_name": D.full_name(s("first_name"), s("last_name")),
-        "age": D.age_years(s("date_of_birth"), F.lit(as_of)),
+        "age": D.age_years(s("date_of_birth"), ntz_literal(as_of)),
         "income_category": D.income_category(s("annual_income")),
         "customer_segment": D.customer_segment(s("total_purchase_amount")),
         "is_active": D.is_active(s("account_status")),
@@ -101,7 +102,7 @@ class MergeResult:
 def stamp_load_date(previous: Column, as_of: datetime) -> Column:
     """Load time of a row after the load: ``as_of`` for inserted and updated rows, else unchanged."""
     written = F.col("action").isin(INSERT, UPDATE)
-    return F.when(written, F.lit(as_of).cast("timestamp_ntz")).otherwise(previous)
+    return F.when(written, ntz_literal(as_of)).otherwise(previous)
 
 
 def update_matched(classified: DataFrame, as_of: datetime, spec: TableSpec = CUSTOMER) -> DataFrame:
@@ -116,12 +117,11 @@ def update_matched(classified: DataFrame, as_of: datetime, spec: TableSpec = CUS
 
 def insert_new(classified: DataFrame, as_of: datetime, start_key: int, spec: TableSpec = CUSTOMER) -> DataFrame:
     """New dimension rows for keys not yet in the dimension, with the next surrogate keys."""
-    derived = derive_columns(F.lit(as_of))
+    derived = derive_columns(ntz_literal(as_of))
     inserts = classified.filter(F.col("action") == INSERT).select(
         "key_norm", *[F.col(f"s.{c}").alias(c) for c in spec.copied]
     )
-    n_inserts = classified.agg(F.count_if(F.col("action") == INSERT)).first()[0]
-    keyed = assign_surrogate_keys(inserts, ["key_norm"], spec.surrogate_key, start=start_key, known_rows=n_inserts)
+    keyed = assign_surrogate_keys(inserts, ["key_norm"], spec.surrogate_key, start=start_key)
     return keyed.withColumn("action", F.lit(INSERT)).select(*[
         derived[c].alias(c) if c in derived
         else stamp_load_date(F.lit(None), as_of).alias(c) if c == spec.load_date

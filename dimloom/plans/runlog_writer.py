@@ -65,6 +65,6 @@ class Step:
         self.closed = True
 
     def failed(self, error: str) -> None:
-        self.log.append((self.log_id, self.run_id, self.procedure, self.step_name, "Failed", None, error[:4000]))
+        self.log.append((self.log_id, self.run_id, self.procedure, self.step_name, "Failed", None, error))
         self.closed = True
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimloom.functions.time import ntz_literal
 from dimloom.functions import derive as D
 from dimloom.functions.derive import derive_columns
 from dimloom.functions.text import norm_key
@@ -69,13 +70,13 @@ def upsert_change_stream(changes: DataFrame, root: str, spec: TableSpec = CUSTOM
             EXACT,
         )
         j = j.withColumn("_newer", newer).withColumn("_rewrite", rewrite).persist()
-        derived = derive_columns(F.lit(as_of))
+        derived = derive_columns(ntz_literal(as_of))
 
         def s_derived(name: str):
             sub = {c: F.col(f"s.{c}") for c in spec.copied}
             return {
                 "full_name": D.full_name(sub["first_name"], sub["last_name"]),
-                "age": D.age_years(sub["date_of_birth"], F.lit(as_of)),
+                "age": D.age_years(sub["date_of_birth"], ntz_literal(as_of)),
                 "income_category": D.income_category(sub["annual_income"]),
                 "customer_segment": D.customer_segment(sub["total_purchase_amount"]),
                 "is_active": D.is_active(sub["account_status"]),
@@ -91,7 +92,7 @@ def upsert_change_stream(changes: DataFrame, root: str, spec: TableSpec = CUSTOM
             elif c in (spec.surrogate_key, spec.key):
                 kept_cols.append(F.col(f"d.{c}").alias(c))
             elif c == spec.load_date:
-                kept_cols.append(F.when(F.col("_rewrite"), F.lit(as_of)).otherwise(F.col(f"d.{c}")).alias(c))
+                kept_cols.append(F.when(F.col("_rewrite"), ntz_literal(as_of)).otherwise(F.col(f"d.{c}")).alias(c))
             elif c in derived:
                 kept_cols.append(F.when(F.col("_rewrite"), s_derived(c)).otherwise(F.col(f"d.{c}")).alias(c))
             else:
@@ -103,7 +104,7 @@ def upsert_change_stream(changes: DataFrame, root: str, spec: TableSpec = CUSTOM
         inserted = assign_surrogate_keys(new_rows, ["key_norm"], spec.surrogate_key, start=max_key)
         inserted = inserted.select(*[
             derived[f.name].alias(f.name) if f.name in derived
-            else F.lit(as_of).cast("timestamp_ntz").alias(f.name) if f.name == spec.load_date
+            else ntz_literal(as_of).alias(f.name) if f.name == spec.load_date
             else F.col(f.name)
             for f in schema.fields
         ])
