@@ -12,7 +12,7 @@ from dimloom.llm.chat import ChatCodec, escape, unescape
 from dimloom.llm.components import connected_components
 from dimloom.llm.decontamination import drop_leaking_documents, find_leaks
 from dimloom.llm.line_dedup import remove_repeated_lines
-from dimloom.llm.lm_scoring import score_corpus
+from dimloom.llm.lm_scoring import COPY, COPY_HALF, copy_shares, score_corpus
 from dimloom.llm.main_text import extract_main_text
 from dimloom.llm.pieces import PieceDecoder, PieceEncoder
 from dimloom.llm.quality_classifier import fit_positive_unlabelled, score_quality
@@ -149,3 +149,21 @@ def test_scores_of_a_corpus(spark):
     by = {r["doc_id"]: r for r in got}
     assert len(got) == 9 and by[0]["train_tokens"] == 6 * 31 and (by[7]["n_tokens"], by[7]["n_known"], by[8]["n_tokens"]) == (2, 1, 1)
     assert by[7]["base_score"] == pytest.approx(np.log10(1 / 193) + np.log10(7 / 193)) and by[0]["score"] < 0
+
+
+def test_copying_counts_only_earlier_words_of_the_same_text():
+    texts = [[3, 1, 3, 3, 2], [3], [1, 1]]
+    word, text, place = (np.array(x) for x in zip(*[(w, t, i) for t, words in enumerate(texts) for i, w in enumerate(words)]))
+    fresh, copied = copy_shares(word, text, place)
+    expected = [COPY * words[:i].count(w) / (i + COPY_HALF) for words in texts for i, w in enumerate(words)]
+    assert np.allclose(copied, expected)
+    # What copying can give to all words together is what the other models leave to it.
+    assert np.allclose(1 - fresh, COPY * place / (place + COPY_HALF))
+
+
+def test_rare_words_score_like_common_ones(spark, monkeypatch):
+    rows = documents(spark, [(i, f"one two three w{i} one w{i}") for i in range(8)])
+    whole = {r["doc_id"]: r["score"] for r in score_corpus(rows, F.lit(True), jobs.piece_model()).collect()}
+    monkeypatch.setattr("dimloom.llm.lm_scoring.COMMON", 4)
+    joined = {r["doc_id"]: r["score"] for r in score_corpus(rows, F.lit(True), jobs.piece_model()).collect()}
+    assert joined == pytest.approx(whole)
