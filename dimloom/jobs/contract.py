@@ -6,12 +6,15 @@ pass); the source is the newest accepted extract.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.functions.time import ntz_literal
 from dimloom.functions import derive as D
 from dimloom.functions.text import norm_key
+from dimloom.jobs.refresh import refreshed
 from dimloom.operators import contract as K
 from dimloom.operators import checks as CK
 from dimloom.operators.checks import status_domain_violation
@@ -151,23 +154,10 @@ def measure_data_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per accepted extract: source rows, staged rows, staged keys missing from the dimension after it."""
-    h = ExtractHistory(read_table(spark, data_dir, SNAPSHOTS))
-    ids = [ld.batch_id for ld in h.loads]
-    source = h.snapshots.filter(F.col(BATCH).isin(ids)).groupBy(BATCH).agg(F.count(F.lit(1)).alias("source_rows"))
-    staged = h.staged().select(BATCH, norm_key("customer_id").alias("key_norm"))
-    staged_rows = staged.groupBy(BATCH).agg(F.count(F.lit(1)).alias("staged_rows"))
-    # The replay keeps one after-load row per (load, key present in the load);
-    # matching against it avoids expanding the dimension over every load.
-    after = h.facts.filter(F.col("customer_key").isNotNull()).select(BATCH, "key_norm")
-    missing = (
-        staged.join(after, [BATCH, "key_norm"], "left_anti")
-        .groupBy(BATCH).agg(F.count_distinct("key_norm").alias("missing_keys"))
-    )
-    out = source.join(staged_rows, BATCH, "left").join(missing, BATCH, "left").fillna(0, ["staged_rows", "missing_keys"])
-    return out.select(
-        BATCH, F.col("source_rows").cast("long"), F.col("staged_rows").cast("long"), F.col("missing_keys").cast("long"),
-        ((F.col("source_rows") == F.col("staged_rows")) & (F.col("missing_keys") == 0)).alias("passed"),
-    )
+    r = refreshed(spark, data_dir, "check_row_counts")
+    accepted = spark.createDataFrame([(int(s.last_batch),) for s in r.staging.snapshots()], f"{BATCH} int")
+    source = read_table(spark, data_dir, SNAPSHOTS).join(F.broadcast(accepted), BATCH)
+    return CK.check_row_counts(source, r.staging.read_all(BATCH), r.dimension.read_all(BATCH), BATCH)
 
 
 def check_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,11 +168,6 @@ def check_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return CK.check_nulls(_Load(spark, data_dir).dimension)
 
 
-def _transformation_mismatches(dim: DataFrame, as_of) -> DataFrame:
-    d = D.derive_columns(F.to_date(ntz_literal(as_of)))
-    return dim.select(*[(~F.col(c).eqNullSafe(d[c])).alias(c) for c in CUSTOMER.derived])
-
-
 def check_transformations(spark: SparkSession, data_dir: str) -> DataFrame:
     ld = _Load(spark, data_dir)
     as_of = F.to_date(ntz_literal(ld.last_as_of))
@@ -218,33 +203,37 @@ CHECKS = (
 )
 
 
-def run_health_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The preset checks of the customer load, one report row each."""
-    ld = _Load(spark, data_dir)
-    dim, newest = ld.dimension, ld.newest
-    staged_keys = newest.select(norm_key("customer_id").alias("k")).distinct()
-    dim_keys = dim.select(norm_key("customer_id").alias("k"))
-    mism = _transformation_mismatches(dim, ld.last_as_of)
-    any_mism = F.lit(False)
+def observe_checks(source: DataFrame, staged: DataFrame, dim: DataFrame, log: DataFrame, as_of) -> dict[int, int]:
+    """What each of ``CHECKS`` counts, by its number: the newest extract, its staged rows, the dimension and the run log."""
+    derived = D.derive_columns(F.to_date(ntz_literal(as_of)))
+    differs = F.lit(False)
     for c in CUSTOMER.derived:
-        any_mism = any_mism | F.col(c)
-    dim_stats = dim.agg(
-        F.count_if(F.col("customer_id").isNull()).alias("c5"),
-        F.count_if(F.col("load_date").isNull()).alias("c6"),
-        F.count_if(F.coalesce(status_domain_violation(), F.lit(False))).alias("c10"),
-    ).first()
-    log = run_log(read_table(spark, data_dir, EVENTS)).agg(
-        F.count_if(F.col("status") == FAILED).alias("c8"), F.count_if(F.col("status") == STARTED).alias("c9")
+        differs = differs | ~F.col(c).eqNullSafe(derived[c])
+    rows = dim.agg(
+        F.count_if(F.col("customer_id").isNull()).alias("5"),
+        F.count_if(F.col("load_date").isNull()).alias("6"),
+        F.count_if(differs).alias("7"),
+        F.count_if(F.coalesce(status_domain_violation(), F.lit(False))).alias("10"),
     ).first()
-    observed = {
-        1: newest.count() - ld.history.staged().filter(F.col(BATCH) == ld.last_id).count(),
-        2: staged_keys.join(dim_keys, "k", "left_anti").count(),
-        3: dim.groupBy(norm_key("customer_id")).count().filter("count > 1").count(),
-        4: dim.groupBy("customer_key").count().filter("count > 1").count(),
-        5: dim_stats["c5"], 6: dim_stats["c6"],
-        7: mism.filter(any_mism).count(),
-        8: log["c8"], 9: log["c9"], 10: dim_stats["c10"],
+    steps = log.agg(F.count_if(F.col("status") == FAILED).alias("8"), F.count_if(F.col("status") == STARTED).alias("9")).first()
+    twice = CK.check_duplicates(dim).first()
+    keys = source.select(norm_key("customer_id").alias("k")).distinct()
+    return {
+        1: source.count() - staged.count(),
+        2: keys.join(dim.select(norm_key("customer_id").alias("k")), "k", "left_anti").count(),
+        3: twice["duplicate_business_keys"], 4: twice["duplicate_surrogate_keys"],
+        **{int(n): count for figures in (rows, steps) for n, count in figures.asDict().items()},
     }
+
+
+def run_health_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The preset checks of the customer load, one report row each, on what a refresh staged and loaded."""
+    r = refreshed(spark, data_dir, "run_health_checks")
+    newest = r.staging.latest()
+    staged = r.staging.read(newest) if newest else r.staging.empty()
+    source = read_table(spark, data_dir, SNAPSHOTS).filter(F.col(BATCH) == F.lit(newest.last_batch if newest else None))
+    as_of = dt.datetime.fromisoformat(newest.details["extracted_at"]) if newest else None
+    observed = observe_checks(source, staged, r.current_dimension(), run_log(read_table(spark, data_dir, EVENTS)), as_of)
     rows = [
         (n, cat, name, sev, 0, int(observed[n]), int(observed[n]) == 0, desc, rule, "Every load")
         for n, cat, name, sev, desc, rule in CHECKS

@@ -92,11 +92,6 @@ def enforce_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.enforce_unique(_snapshots(spark, data_dir))
 
 
-def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    q = C.quarantine_reasons(_snapshots(spark, data_dir), CUSTOMER)
-    return q.filter(F.size("reasons") > 0).select(BATCH, "customer_id", "reasons")
-
-
 def key_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys spelt differently across extracts, which the load treats as one."""
     return (

@@ -84,12 +84,12 @@ def latest_reply_per_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_document_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Target columns each customer-load document lists, against the dimension's real columns."""
     from dimloom.operators.contract import verify_document_columns as verify
-    from dimloom.plans.extracts import ExtractHistory
+    from dimloom.spec import CUSTOMER
 
-    dim = ExtractHistory(read_table(spark, data_dir, "crm_snapshots")).final_dimension()
-    docs = _docs(spark, data_dir).filter(F.col("procedure_name") == "usp_LoadDimCustomer")
-    return verify(DOC.resolve_fields(DOC.explode_sections(docs, keep=("reply_id",), sections=("target_data",))),
-                  dim.columns)
+    # A reply stored twice is one document.
+    docs = _docs(spark, data_dir).filter(F.col("procedure_name") == "usp_LoadDimCustomer").dropDuplicates(["reply_id"])
+    resolved = DOC.resolve_fields(DOC.explode_sections(docs, keep=("reply_id",), sections=("target_data",)))
+    return verify(docs, resolved, CUSTOMER.dimension_columns)
 
 
 def generate_mapping_workbook(spark: SparkSession, data_dir: str) -> DataFrame:

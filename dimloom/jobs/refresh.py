@@ -19,29 +19,29 @@ from dimloom.workspace import new_work_dir
 SNAPSHOTS = "crm_snapshots"
 
 
-def _refreshed(spark: SparkSession, data_dir: str, name: str) -> DimensionRefresh:
+def refreshed(spark: SparkSession, data_dir: str, name: str) -> DimensionRefresh:
     return _refresh_with_results(spark, data_dir, name)[0]
 
 
-def _refresh_with_results(spark: SparkSession, data_dir: str, name: str):
+def _refresh_with_results(spark: SparkSession, data_dir: str, name: str, skip_load: bool = False):
     r = DimensionRefresh(spark, new_work_dir(spark, name))
-    results = r.refresh(read_table(spark, data_dir, SNAPSHOTS))
+    results = r.refresh(read_table(spark, data_dir, SNAPSHOTS), skip_load=skip_load)
     return r, results
 
 
 def refresh_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every extract in order through validate, stage, merge and log; the final dimension."""
-    return _refreshed(spark, data_dir, "refresh_dimension").current_dimension()
+    return refreshed(spark, data_dir, "refresh_dimension").current_dimension()
 
 
 def write_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest dimension snapshot read back (laid out by segment, active flag, band)."""
-    return _refreshed(spark, data_dir, "write_dimension").current_dimension()
+    return refreshed(spark, data_dir, "write_dimension").current_dimension()
 
 
 def slice_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active Gold customers, read from the matching folders of the newest snapshot only."""
-    r = _refreshed(spark, data_dir, "slice_dimension")
+    r = refreshed(spark, data_dir, "slice_dimension")
     from dimloom.operators.checks import slice_dimension as lookup
 
     dim = r.current_dimension()
@@ -49,32 +49,30 @@ def slice_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(dim, cols, customer_segment="Gold", is_active=True)
 
 
-def _staged(r: DimensionRefresh) -> DataFrame:
-    parts = [r.staging.read(s).withColumn("extract_id", F.lit(int(s.last_batch))) for s in r.staging.snapshots()]
-    out = r.staging.empty().withColumn("extract_id", F.lit(None).cast("int"))
-    for p in parts:
-        out = out.unionByName(p)
-    return out.select("extract_id", *r.spec.source_names)
-
-
 def stage_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """All staging snapshots read back, tagged with their extract."""
-    return _staged(_refreshed(spark, data_dir, "stage_snapshot"))
+    r, _ = _refresh_with_results(spark, data_dir, "stage_snapshot", skip_load=True)
+    return r.staging.read_all("extract_id").select("extract_id", *r.spec.source_names)
 
 
 def rows_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows each accepted extract wrote to staging, as counted during the write."""
-    r = _refreshed(spark, data_dir, "rows_loaded")
+    r, _ = _refresh_with_results(spark, data_dir, "rows_loaded", skip_load=True)
     rows = [(int(s.last_batch), int(s.rows)) for s in r.staging.snapshots()]
     return spark.createDataFrame(rows, "extract_id int, rows_loaded bigint")
 
 
 def extract_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per extract: accepted, rows staged and the violations that refused it."""
-    from dimloom.jobs.customer import extract_verdicts
+    """Per extract, what its run did: accepted or not, rows staged and the violations that refused it."""
+    _, results = _refresh_with_results(spark, data_dir, "extract_to_staging", skip_load=True)
+    rows = [(x.extract_id, x.accepted, x.rows_staged, x.violations) for x in results]
+    return spark.createDataFrame(rows, "extract_id int, accepted boolean, rows_staged bigint, violations array<string>")
+
 
-    _refreshed(spark, data_dir, "extract_to_staging")
-    return extract_verdicts(spark, data_dir)
+def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine table after all extracts: every offending row of a refused extract, with its reasons."""
+    r, _ = _refresh_with_results(spark, data_dir, "quarantine_invalid_rows", skip_load=True)
+    return r.quarantine.read_all("extract_id").select("extract_id", "customer_id", "reasons")
 
 
 def load_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +93,7 @@ def load_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_from_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a full refresh, one more run that skips the extract and reloads the newest staging."""
-    r = _refreshed(spark, data_dir, "refresh_from_staging")
+    r = refreshed(spark, data_dir, "refresh_from_staging")
     try:
         r.run(None, skip_extract=True, skip_unchanged_write=True)
     except NoStagingSnapshot:

@@ -58,21 +58,25 @@ def slice_dimension(dim: DataFrame, cols: list[str], **equals) -> DataFrame:
     return dim.filter(cond).select(*cols)
 
 
-def check_row_counts(source: DataFrame, staged: DataFrame, dim: DataFrame, key: str = "customer_id") -> DataFrame:
-    """One row: source rows, staged rows, staged normalised keys missing from the dimension, passed.
+def check_row_counts(source: DataFrame, staged: DataFrame, dim: DataFrame, batch: str, key: str = "customer_id") -> DataFrame:
+    """Per ``batch`` of ``source``: its rows, those staged, staged normalised keys missing from the dimension, passed.
 
-    The dimension may hold more rows than the source; only missing keys fail.
-    Each figure is one aggregation; the row is built from the three numbers.
+    ``dim`` holds the dimension as it was after each batch.  It may have more
+    rows than the source; only missing keys fail.
     """
+    keys = staged.select(batch, norm_key(key).alias("_k"))
     missing = (
-        staged.select(norm_key(key).alias("k")).distinct()
-        .join(dim.select(norm_key(key).alias("k")), "k", "left_anti")
-        .count()
+        keys.distinct().join(dim.select(batch, norm_key(key).alias("_k")), [batch, "_k"], "left_anti")
+        .groupBy(batch).agg(F.count("*").alias("missing_keys"))
     )
-    src_n, stg_n = source.count(), staged.count()
-    return source.sparkSession.createDataFrame(
-        [(src_n, stg_n, missing, src_n == stg_n and missing == 0)],
-        "source_rows bigint, staged_rows bigint, missing_keys bigint, passed boolean",
+    out = (
+        source.groupBy(batch).agg(F.count("*").alias("source_rows"))
+        .join(keys.groupBy(batch).agg(F.count("*").alias("staged_rows")), batch, "left")
+        .join(missing, batch, "left").fillna(0, ["staged_rows", "missing_keys"])
+    )
+    return out.select(
+        batch, "source_rows", "staged_rows", "missing_keys",
+        ((F.col("source_rows") == F.col("staged_rows")) & (F.col("missing_keys") == 0)).alias("passed"),
     )
 
 

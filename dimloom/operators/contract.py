@@ -157,8 +157,10 @@ def _name_key(c: Column) -> Column:
     return F.regexp_replace(F.lower(c), "[^a-z0-9]", "")
 
 
-def verify_document_columns(resolved_targets: DataFrame, real_columns: Sequence[str]) -> DataFrame:
-    """Per document: target columns it lists that the dimension lacks, and real columns it omits.
+def verify_document_columns(documents: DataFrame, resolved_targets: DataFrame, real_columns: Sequence[str]) -> DataFrame:
+    """Per reply_id of ``documents``: target columns it lists that the dimension lacks, and real columns it omits.
+
+    A document without a target section omits them all.
 
     Names compare after lower-casing and dropping everything but letters and
     digits, so ``CustomerKey`` and ``customer_key`` are the same column.
@@ -170,7 +172,11 @@ def verify_document_columns(resolved_targets: DataFrame, real_columns: Sequence[
         F.array_sort(F.collect_list(F.col("cells")[1])).alias("documented"),
     )
     missing = F.filter(F.arrays_zip(real.alias("name"), real_norm.alias("n")), lambda e: ~F.array_contains(F.col("_listed"), e["n"]))
-    return listed.select(
+    none = F.array().cast("array<string>")
+    every = documents.select("reply_id").distinct().join(listed, "reply_id", "left").select(
+        "reply_id", F.coalesce("_listed", none).alias("_listed"), F.coalesce("documented", none).alias("documented")
+    )
+    return every.select(
         "reply_id",
         F.size("documented").alias("documented_columns"),
         F.transform(missing, lambda e: e["name"]).alias("missing"),

@@ -136,7 +136,7 @@ class DailyChangeLoad:
         self.applied = SnapshotStore(spark, f"{root}/applied", T.StructType([
             T.StructField("key_norm", T.StringType()), T.StructField("applied_last_modified", T.TimestampNTZType()),
         ]))
-        self.quarantine_path = f"{root}/quarantine"
+        self.quarantine = SnapshotStore(spark, f"{root}/quarantine")
         self.log = RunLogWriter(spark, f"{root}/run_log")
 
     def apply_day(self, changes: DataFrame, day: dt.date) -> tuple[int, int]:
@@ -149,7 +149,9 @@ class DailyChangeLoad:
         try:
             batch = changes.filter(F.to_date("received_at") == F.lit(day))
             valid, bad = split_quarantine(batch, self.spec)
-            bad.write.mode("append").parquet(self.quarantine_path)
+            batch_no = int(day.strftime("%Y%m%d"))
+            if batch_no not in {s.last_batch for s in self.quarantine.snapshots()}:
+                self.quarantine.write(bad, last_batch=batch_no)
             best = newest_per_batch(valid, self.spec)
             applied_snap, dim_snap = self.applied.latest(), self.dimension.latest()
             applied = self.applied.read(applied_snap) if applied_snap else self.applied.empty()
@@ -162,7 +164,6 @@ class DailyChangeLoad:
             result = scd1_merge(dim, kept.select(*self.spec.source_names), as_of, self.spec, start_key=max_key)
             counts = result.counts().first()
             inserts, updates = int(counts["inserts"]), int(counts["updates"])
-            batch_no = int(day.strftime("%Y%m%d"))
             self.dimension.write(result.dimension, last_batch=batch_no, details={"max_key": max_key + inserts})
             newest = applied.unionByName(kept.select("key_norm", F.col("last_modified_date").alias("applied_last_modified")))
             self.applied.write(

@@ -11,17 +11,19 @@ to the run log.
 
 Snapshots record the last extract they include, so a refresh that was
 stopped anywhere restarts after the newest published dimension snapshot and
-never applies an extract twice.
+never applies an extract twice.  An extract that was staged but not loaded is
+loaded from staging, and one that was refused before is not tried again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dimloom.operators.compare import TRACKED
 from dimloom.operators.constraints import extract_verdicts, quarantine_reasons
@@ -39,7 +41,9 @@ DIMENSION_LAYOUT = ("customer_segment", "is_active", "income_category")
 
 
 class ExtractRefused(RuntimeError):
-    pass
+    def __init__(self, extract_id: int, violations: list[str]):
+        super().__init__(f"extract {extract_id} refused: {', '.join(violations)}")
+        self.violations = violations
 
 
 class NoStagingSnapshot(RuntimeError):
@@ -55,6 +59,7 @@ class RunResult:
     inserts: int | None = None
     updates: int | None = None
     error: str | None = None
+    violations: list[str] = field(default_factory=list)
 
 
 class DimensionRefresh:
@@ -68,7 +73,10 @@ class DimensionRefresh:
             partition_by=DIMENSION_LAYOUT, sort_by=(spec.surrogate_key,),
         )
         self.log = RunLogWriter(spark, f"{self.root}/run_log")
-        self.quarantine_path = f"{self.root}/quarantine"
+        # One snapshot for each refused extract: its offending rows with their reasons.
+        self.quarantine = SnapshotStore(
+            spark, f"{self.root}/quarantine", T.StructType([*spec.source_schema.fields, T.StructField("reasons", T.ArrayType(T.StringType()))])
+        )
 
     # ---- steps ---------------------------------------------------------------
     def extract_to_staging(self, run_id: int, extract: DataFrame, extract_id: int, extracted_at: dt.datetime,
@@ -80,8 +88,8 @@ class DimensionRefresh:
             labels = list(verdict["violations"] or [])
             if labels:
                 bad = quarantine_reasons(extract, self.spec, batch=()).filter(F.size("reasons") > 0)
-                bad.withColumn("extract_id", F.lit(extract_id)).write.mode("append").parquet(self.quarantine_path)
-                raise ExtractRefused(f"extract {extract_id} refused: {', '.join(labels)}")
+                self.quarantine.write(bad, last_batch=extract_id)
+                raise ExtractRefused(extract_id, labels)
             # Staging is replaced by publishing a new snapshot, never truncated in place.
             replace = Step(self.log, run_id, EXTRACT, "Truncate Staging")
             snap = self.staging.write(
@@ -92,6 +100,8 @@ class DimensionRefresh:
             replace.success()
             step.success(rows=snap.rows)
             return snap.rows
+        except SnapshotStopped:
+            raise
         except Exception as e:
             step.failed(str(e))
             raise
@@ -118,6 +128,8 @@ class DimensionRefresh:
             result.classified.unpersist()
             step.success(rows=inserts + updates, step_name=counts["label"])
             return inserts, updates
+        except SnapshotStopped:
+            raise
         except Exception as e:
             step.failed(str(e))
             raise
@@ -125,8 +137,8 @@ class DimensionRefresh:
     # ---- one master run ----------------------------------------------------------
     def run(self, extract: DataFrame | None, extract_id: int | None = None, extracted_at: dt.datetime | None = None,
             skip_extract: bool = False, stop: Callable[[str], None] | None = None,
-            skip_unchanged_write: bool = False) -> RunResult:
-        """One master run: optional extract, then load.  Refusal logs Failed and re-raises."""
+            skip_unchanged_write: bool = False, skip_load: bool = False) -> RunResult:
+        """One master run: extract, then load, either of which can be left out.  Refusal logs Failed and re-raises."""
         stop = stop or (lambda point: None)
         run_id = self.log.next_id()
         master = Step(self.log, run_id, MASTER, "Pipeline Start")
@@ -138,42 +150,52 @@ class DimensionRefresh:
                 result.rows_staged = self.extract_to_staging(run_id, extract, extract_id, extracted_at, stop)
                 current.success()
                 stop("extracted")
-            current = Step(self.log, run_id, MASTER, "Step 2: Load")
-            result.inserts, result.updates = self.load_dimension(run_id, stop, skip_unchanged_write)
-            current.success()
+            if not skip_load:
+                current = Step(self.log, run_id, MASTER, "Step 2: Load")
+                result.inserts, result.updates = self.load_dimension(run_id, stop, skip_unchanged_write)
+                current.success()
             master.success()
             return result
+        except SnapshotStopped:
+            # The steps it was in stay open in the log.
+            raise
         except Exception as e:
             if current is not None and not current.closed:
                 current.failed(str(e))
-            if not isinstance(e, SnapshotStopped):
-                master.failed(str(e))
+            master.failed(str(e))
             raise
         finally:
-            # Events of a run are appended together when it ends, fails or is
-            # stopped; a stopped run leaves its open steps in the log.
             self.log.flush()
 
     # ---- a whole history -------------------------------------------------------
-    def refresh(self, snapshots: DataFrame, stop: Callable[[str], None] | None = None) -> list[RunResult]:
+    def refresh(self, snapshots: DataFrame, stop: Callable[[str], None] | None = None, skip_load: bool = False) -> list[RunResult]:
         """Apply every extract after the newest published dimension snapshot, in order.
 
         Each extract is one run; a refused extract fails its run and the next
-        extract is tried.  The list of extracts is one small row per extract.
+        extract is tried.  With ``skip_load`` the extracts are only staged.
+        The list of extracts is one small row per extract.
         """
-        done = self.dimension.latest()
+        results = []
+        done, staged = self.dimension.latest(), self.staging.latest()
         after = done.last_batch if done else None
+        if staged and (after is None or staged.last_batch > after):
+            if not skip_load:
+                results.append(self.run(None, staged.last_batch, skip_extract=True, stop=stop))
+                results[-1].rows_staged = staged.rows
+            after = staged.last_batch
+        refused = {s.last_batch for s in self.quarantine.snapshots()}
         extracts = snapshots.groupBy("extract_id").agg(F.min("extracted_at").alias("extracted_at"))
         if after is not None:
             extracts = extracts.filter(F.col("extract_id") > after)
-        results = []
         for row in sorted(extracts.collect(), key=lambda r: r["extract_id"]):
             eid = row["extract_id"]
+            if eid in refused:
+                continue
             batch = snapshots.filter(F.col("extract_id") == eid)
             try:
-                results.append(self.run(batch, eid, row["extracted_at"], stop=stop))
+                results.append(self.run(batch, eid, row["extracted_at"], stop=stop, skip_load=skip_load))
             except ExtractRefused as e:
-                results.append(RunResult(-1, eid, False, error=str(e)))
+                results.append(RunResult(-1, eid, False, error=str(e), violations=e.violations))
         return results
 
     def current_dimension(self) -> DataFrame:

@@ -1,7 +1,8 @@
 """Append-only writer of run-log events.
 
 Every step appends a Started event when it opens and a Success or Failed
-event when it closes; a stopped run leaves its open steps visible.  Events
+event when it closes.  The Started event is stored before the step does any
+work, so a run that is killed leaves its open steps visible.  Events
 are plain Parquet appends, folded on read by ``dimloom.operators.runlog``.
 """
 
@@ -38,7 +39,9 @@ class RunLogWriter:
     def events(self) -> DataFrame:
         try:
             return self.spark.read.schema(EVENT_SCHEMA).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], EVENT_SCHEMA)
 
     def append(self, *events: tuple) -> None:
@@ -59,6 +62,7 @@ class Step:
         self.log_id = log.next_id()
         self.closed = False
         log.append((self.log_id, run_id, procedure, step_name, "Started", None, None))
+        log.flush()
 
     def success(self, rows: int | None = None, step_name: str | None = None) -> None:
         self.log.append((self.log_id, self.run_id, self.procedure, step_name or self.step_name, "Success", rows, None))

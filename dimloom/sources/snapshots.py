@@ -77,7 +77,9 @@ class SnapshotStore:
     def _read_manifests(self) -> list[Snapshot]:
         try:
             rows = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/manifest/*").collect()
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         out = [Snapshot(r.version, r.path, r.last_batch, r.rows, json.loads(r.details or "{}")) for r in rows]
         return sorted(out, key=lambda s: s.version)
@@ -95,6 +97,13 @@ class SnapshotStore:
             df = df.select(*[F.col(f.name) for f in self.schema.fields])
         return df
 
+    def read_all(self, batch: str) -> DataFrame:
+        """Rows of all published snapshots; column ``batch`` says which batch a snapshot included last."""
+        out = self.empty().withColumn(batch, F.lit(None).cast("int"))
+        for snap in self.snapshots():
+            out = out.unionByName(self.read(snap).withColumn(batch, F.lit(int(snap.last_batch))))
+        return out
+
     def empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
 

@@ -43,6 +43,7 @@ def _state_schema(spec: TableSpec) -> T.StructType:
 def upsert_change_stream(changes: DataFrame, root: str, spec: TableSpec = CUSTOMER) -> DataFrame:
     spark = changes.sparkSession
     store = SnapshotStore(spark, f"{root}/dimension", _state_schema(spec))
+    quarantine = SnapshotStore(spark, f"{root}/quarantine")
     schema = _state_schema(spec)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -51,7 +52,9 @@ def upsert_change_stream(changes: DataFrame, root: str, spec: TableSpec = CUSTOM
             return  # already applied before a restart
         as_of = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         valid, bad = split_quarantine(batch, spec)
-        bad.write.mode("append").parquet(f"{root}/quarantine/batch={batch_id}")
+        refused = quarantine.latest()
+        if refused is None or refused.last_batch < batch_id:
+            quarantine.write(bad, last_batch=batch_id)
         cols = [c for c in spec.source_names if c != "last_modified_date"]
         best = (
             valid.groupBy(norm_key(spec.key).alias("key_norm"))

@@ -4,7 +4,7 @@ import json
 
 from conftest import data_dir
 
-from dimloom.jobs import contract, customer, documents
+from dimloom.jobs import contract, customer, documents, refresh
 from dimloom.operators import documents as DOC
 from dimloom.operators.contract import verify_document_columns
 from dimloom.sources.documents import save_workbooks, write_contract
@@ -46,10 +46,11 @@ def test_workbook_rows(spark):
 
 
 def test_verify_document_columns_lists_missing_and_invented(spark):
-    docs = _docs(spark, [json.dumps(DOC_A)])
+    docs = _docs(spark, [json.dumps(DOC_A), '{"header": {}}'])
     resolved = DOC.resolve_fields(DOC.explode_sections(docs, sections=("target_data",)))
     real = ["customer_key", "customer_id", "full_name"]
-    r = verify_document_columns(resolved, real).first()
+    r, untargeted = verify_document_columns(docs, resolved, real).orderBy("reply_id").collect()
+    assert (untargeted["documented_columns"], untargeted["missing"], untargeted["invented"]) == (0, real, [])
     assert r["missing"] == ["customer_id"]
     assert r["invented"] == ["shoesize"]
     assert r["documented_columns"] == 3
@@ -93,7 +94,7 @@ def test_generate_mapping_workbook_covers_every_usable_reply(spark):
 def test_extract_verdicts_agree_with_quarantine(spark):
     d = data_dir("sf0.01")
     refused = {r["extract_id"] for r in customer.extract_verdicts(spark, d).collect() if not r["accepted"]}
-    offending = {r["extract_id"] for r in customer.quarantine_invalid_rows(spark, d).collect()}
+    offending = {r["extract_id"] for r in refresh.quarantine_invalid_rows(spark, d).collect()}
     assert refused == offending
 
 
