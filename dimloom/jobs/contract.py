@@ -48,8 +48,8 @@ class _Load:
         self.dimension = self.history.final_dimension().checkpoint(eager=True)
 
 
-def profile_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    ld = _Load(spark, data_dir)
+def profile_datasets(spark: SparkSession, data_dir: str, load: _Load | None = None) -> DataFrame:
+    ld = load or _Load(spark, data_dir)
     events = read_table(spark, data_dir, EVENTS)
     parts = [
         ld.snapshots.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(SNAPSHOTS).alias("name"), F.lit("source").alias("role"), "row_count"),
@@ -63,8 +63,8 @@ def profile_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    ld = _Load(spark, data_dir)
+def profile_columns(spark: SparkSession, data_dir: str, load: _Load | None = None) -> DataFrame:
+    ld = load or _Load(spark, data_dir)
     src_roles = {c: (K.BUSINESS if c == CUSTOMER.key else K.SOURCE) for c in CUSTOMER.source_names}
     tgt_roles = {c: K.target_role(c) for c in CUSTOMER.dimension_columns}
     src = K.profile_columns(ld.newest.select(*CUSTOMER.source_names), "source", src_roles)
@@ -72,18 +72,18 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.unionByName(tgt)
 
 
-def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.data_dictionary(_Load(spark, data_dir).dimension)
+def data_dictionary(spark: SparkSession, data_dir: str, load: _Load | None = None) -> DataFrame:
+    return K.data_dictionary((load or _Load(spark, data_dir)).dimension)
 
 
-def mapping_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    ld = _Load(spark, data_dir)
+def mapping_report(spark: SparkSession, data_dir: str, load: _Load | None = None) -> DataFrame:
+    ld = load or _Load(spark, data_dir)
     return K.mapping_report(ld.dimension, ld.newest, F.to_date(ntz_literal(ld.last_as_of)))
 
 
-def transformation_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def transformation_examples(spark: SparkSession, data_dir: str, load: _Load | None = None) -> DataFrame:
     """A real example row for every outcome of every derivation rule."""
-    ld = _Load(spark, data_dir)
+    ld = load or _Load(spark, data_dir)
     d = D.derive_columns(F.to_date(ntz_literal(ld.last_as_of)))
     src = ld.newest
 
@@ -136,12 +136,13 @@ def measure_data_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     from dimloom.workspace import new_work_dir
 
     root = new_work_dir(spark, "data_contract")
+    load = _Load(spark, data_dir)
     sections = {
-        "data_sets": profile_datasets(spark, data_dir),
-        "columns": profile_columns(spark, data_dir),
-        "data_dictionary": data_dictionary(spark, data_dir),
-        "mapping": mapping_report(spark, data_dir),
-        "transformations": transformation_examples(spark, data_dir),
+        "data_sets": profile_datasets(spark, data_dir, load),
+        "columns": profile_columns(spark, data_dir, load),
+        "data_dictionary": data_dictionary(spark, data_dir, load),
+        "mapping": mapping_report(spark, data_dir, load),
+        "transformations": transformation_examples(spark, data_dir, load),
     }
     rows = []
     for name, df in sections.items():

@@ -67,6 +67,14 @@ def scan_jdbc(
     return df.select(*cols)
 
 
+def column_bounds(spark: SparkSession, options: Mapping[str, str], column: str, quote: str = '"') -> tuple[int | None, int | None]:
+    """Least and greatest value of a column, found by the database itself; ``quote`` encloses its identifiers."""
+    stored = spark.read.format("jdbc").options(**dict(options)).load().columns
+    name = quote + next(c for c in stored if c.lower() == column.lower()) + quote
+    bounds = f"(select min({name}) as low_value, max({name}) as high_value from {options['dbtable']}) bounds"
+    return tuple(spark.read.format("jdbc").options(**{**options, "dbtable": bounds}).load().first())
+
+
 def jdbc_options_from_conf(spark: SparkSession, prefix: str = "spark.dimloom.jdbc.") -> dict[str, str]:
     """Reader options kept in the session configuration under ``prefix``.
 
