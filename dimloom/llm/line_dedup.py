@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimloom.workspace import ensure_rdd_checkpoint_dir, new_work_dir
+from dimloom.workspace import new_work_dir
 
 MIN_WORDS = 3
 NEAR_WORDS = 10
@@ -193,21 +193,24 @@ def _near_an_earlier_line(lines: DataFrame) -> DataFrame:
     return pairs.join(lines, "at").join(others, "other").where(near("line", "other_line")).select("at")
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    """The rows read back from a new table, which takes less room than a checkpoint."""
+    rows.write.option("compression", "zstd").parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS, near_words: int = NEAR_WORDS) -> DataFrame:
     """(doc_id, text_hash, pos) of every line to remove; pos counts the text's lines from 0."""
-    ensure_rdd_checkpoint_dir(documents.sparkSession)
+    spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text")
     found = _line_keys(texts, min_words, near_words)
-    # Written as a table, which takes half the room of a checkpoint.
-    folder = new_work_dir(documents.sparkSession, "lines")
-    (
+    first = _stored(
         found.groupBy("key1", "key2")
         .agg(F.min(F.struct(*PLACE, "halves", "mark")).alias("first"), F.count("*").alias("n"))
-        .select("key1", "key2", "n", F.struct(*[f"first.{c}" for c in PLACE]).alias("first"), "first.halves", "first.mark")
-        .write.parquet(folder)
+        .select("key1", "key2", "n", F.struct(*[f"first.{c}" for c in PLACE]).alias("first"), "first.halves", "first.mark"),
+        new_work_dir(spark, "lines"),
     )
-    first = documents.sparkSession.read.parquet(folder)
-    lines = _marked_lines(texts, first, near_words).checkpoint()
+    lines = _stored(_marked_lines(texts, first, near_words), new_work_dir(spark, "near_lines"))
     near = _near_an_earlier_line(lines).select(F.col("at").alias("first"), F.lit(True).alias("near"))
     gone = first.select("key1", "key2", "n", "first").join(near, "first", "left").where("n > 1 or near")
     at = F.struct(*PLACE)
