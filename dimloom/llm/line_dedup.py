@@ -176,10 +176,10 @@ def _near_an_earlier_line(lines: DataFrame) -> DataFrame:
     place = f"struct<{PLACE_TYPE.replace(' ', ':').replace(',:', ',')}>"
     keys = lines.mapInArrow(_deletions, f"at {place}, key bigint, changed int, whole boolean")
     earliest = keys.groupBy("key", "changed").agg(
-        F.min("at").alias("any"), F.min(F.when(F.col("whole"), F.col("at"))).alias("as_is"),
+        F.min(F.when(F.col("whole"), F.col("at"))).alias("as_is"),
         F.min(F.when(~F.col("whole"), F.col("at"))).alias("without"), F.count("*").alias("n"),
     ).where("n > 1").drop("n")
-    other = F.when(F.col("changed") >= 0, F.col("any")).when(F.col("whole"), F.col("without")).otherwise(F.col("as_is"))
+    other = F.when(F.col("changed") >= 0, F.least("as_is", "without")).when(F.col("whole"), F.col("without")).otherwise(F.col("as_is"))
     pairs = (
         keys.join(earliest, ["key", "changed"]).select("at", other.alias("other"))
         .where("other < at").groupBy("at").agg(F.min("other").alias("other"))
