@@ -27,7 +27,7 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimloom.llm.components import connected_components
@@ -170,26 +170,38 @@ class _Tile:
         return self.home[np.array(made, np.int64).reshape(-1, 2)]
 
 
+def _with_roots(marked: DataFrame, first: Column, radius: int, tile_rows: int) -> DataFrame:
+    """(fingerprint, first, root) of each distinct fingerprint; equal roots mean one group. ``first`` aggregates its rows."""
+    distinct = marked.groupBy("fingerprint").agg(first.alias("first")).checkpoint()
+    roots = connected_components(link_fingerprints(distinct, radius, tile_rows))
+    return distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
 def simhash_groups(documents: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS, tile_rows: int = TILE_ROWS) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every row; component_id is the smallest doc_id of its group."""
     ensure_rdd_checkpoint_dir(documents.sparkSession)
     marked = add_fingerprints(documents.select("doc_id", "text"), shingle).select("doc_id", "fingerprint").checkpoint()
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    roots = connected_components(link_fingerprints(distinct, radius, tile_rows))
-    grouped = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
-    names = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    grouped = _with_roots(marked, F.min("doc_id"), radius, tile_rows)
+    names = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
     by_fingerprint = grouped.join(names, "root").select("fingerprint", "component_id")
     return marked.join(by_fingerprint, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each_group(documents: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """The documents whose doc_id names their group, with the columns they came with.
+    """One row of each group, the one with the smallest doc_id, with the columns it came with.
 
-    Of rows that share the doc_id one stays. A group without any doc_id keeps one row of each text.
+    A row without doc_id only stays if its whole group has none. Rows are told apart by doc_id and
+    text: of rows equal in both, any one stays.
     """
-    groups = simhash_groups(documents, shingle, radius)
-    dropped = groups.where("doc_id <> component_id or (doc_id is null and component_id is not null)").select(F.col("doc_id").alias("_dropped")).distinct()
-    kept = documents.join(dropped, F.col("doc_id").eqNullSafe(F.col("_dropped")), "left_anti")
-    return kept.select(*[F.col(f"`{c}`") for c in documents.columns])
+    ensure_rdd_checkpoint_dir(documents.sparkSession)
+    # Together 128 bits, so that two rows with the same keys are equal.
+    keys = [F.xxhash64("doc_id", "text").alias("_key1"), F.xxhash64(F.lit(1), "doc_id", "text").alias("_key2")]
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *keys)
+    marked = add_fingerprints(documents.select("doc_id", "text"), shingle).select("fingerprint", row.alias("row"))
+    firsts = _with_roots(marked, F.min("row"), radius, TILE_ROWS).groupBy("root").agg(F.min("first").alias("first"))
+    kept = documents.select("*", *keys).join(firsts.select("first._key1", "first._key2"), ["_key1", "_key2"])
+    # The join has dealt and sorted the rows by their keys already.
+    nth = F.row_number().over(Window.partitionBy("_key1", "_key2").orderBy("_key1"))
+    return kept.withColumn("_nth", nth).where("_nth = 1").select(*[F.col(f"`{c}`") for c in documents.columns])

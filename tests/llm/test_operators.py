@@ -66,6 +66,13 @@ def test_simhash_groups_copies_and_empty_texts(spark):
     assert sorted(r["doc_id"] for r in keep_one_of_each_group(rows).collect()) == [2, 7, 8]
 
 
+def test_one_row_of_each_group_stays_whatever_its_doc_id(spark):
+    other, near = " ".join(WORDS[60:120]), f"{LONG}\n"
+    rows = [(1, LONG), (1, LONG), (None, near), (None, other), (None, "alone"), (3, near), (3, "third"), (None, "twice"), (None, "twice"), (None, "TWICE")]
+    got = sorted((r["doc_id"] or 0, r["text"].lower()) for r in keep_one_of_each_group(documents(spark, rows)).collect())
+    assert got == sorted([(1, LONG), (0, other), (0, "alone"), (3, "third"), (0, "twice")])
+
+
 def test_counts_of_repeated_words():
     text = "a b c d e f g h\na b c d e f g h\n#x"
     assert text_counts(text) == (17, 18, 1, 1, 16) and text_counts(None) == (0, 0, 0, 0, 0)
