@@ -1,30 +1,38 @@
 """Extracts the main text of web pages from the template that a host's pages share.
 
 Every container element of a page (article, div, nav, ...) is a token, named by
-the elements around it and their classes. Its occurrence vector tells how often
-it occurs in each page of the host. Tokens with equal vectors form an
-equivalence class: they come from the same part of the template. Vectors are
-summed to a hash per token in Spark, so no host's pages are ever gathered.
-
-Classes that occur once a page in most pages of the host and whose tokens nest
-into each other make up the frame of the template. The frame's innermost
-element that holds the article, or else most of the text, is the host's main
-slot. A page's text is what stands in that slot, without the menus, headers,
-footers, sidebars, notices, adverts, forms and comments nested in it.
-
-A missing page is empty. A page without its host's main slot, like one of a
-layout of its own, is read by its own elements. A missing URL counts as a host
-of its own.
+the elements around it and their classes, and so is every block of text in its
+element. A token's occurrence vector tells how often it occurs in each page of
+the host. Tokens with equal vectors form an equivalence class: they come from
+the same part of the template. As elements form a tree, they always nest.
+Vectors are summed to a hash per token in Spark, so no host's pages are ever
+gathered.
+
+Text in a class of two tokens or more that most pages of the host have, and at
+least ``SUPPORT`` of them, is template: menus, notices and adverts, whatever
+their names. A page whose text is nearly all shared is a copy of others rather
+than a template, and keeps it.
+
+Menus, headers, footers, sidebars, forms and comments are left out by their tags
+and names too, as their text may differ from page to page. A name or a form
+never hides a body, main or article, nor an element that on its host holds the
+main article or most of the text. What then is left stands in page order: all of
+a page's articles, or all of its text if it has none.
+
+A missing page is empty. A missing URL counts as a host of its own.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Collection
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimloom.llm.url_filter import split_url
@@ -40,94 +48,151 @@ PART_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "spo
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/][^>]*>""", re.DOTALL)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 SPACES = re.compile(r"\s+")
+ARTICLE = re.compile(r"/(?:article|main)(?![^./])")
+
+SUPPORT = 3  # pages that must share a text before it counts as template
 
 
 def _names(attributes: str) -> str:
-    return ".".join(sorted({n for m in NAMED.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()}))
+    names = {n for m in NAMED.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()}
+    return ".".join(sorted(names)).replace("/", "|")
 
 
-def text_blocks(html: str | None) -> Iterator[tuple[str, bool, str]]:
-    """(path of the containers around it, whether a part for other ends is among them, text) of each block."""
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path and whether it is hidden
+def read_page(html: str | None) -> tuple[list[tuple[str, str]], Counter[str]]:
+    """(path of the containers around it, text) of each block, and how often each path is opened."""
+    stack, blocks, opened = [("", "")], [], Counter({"": 1})  # tag and path
     html, at, text = html or "", 0, []
+
+    def end_block() -> None:
+        if block := SPACES.sub(" ", unescape("".join(text))).strip():
+            blocks.append((stack[-1][1], block))
+        text.clear()
+
     while match := TAG.search(html, at):
         text.append(html[at:match.start()])
         at, tag = match.end(), (match[2] or "").lower()
         closing = bool(match[1])
         if tag in BLOCKS or tag in HIDDEN:
-            if block := SPACES.sub(" ", unescape("".join(text))).strip():
-                yield stack[-1][1], stack[-1][2], block
-            text = []
+            end_block()
         if tag in RAW and not closing:
             end = re.compile(f"</{tag}\\s*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
         elif tag in CONTAINERS or tag in HIDDEN:
             if not closing:
                 names = _names(match[3])
-                hidden = stack[-1][2] or tag in HIDDEN or not PART_NAMES.isdisjoint(re.split(r"[.\-_]", names))
-                stack.append((tag, f"{stack[-1][1]}/{tag}{'.' if names else ''}{names}", hidden))
+                stack.append((tag, f"{stack[-1][1]}/{tag}{'.' if names else ''}{names}"))
+                opened[stack[-1][1]] += 1
             elif any(s[0] == tag for s in stack):
                 while stack.pop()[0] != tag:
                     pass
     text.append(html[at:])
-    if block := SPACES.sub(" ", unescape("".join(text))).strip():
-        yield stack[-1][1], stack[-1][2], block
+    end_block()
+    return blocks, opened
+
+
+@lru_cache(1 << 16)
+def _named_parts(path: str) -> tuple[str, ...] | None:
+    """The elements of a path that only their name, or being a form, tells to be for other ends; None if a tag does."""
+    found, at = [], ""
+    for part in path.split("/")[1:]:
+        at = f"{at}/{part}"
+        tag, _, names = part.partition(".")
+        if tag in HIDDEN and tag != "form":
+            return None
+        if tag == "form" or tag not in {"body", "main", "article"} and not PART_NAMES.isdisjoint(re.split(r"[.\-_]", names)):
+            found.append(at)
+    return tuple(found)
+
+
+def _text_token(path: str, block: str) -> int:
+    return xxhash.xxh3_64_intdigest(f"{path}\n{block}") - (1 << 63)
+
+
+def _holders(blocks: list[tuple[str, str]], opened: Counter[str]) -> dict[str, bool]:
+    """Whether each part with a telling name holds the page's main article, or else most of its text."""
+    sizes, articles, total = Counter(), Counter(), 0
+    for path, block in blocks:
+        if (parts := _named_parts(path)) is not None:
+            total += len(block)
+            sizes.update(dict.fromkeys(parts, len(block)))
+            if found := ARTICLE.search(path):
+                end = path.find("/", found.end())
+                articles[path if end < 0 else path[:end]] += len(block)
+    # Articles that a page has several of are teasers or comments.
+    main = max((a for a in articles if opened[a] == 1), key=articles.__getitem__, default="")
+    return {p: main.startswith(f"{p}/") or 10 * n >= 7 * total for p, n in sizes.items()}
 
 
 def _tokens(html: str | None) -> list[dict]:
-    """Each open container with its number of occurrences and the readable characters in it."""
-    seen: dict[str, list[int]] = {}
-    for path, hidden, block in text_blocks(html):
-        if not hidden:
-            parts = path.split("/")
-            for depth in range(2, len(parts) + 1):
-                seen.setdefault("/".join(parts[:depth]), [0, 0])[1] += len(block)
-    for path, found in seen.items():
-        tag, _, names = path.rpartition("/")[2].partition(".")
-        found[0] = len(re.findall(rf"<{tag}\b", html or "", re.IGNORECASE)) if not names else 1
-    return [{"path": p, "times": n, "chars": c} for p, (n, c) in seen.items()]
-
-
-def host_slots(pages: DataFrame) -> DataFrame:
-    """(host, slot): the path of each host's main slot. ``pages`` has host, page_id and html."""
+    """Each element and text with its number of occurrences; parts with a telling name also with their path."""
+    blocks, opened = read_page(html)
+    holds = _holders(blocks, opened)
+    texts = Counter(_text_token(p, b) for p, b in blocks if _named_parts(p) is not None)
+    return [{"token": t, "times": n, "text": True, "path": None, "holds": None} for t, n in texts.items()] + [
+        {"token": _text_token(p, ""), "times": n, "text": False, "path": p if p in holds else None, "holds": holds.get(p)} for p, n in opened.items()
+    ]
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """(host, shared, open, closed) of each host. ``pages`` has host, page_id and html.
+
+    shared has the tokens of template text; open and closed the paths of parts with a telling name that
+    do and do not hold the main text.
+    """
     tokens = F.pandas_udf(
-        lambda html: pd.Series([_tokens(h) for h in html], dtype=object), "array<struct<path:string,times:int,chars:bigint>>"
+        lambda html: pd.Series([_tokens(h) for h in html], dtype=object),
+        "array<struct<token:bigint,times:int,text:boolean,path:string,holds:boolean>>",
     )
     sizes = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    vector = F.sum(F.xxhash64("page_id", "times").cast("decimal(38,0)"))
     found = (
         pages.select("host", "page_id", F.explode(tokens("html")).alias("t")).select("host", "page_id", "t.*")
-        .groupBy("host", "path")
-        .agg(vector.alias("vector"), F.count("*").alias("seen"), F.sum("chars").alias("chars"), F.max("times").alias("times"))
-        .join(sizes, "host").where("2 * seen > pages")
+        .groupBy("host", "token").agg(
+            F.sum(F.xxhash64("page_id", "times").cast("decimal(38,0)")).alias("vector"), F.count("*").alias("seen"),
+            F.max("text").alias("text"), F.max("path").alias("path"), F.count_if("holds").alias("holds"),
+        )
+        .where((F.col("seen") >= SUPPORT) | F.col("path").isNotNull())
     )
-    # At most two tokens per container of a page are left for each host.
-    once = found.groupBy("host", "vector").agg(F.collect_list(F.struct("path", "chars")).alias("tokens"), F.max("times").alias("times"))
-    frame = once.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("frame"))
-    most = F.array_max(F.transform("frame", lambda t: t["chars"]))
-
-    def article(token: Column) -> Column:
-        return token["path"].rlike(r"/(article|main)(\.[^/]*)?$")
-
-    ranked = F.transform(
-        F.filter("frame", lambda t: article(t) | (10 * t["chars"] >= 7 * most)),
-        lambda t: F.struct(article(t).alias("article"), F.when(article(t), t["chars"]).alias("chars"), F.length(t["path"]).alias("depth"), t["path"].alias("path")),
+    # At most two tokens per element and text of a page are left for each host.
+    most = found.join(sizes, "host").where("2 * seen > pages")
+    template = F.col("text") & (F.col("seen") >= SUPPORT)
+    classes = most.groupBy("host", "vector").agg(
+        F.count("*").alias("size"), F.collect_list(F.when(template, F.col("token"))).alias("shared"),
+        F.collect_list(F.when(F.expr("2 * holds > seen"), F.col("path"))).alias("open"),
+        F.collect_list(F.when(F.expr("2 * holds <= seen"), F.col("path"))).alias("closed"),
+    )
+    shared = F.when(F.col("size") > 1, F.col("shared")).otherwise(F.array().cast("array<bigint>"))
+    return classes.groupBy("host").agg(
+        F.flatten(F.collect_list(shared)).alias("shared"), F.flatten(F.collect_list("open")).alias("open"), F.flatten(F.collect_list("closed")).alias("closed")
     )
-    return frame.select("host", F.array_max(ranked)["path"].alias("slot"))
 
 
-def main_text(html: str | None, slot: str | None) -> str:
-    """Readable blocks in the slot; of the page's own article, or of all of it, if it has no such slot."""
-    blocks = [(path, block) for path, hidden, block in text_blocks(html) if not hidden]
-    within = [b for path, b in blocks if slot and (path == slot or path.startswith(f"{slot}/"))]
-    own = within or [b for path, b in blocks if re.search(r"/(article|main)\b", path)]
-    return "\n".join(own or [b for _, b in blocks])
+def main_text(html: str | None, shared: Collection[int] = (), open_parts: Collection[str] = (), closed_parts: Collection[str] = ()) -> str:
+    """Blocks of the page's articles, or of all of it, without template text and parts for other ends.
+
+    Parts that the host's other pages do not have are judged by the page itself.
+    """
+    blocks, opened = read_page(html)
+    holds = _holders(blocks, opened) | dict.fromkeys(closed_parts, False) | dict.fromkeys(open_parts, True)
+    readable = [(p, b) for p, b in blocks if (parts := _named_parts(p)) is not None and all(holds[x] for x in parts)]
+    readable = [(p, b) for p, b in readable if ARTICLE.search(p)] or readable
+    known = set(shared)
+    own = [b for p, b in readable if _text_token(p, b) not in known]
+    # With less than a tenth of its own, the page is a copy.
+    whole = 10 * sum(map(len, own)) < sum(len(b) for _, b in readable)
+    return "\n".join([b for _, b in readable] if whole else own)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add ``main_text`` to pages with page_id, url and html."""
     host = F.coalesce(split_url(F.col("url"))[0], F.lit(""))
-    slots = host_slots(pages.select(host.alias("host"), "page_id", "html")).select(F.col("host").alias("_host"), F.col("slot").alias("_slot"))
-    extract = F.pandas_udf(lambda html, slot: pd.Series([main_text(h, s) for h, s in zip(html, slot)], dtype=object), "string")
-    joined = pages.join(slots, host == F.col("_host"), "left")
-    return joined.withColumn("main_text", extract.asNondeterministic()("html", "_slot")).drop("_host", "_slot")
+    found = host_templates(pages.select(host.alias("host"), "page_id", "html"))
+    templates = found.select(F.col("host").alias("_host"), F.struct("shared", "open", "closed").alias("_template"))
+
+    @F.pandas_udf("string")
+    def extract(html: pd.Series, shared: pd.Series, open_parts: pd.Series, closed_parts: pd.Series) -> pd.Series:
+        rows = zip(html, shared, open_parts, closed_parts)
+        return pd.Series([main_text(h, *[x if x is not None else () for x in lists]) for h, *lists in rows], dtype=object)
+
+    joined = pages.join(templates, host == F.col("_host"), "left")
+    text = extract.asNondeterministic()("html", "_template.shared", "_template.open", "_template.closed")
+    return joined.withColumn("main_text", text).drop("_host", "_template")

@@ -138,6 +138,19 @@ def test_pages_give_their_article_only(spark):
     assert got == {**{i: "A&B\none two" for i in range(4)}, 9: "", 10: "", 11: "x"}
 
 
+def page_texts(spark, pages):
+    rows = [(i, "http://h/", html) for i, html in enumerate(pages)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    return [r["main_text"] for r in sorted(got, key=lambda r: r["page_id"])]
+
+
+def test_text_that_a_hosts_pages_share_is_template_whatever_its_name(spark):
+    page = "<body><article><div class='x1'>Our shop is open</div><p>own text {0}</p><p>Call us</p><p>more of {0}</p></article></body>"
+    assert page_texts(spark, [page.format(i) for i in range(5)]) == [f"own text {i}\nmore of {i}" for i in range(5)]
+    # Copies of one page share all their text and keep it.
+    assert page_texts(spark, [page.format(1)] * 4) == ["Our shop is open\nown text 1\nCall us\nmore of 1"] * 4
+
+
 def test_attention_scores_each_id_once_and_sees_no_future():
     rng = np.random.default_rng(4)
     lengths = np.array([1, 130, 12, 60])
