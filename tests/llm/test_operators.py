@@ -151,6 +151,14 @@ def test_text_that_a_hosts_pages_share_is_template_whatever_its_name(spark):
     assert page_texts(spark, [page.format(1)] * 4) == ["Our shop is open\nown text 1\nCall us\nmore of 1"] * 4
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='no-sidebar'><p>text {}</p></body>", "<article class='social-policy'>text {}</article>", "<body><form><div>text {}</div></form></body>",
+    "<div class='with-sidebar w-1/2'><article>text {}</article></div><div class='comments'>a much longer comment on it, number {}</div>",
+])
+def test_names_do_not_hide_what_holds_the_text(spark, page):
+    assert page_texts(spark, [page.replace("{}", str(i)) for i in range(4)]) == [f"text {i}" for i in range(4)]
+
+
 def test_attention_scores_each_id_once_and_sees_no_future():
     rng = np.random.default_rng(4)
     lengths = np.array([1, 130, 12, 60])
