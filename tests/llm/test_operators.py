@@ -159,6 +159,13 @@ def test_names_do_not_hide_what_holds_the_text(spark, page):
     assert page_texts(spark, [page.replace("{}", str(i)) for i in range(4)]) == [f"text {i}" for i in range(4)]
 
 
+def test_all_columns_and_articles_of_a_page_stay_in_order(spark):
+    columns = "<div class='lead'>lead {0}</div><div class='body'>a long column of text {0}, and more of it</div><div class='end'>end {0}</div>"
+    assert page_texts(spark, [columns.format(i) for i in range(4)]) == [f"lead {i}\na long column of text {i}, and more of it\nend {i}" for i in range(4)]
+    articles = "<article class='a'>first {0}</article><article class='b'>the second and longer {0}</article>"
+    assert page_texts(spark, [articles.format(i) for i in range(4)]) == [f"first {i}\nthe second and longer {i}" for i in range(4)]
+
+
 def test_attention_scores_each_id_once_and_sees_no_future():
     rng = np.random.default_rng(4)
     lengths = np.array([1, 130, 12, 60])
