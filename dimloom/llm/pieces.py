@@ -7,8 +7,8 @@ best score first and the leftmost of equals, until no pair forms a piece. The
 ids of parts met before are kept, so common words are merged once per task.
 
 Short parts are merged side by side, one row of an array each; long ones use a
-heap. Every part is compared with the sentencepiece library once, and where
-the two differ the library's ids stand, as they define what is right.
+heap. Every part is compared with the sentencepiece library once, whose ids
+define what is right: where the two differ, encoding fails.
 
 Missing and empty texts have no ids; no ids decode to the empty text.
 """
@@ -73,24 +73,25 @@ class PieceEncoder:
         if len(self.known) > KEPT_PARTS:
             self.known.clear()
         new = list({p for one in parts for p in one if p not in self.known})
-        self.known.update(zip(new, self._checked(new, self._merge(new))))
+        merged = self._merge(new)
+        self._compare(new, merged)
+        self.known.update(zip(new, merged))
         find = self.known.__getitem__
         return [np.frombuffer(b"".join(map(find, one)), np.int32) for one in parts]
 
-    def _checked(self, parts: list[str], merged: list[bytes]) -> list[bytes]:
-        """The library puts a space before each text; a lone line break keeps it off parts that start without one."""
+    def _compare(self, parts: list[str], merged: list[bytes]) -> None:
+        """Count the parts that the library encodes otherwise.
+
+        The library puts a space before each text; a lone line break keeps it off parts that start without one.
+        """
         led = [p.startswith(SPACE) for p in parts]
         asked = [(p[1:] if x else f"{self.alone or ''}{p}").replace(SPACE, " ") for p, x in zip(parts, led)]
         skip = len(self.library.encode(self.alone)) if self.alone else 0
         right = self.library.encode(asked, num_threads=1)
-        out = []
         for mine, ids, x, text in zip(merged, right, led, asked):
             # The library has no ids for an empty text, nor a way to keep its space off without a lone character.
-            comparable = text and (x or self.alone)
-            out.append(array("i", ids if x else ids[skip:]).tobytes() if comparable else mine)
-            if comparable and out[-1] != mine:
+            if text and (x or self.alone) and array("i", ids if x else ids[skip:]).tobytes() != mine:
                 self.differences += 1
-        return out
 
     def _merge(self, parts: list[str]) -> list[bytes]:
         out = [b""] * len(parts)
@@ -197,14 +198,21 @@ class PieceDecoder:
         return text[1:] if text.startswith(" ") else text
 
 
+def encode_texts(encoder: PieceEncoder, texts: list[str | None]) -> list[np.ndarray]:
+    """Ids of each text; an error if the library encodes any part of them otherwise."""
+    ids = [x for at in range(0, len(texts), 500) for x in encoder.encode(texts[at:at + 500])]
+    if encoder.differences:
+        raise ValueError(f"{encoder.differences} parts of texts have other ids than the sentencepiece library gives them")
+    return ids
+
+
 def encode_pieces(documents: DataFrame, model: bytes) -> DataFrame:
     """Add ``ids`` (array<int>) of each whole text, without begin and end ids."""
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = PieceEncoder(model)
         for texts in batches:
-            values = texts.tolist()
-            yield pd.Series([ids for at in range(0, len(values), 500) for ids in encoder.encode(values[at:at + 500])], dtype=object)
+            yield pd.Series(encode_texts(encoder, texts.tolist()), dtype=object)
 
     return documents.withColumn("ids", F.pandas_udf(encode, "array<int>").asNondeterministic()("text"))
 

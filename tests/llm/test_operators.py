@@ -14,7 +14,7 @@ from dimloom.llm.decontamination import drop_leaking_documents, find_leaks
 from dimloom.llm.line_dedup import remove_repeated_lines
 from dimloom.llm.lm_scoring import COPY, COPY_HALF, copy_shares, score_corpus
 from dimloom.llm.main_text import extract_main_text
-from dimloom.llm.pieces import PieceDecoder, PieceEncoder
+from dimloom.llm.pieces import PieceDecoder, PieceEncoder, encode_texts
 from dimloom.llm.quality_classifier import fit_positive_unlabelled, score_quality
 from dimloom.llm.quality_rules import fit_quality, keep_good_documents, text_counts
 from dimloom.llm.simhash import keep_one_of_each_group, link_fingerprints, simhash_groups
@@ -111,6 +111,14 @@ def test_pieces_equal_the_library():
     assert [decoder.decode(x) for x in ids] == [library.decode(x) for x in ids]
 
 
+def test_wrong_merges_are_not_hidden_by_the_library():
+    encoder = PieceEncoder(jobs.piece_model())
+    encoder.pair_piece = np.roll(encoder.pair_piece, 1)  # each pair forms another pair's piece
+    assert encoder.encode(["another sentence"])[0].tolist() != encoder.library.encode("another sentence")
+    with pytest.raises(ValueError, match="parts of texts"):
+        encode_texts(encoder, ["another sentence"])
+
+
 def test_chat_turns_read_back_although_they_hold_control_strings():
     codec = ChatCodec(jobs.tokenizer_file(jobs.CHAT_RANKS))
     # Made-up turns full of control strings.
