@@ -23,6 +23,7 @@ from dimloom.llm.quality_rules import COUNTS, apply_quality_rules, fit_quality
 from dimloom.llm.simhash import simhash_groups
 from dimloom.llm.text import bound_batches
 from dimloom.llm.url_filter import judge_urls
+from dimloom.llm.whitening import whiten
 
 PIECE_MODEL = "piece_bpe_32k.model"
 CHAT_RANKS = "byte_bpe_50k.tiktoken"
@@ -122,3 +123,9 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's first eight whitened components."""
+    found = whiten(table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    return found.select("row.vec_id", *[c for c in found.columns if c != "row"])
