@@ -20,6 +20,7 @@ from dimloom.llm.main_text import extract_main_text
 from dimloom.llm.pieces import decode_pieces, encode_pieces
 from dimloom.llm.quality_classifier import fit_positive_unlabelled, score_quality
 from dimloom.llm.quality_rules import COUNTS, apply_quality_rules, fit_quality
+from dimloom.llm.sharding import shard_rows
 from dimloom.llm.simhash import simhash_groups
 from dimloom.llm.text import bound_batches
 from dimloom.llm.url_filter import judge_urls
@@ -129,3 +130,14 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's first eight whitened components."""
     found = whiten(table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
     return found.select("row.vec_id", *[c for c in found.columns if c != "row"])
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents dealt evenly over 24 shards, equal texts together; row counts differ by one at most."""
+    text = F.coalesce("text", F.lit(""))
+    documents = table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text"),
+    )
+    return shard_rows(documents, F.col("text"), 24).select(
+        "row.doc_id", "row.size", "row.text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
