@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.llm.chat import conversation_digests, format_turns
+from dimloom.llm.collocations import frequent_phrases, rank_collocations
 from dimloom.llm.decontamination import find_leaks
 from dimloom.llm.line_dedup import remove_repeated_lines
 from dimloom.llm.lm_scoring import score_corpus
@@ -126,6 +127,11 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words occur together most above chance."""
+    return rank_collocations(frequent_phrases(table(spark, data_dir, "documents").select("lang", "text")))
+
+
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's first eight whitened components."""
     found = whiten(table(spark, data_dir, "embeddings").select("vec_id", "embedding"))

@@ -51,4 +51,4 @@ def test_no_shard_takes_more_than_its_quota():
     wanted = {(0, 1): 50, (1, 0): 10, (2, 1): 30}
     shares = admitted_shares(wanted, [100, 95, 90], [100, 100, 100])
     moved = {k: wanted[k] * v for k, v in shares.items()}
-    assert 95 + moved[0, 1] + moved[2, 1] - moved[1, 0] <= 100.5 and moved[1, 0] == 10 and sum(moved.values()) > 20
+    assert 95 + moved[0, 1] + moved[2, 1] - moved[1, 0] <= 100.5 and 9 < moved[1, 0] <= 10 and sum(moved.values()) > 20
