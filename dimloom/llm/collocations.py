@@ -34,8 +34,7 @@ from dimloom.workspace import new_work_dir
 
 LONGEST = 5
 SUPPORT = 100
-SHARD_WORDS = 3_000_000  # aimed at; a shard ends at twice as many
-FEWEST_SHARDS = 16
+SHARD_WORDS = 3_000_000  # the most aimed at, so that a shard fits in memory
 FILTER_BITS = 1 << 29
 BREAK = b"."
 # Lower-case A-Z; tabs are spaces; what ends a piece becomes one character.
@@ -200,22 +199,24 @@ def mine_shards(texts: DataFrame, lengths: range, candidates: Broadcast, totals:
 def frequent_phrases(documents: DataFrame, text: str = "text", language: str = "lang", support: int = SUPPORT, shard_words: int = SHARD_WORDS) -> DataFrame:
     """(lang, phrase, n) for every phrase of up to LONGEST words with ``support`` occurrences; phrase is null for all words."""
     spark, folder = documents.sparkSession, new_work_dir(documents.sparkSession, "phrases")
-    texts, most = documents.select(F.coalesce(F.col(language), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text")), 2 * shard_words
+    texts = documents.select(F.coalesce(F.col(language), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
     def stored(table: DataFrame, name: str) -> DataFrame:
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    words = stored(count_phrases(texts, range(1, 2), None, most).where(F.col("phrase").isNull() | (F.col("n") >= support)), "words")
+    words = stored(count_phrases(texts, range(1, 2), None, shard_words).where(F.col("phrase").isNull() | (F.col("n") >= support)), "words")
     totals = {r["lang"]: r["n"] for r in words.where("phrase IS NULL AND n > 0").collect()}  # one row for each language
-    # Small input partitions are read together, as a shard's lowered support must stay well above one while it can.
-    joined = texts.coalesce(max(FEWEST_SHARDS, sum(totals.values()) // shard_words))
+    # Shards of 1.5 / support of all words lower the support to two, whatever the size of the corpus; only where they
+    # would not fit in memory it falls to one. Input partitions smaller than that are read together.
+    words_each = min(sum(totals.values()) * 3 // (2 * support) + 1, shard_words)
+    joined = texts.coalesce(max(sum(totals.values()) // words_each, 1))
     keys = words.where("phrase IS NOT NULL").select("key")
     for name, lengths in (("pairs", range(2, 3)), ("longer", range(3, LONGEST + 1))):
-        mined = stored(mine_shards(joined, lengths, _candidate_filter(keys), totals, support, most), name)
+        mined = stored(mine_shards(joined, lengths, _candidate_filter(keys), totals, support, words_each), name)
         missed = mined.where("key IS NULL").select("lang", F.col("over").alias("missed"))
         keys = keys.unionByName(mined.where("key IS NOT NULL").join(missed, "lang").where(F.col("over") + F.col("missed") >= support).select("key"))
-    counted = count_phrases(texts, range(2, LONGEST + 1), _candidate_filter(keys), most).where(F.col("n") >= support)
+    counted = count_phrases(texts, range(2, LONGEST + 1), _candidate_filter(keys), shard_words).where(F.col("n") >= support)
     return stored(words.unionByName(counted).select("lang", "phrase", "n"), "phrases")
 
 
