@@ -6,7 +6,7 @@ Catalyst keeps the whole derivation in one code-generated stage.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -64,12 +64,12 @@ def is_active(status: str | Column) -> Column:
     return F.coalesce(F.upper(F.rtrim(col(status))) == F.lit("ACTIVE"), F.lit(False))
 
 
-def derive_columns(as_of: str | Column) -> dict[str, Column]:
-    """The five derived customer columns, computed from the copied columns."""
+def derive_columns(as_of: str | Column, ref: Callable[[str], Column] = F.col) -> dict[str, Column]:
+    """The five derived customer columns, computed from the copied columns that ``ref`` gives."""
     return {
-        "full_name": full_name("first_name", "last_name"),
-        "age": age_years("date_of_birth", as_of),
-        "income_category": income_category("annual_income"),
-        "customer_segment": customer_segment("total_purchase_amount"),
-        "is_active": is_active("account_status"),
+        "full_name": full_name(ref("first_name"), ref("last_name")),
+        "age": age_years(ref("date_of_birth"), as_of),
+        "income_category": income_category(ref("annual_income")),
+        "customer_segment": customer_segment(ref("total_purchase_amount")),
+        "is_active": is_active(ref("account_status")),
     }

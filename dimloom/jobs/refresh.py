@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.operators.runlog import run_log
-from dimloom.plans.refresh import LOAD, DimensionRefresh, NoStagingSnapshot
+from dimloom.plans.refresh import DimensionRefresh, NoStagingSnapshot
 from dimloom.sources.snapshots import SnapshotStopped
 from dimloom.sources.tables import read_table
+from dimloom.spec import CUSTOMER, LOCATION
 from dimloom.workspace import new_work_dir
 
 SNAPSHOTS = "crm_snapshots"
@@ -34,6 +35,13 @@ def refresh_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return refreshed(spark, data_dir, "refresh_dimension").current_dimension()
 
 
+def refresh_location_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension of customer locations after every extract: another spec, the same validation, load and log."""
+    r = DimensionRefresh(spark, new_work_dir(spark, "refresh_location_dimension"), LOCATION, staged=CUSTOMER)
+    r.refresh(read_table(spark, data_dir, SNAPSHOTS))
+    return r.current_dimension()
+
+
 def write_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest dimension snapshot read back (laid out by segment, active flag, band)."""
     return refreshed(spark, data_dir, "write_dimension").current_dimension()
@@ -79,7 +87,7 @@ def load_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per accepted extract, the counts its load step logged as ``Inserts: n, Updates: m``."""
     r, results = _refresh_with_results(spark, data_dir, "load_dimension")
     loaded = {res.run_id: res for res in results if res.accepted}
-    steps = run_log(r.log.events()).filter((F.col("procedure_name") == LOAD) & (F.col("status") == "Success"))
+    steps = run_log(r.log.events()).filter((F.col("procedure_name") == r.load_procedure) & (F.col("status") == "Success"))
     rows = [
         (loaded[s["run_id"]].extract_id, loaded[s["run_id"]].inserts, loaded[s["run_id"]].updates,
          int(s["rows_affected"]), s["step_name"], s["status"])

@@ -32,9 +32,8 @@ def too_long_columns(spec: TableSpec = CUSTOMER) -> list[tuple[Column, str]]:
 
 
 def any_too_long(spec: TableSpec = CUSTOMER) -> Column:
-    conds = [cond for cond, _ in too_long_columns(spec)]
-    out = conds[0]
-    for c in conds[1:]:
+    out = F.lit(False)
+    for c, _ in too_long_columns(spec):
         out = out | c
     return F.coalesce(out, F.lit(False))
 
@@ -111,6 +110,24 @@ def quarantine_reasons(df: DataFrame, spec: TableSpec = CUSTOMER, batch: Sequenc
     return joined.withColumn("reasons", reasons).drop("_key_norm", "_dup")
 
 
+def row_measures(spec: TableSpec = CUSTOMER) -> dict[str, Column]:
+    """Aggregates that one pass over an extract can take: rows that break a row-level rule, and the extract's fingerprint.
+
+    The fingerprint is a sum of row hashes, so it does not depend on the order
+    of rows.  NULLs leave a hash as it is, hence the flags beside the values.
+    """
+    names = [c.name for c in spec.source_columns]
+    row = F.xxhash64(*names, F.array(*[F.col(c).isNull() for c in names]))
+    missing = F.lit(False)
+    for k in spec.keys:
+        missing = missing | F.col(k).isNull()
+    return {
+        NULL_KEY: F.count_if(missing),
+        TOO_LONG: F.count_if(any_too_long(spec)),
+        "fingerprint": F.sum(row.cast("decimal(38,0)")).cast("string"),
+    }
+
+
 def extract_verdicts(df: DataFrame, spec: TableSpec = CUSTOMER, batch: str = "extract_id") -> DataFrame:
     """One row per batch: accepted, rows_staged (NULL when refused) and violation labels.
 

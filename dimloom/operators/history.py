@@ -26,7 +26,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimloom.functions.derive import derive_columns
 from dimloom.functions.text import norm_key
 from dimloom.operators.compare import EXACT, TRACKED, comparison_struct, differs
 from dimloom.operators.keys import assign_surrogate_keys
@@ -57,7 +56,7 @@ def loads_frame(spark, loads: list[Load], batch: str) -> DataFrame:
 
 def dimension_select(spec: TableSpec = CUSTOMER, load_date: str | Column = "load_date") -> list[Column]:
     """Columns of a dimension row, in declared order, from copied columns and ``_as_of``."""
-    derived = derive_columns(F.col("_as_of"))
+    derived = spec.derive(F.col("_as_of"), F.col)
     cols = []
     for c in spec.dimension_columns:
         if c == spec.load_date:

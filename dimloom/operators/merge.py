@@ -17,9 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimloom.functions.time import ntz_literal
-from dimloom.functions import derive as D
-from dimloom.functions.derive import derive_columns
-from dimloom.functions.text import norm_key
 from dimloom.operators.compare import TRACKED, row_changed
 from dimloom.operators.history import INSERT, RETAINED, UNCHANGED, UPDATE
 from dimloom.operators.keys import assign_surrogate_keys
@@ -39,42 +36,27 @@ def classify_changes(dim: DataFrame, src: DataFrame, spec: TableSpec = CUSTOMER,
     Both sides hold each normalised key once (the source is validated before
     it is staged), so the join cannot multiply rows or concentrate a key.
     """
-    d = dim.withColumn("key_norm", norm_key(spec.key)).withColumn("_in_d", F.lit(True))
-    s = src.select(*spec.copied).withColumn("key_norm", norm_key(spec.key)).withColumn("_in_s", F.lit(True))
+    d = dim.withColumn("key_norm", spec.match_key()).withColumn("_in_d", F.lit(True))
+    s = src.select(*spec.copied).withColumn("key_norm", spec.match_key()).withColumn("_in_s", F.lit(True))
     j = d.alias("d").join(s.alias("s"), "key_norm", "full_outer")
     in_d = F.coalesce(F.col("d._in_d"), F.lit(False))
     in_s = F.coalesce(F.col("s._in_s"), F.lit(False))
     action = (
         F.when(~in_d, F.lit(INSERT))
         .when(~in_s, F.lit(RETAINED))
-        .when(row_changed(spec, mode), F.lit(UPDATE))
+        .when(row_changed(spec, mode, case_sensitive=spec.case_sensitive), F.lit(UPDATE))
         .otherwise(F.lit(UNCHANGED))
     )
     return j.withColumn("action", action)
 
 
-def _source_derived(as_of: datetime) -> dict[str, Column]:
-    """Derived columns computed from the source side (``s``) of the join."""
-
-    def s(c: str) -> Column:
-        return F.col(f"s.{c}")
-
-    return {
-        "full_name": D.full_name(s("first_name"), s("last_name")),
-        "age": D.age_years(s("date_of_birth"), ntz_literal(as_of)),
-        "income_category": D.income_category(s("annual_income")),
-        "customer_segment": D.customer_segment(s("total_purchase_amount")),
-        "is_active": D.is_active(s("account_status")),
-    }
-
-
 def _merged_columns(spec: TableSpec, as_of: datetime) -> list[Column]:
     """Dimension columns after the load, for every labelled key except inserts."""
     upd = F.col("action") == F.lit(UPDATE)
-    derived = _source_derived(as_of)
+    derived = spec.derive(ntz_literal(as_of), lambda c: F.col(f"s.{c}"))
     cols = []
     for c in spec.dimension_columns:
-        if c in (spec.surrogate_key, spec.key):
+        if c == spec.surrogate_key or c in spec.keys:
             new = F.col(f"d.{c}")
         elif c == spec.load_date:
             cols.append(stamp_load_date(F.col(f"d.{c}"), as_of).alias(c))
@@ -117,7 +99,7 @@ def update_matched(classified: DataFrame, as_of: datetime, spec: TableSpec = CUS
 
 def insert_new(classified: DataFrame, as_of: datetime, start_key: int, spec: TableSpec = CUSTOMER) -> DataFrame:
     """New dimension rows for keys not yet in the dimension, with the next surrogate keys."""
-    derived = derive_columns(ntz_literal(as_of))
+    derived = spec.derive(ntz_literal(as_of), F.col)
     inserts = classified.filter(F.col("action") == INSERT).select(
         "key_norm", *[F.col(f"s.{c}").alias(c) for c in spec.copied]
     )
@@ -157,10 +139,10 @@ def scd1_merge(
 
 
 def merge_actions(classified: DataFrame, spec: TableSpec = CUSTOMER) -> DataFrame:
-    """One row per inserted or updated key: key_norm, customer_id and action."""
+    """One row per inserted or updated key: key_norm, the business key as stored and action."""
     return classified.filter(F.col("action").isin(INSERT, UPDATE)).select(
         "key_norm",
-        F.coalesce(F.col(f"d.{spec.key}"), F.col(f"s.{spec.key}")).alias(spec.key),
+        *[F.coalesce(F.col(f"d.{k}"), F.col(f"s.{k}")).alias(k) for k in spec.keys],
         "action",
     )
 

@@ -146,6 +146,7 @@ class DailyChangeLoad:
 
         run_id = self.log.next_id()
         step = Step(self.log, run_id, "usp_LoadDimCustomer", f"Batch {day.isoformat()}")
+        self.log.flush()
         try:
             batch = changes.filter(F.to_date("received_at") == F.lit(day))
             valid, bad = split_quarantine(batch, self.spec)

@@ -1,18 +1,22 @@
 """The operational dimension refresh: extract, validate, stage, merge, log.
 
 ``DimensionRefresh`` runs one master run per extract, the way a scheduler
-would: the extract is validated as a whole and refused on any violation
-(the previous staging snapshot stays current), accepted rows are written as
-a new staging snapshot while their count is observed, the newest staging
-snapshot is merged into the newest dimension snapshot with ``scd1_merge``,
-and the result is written as a new dimension snapshot laid out by segment,
-active flag and income band.  Each step appends Started and closing events
-to the run log.
+would.  The extract is read from its source once, into a new staging copy that
+readers do not see yet; row-level rules are checked and a fingerprint is taken
+during that write, and repeated keys are looked for in the copy.  A faultless
+copy is published as the new staging snapshot; otherwise the whole extract is
+refused and the previous snapshot stays current.  The newest staging snapshot
+is merged into the newest dimension snapshot with ``scd1_merge``, and the
+result is written as a new dimension snapshot.  Each step appends Started and
+closing events to the run log.  What a load does to which columns is described
+by its ``TableSpec``.
 
 Snapshots record the last extract they include, so a refresh that was
 stopped anywhere restarts after the newest published dimension snapshot and
 never applies an extract twice.  An extract that was staged but not loaded is
-loaded from staging, and one that was refused before is not tried again.
+loaded from staging.  A refused extract is tried again once its fingerprint has
+changed, that is once it was corrected at its source; if a later extract was
+loaded in the meantime, the correction is out of date and left alone.
 """
 
 from __future__ import annotations
@@ -26,18 +30,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimloom.operators.compare import TRACKED
-from dimloom.operators.constraints import extract_verdicts, quarantine_reasons
+from dimloom.operators.constraints import DUPLICATE_KEY, NULL_KEY, TOO_LONG, enforce_unique, quarantine_reasons, row_measures
 from dimloom.operators.merge import scd1_merge
 from dimloom.plans.runlog_writer import RunLogWriter, Step
 from dimloom.sources.snapshots import SnapshotStopped, SnapshotStore
 from dimloom.spec import CUSTOMER, TableSpec, dimension_schema
 
-MASTER = "usp_MasterETL_DimCustomer"
 EXTRACT = "usp_ExtractToStaging"
-LOAD = "usp_LoadDimCustomer"
-
-# Layout of dimension snapshots: the equality lookups they are built for.
-DIMENSION_LAYOUT = ("customer_segment", "is_active", "income_category")
 
 
 class ExtractRefused(RuntimeError):
@@ -63,43 +62,50 @@ class RunResult:
 
 
 class DimensionRefresh:
-    """Folders of one dimension: staging and dimension snapshots, quarantine and run log."""
+    """Folders of one dimension: staging and dimension snapshots, quarantine and run log.
+
+    ``staged`` describes the extracts if they are not rows of the dimension's source themselves.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec = CUSTOMER, mode: str = TRACKED):
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec = CUSTOMER, mode: str = TRACKED, staged: TableSpec | None = None):
         self.spark, self.root, self.spec, self.mode = spark, root.rstrip("/"), spec, mode
-        self.staging = SnapshotStore(spark, f"{self.root}/staging", spec.source_schema)
+        self.staged = staged or spec
+        self.master_procedure, self.load_procedure = f"usp_MasterETL_Dim{spec.name}", f"usp_LoadDim{spec.name}"
+        self.staging = SnapshotStore(spark, f"{self.root}/staging", self.staged.source_schema)
         self.dimension = SnapshotStore(
-            spark, f"{self.root}/dimension", dimension_schema(spec),
-            partition_by=DIMENSION_LAYOUT, sort_by=(spec.surrogate_key,),
+            spark, f"{self.root}/dimension", dimension_schema(spec), partition_by=spec.layout, sort_by=(spec.surrogate_key,),
         )
         self.log = RunLogWriter(spark, f"{self.root}/run_log")
-        # One snapshot for each refused extract: its offending rows with their reasons.
+        # One snapshot for each refused extract: its offending rows with their reasons, and the fingerprint of all its rows.
         self.quarantine = SnapshotStore(
-            spark, f"{self.root}/quarantine", T.StructType([*spec.source_schema.fields, T.StructField("reasons", T.ArrayType(T.StringType()))])
+            spark, f"{self.root}/quarantine",
+            T.StructType([*self.staged.source_schema.fields, T.StructField("reasons", T.ArrayType(T.StringType()))]),
         )
 
     # ---- steps ---------------------------------------------------------------
-    def extract_to_staging(self, run_id: int, extract: DataFrame, extract_id: int, extracted_at: dt.datetime,
-                           stop: Callable[[str], None]) -> int:
+    def extract_to_staging(self, run_id: int, extract: DataFrame | Callable[[], DataFrame], extract_id: int | None,
+                           extracted_at: dt.datetime | None, stop: Callable[[str], None]) -> int:
         step = Step(self.log, run_id, EXTRACT, "Start")
+        self.log.flush()
         try:
-            # One aggregation decides; offending rows are listed only for a refused extract.
-            verdict = extract_verdicts(extract.withColumn("_batch", F.lit(extract_id)), self.spec, "_batch").first()
-            labels = list(verdict["violations"] or [])
+            rows = extract() if callable(extract) else extract
+            copy = self.staging.store(rows, extract_id, row_measures(self.staged))
+            stored = self.staging.read(copy)
+            labels = [label for label in (NULL_KEY, TOO_LONG) if copy.measures[label]]
+            if enforce_unique(stored, self.staged.key, batch=()).limit(1).count():
+                labels = [DUPLICATE_KEY, *labels]
             if labels:
-                bad = quarantine_reasons(extract, self.spec, batch=()).filter(F.size("reasons") > 0)
-                self.quarantine.write(bad, last_batch=extract_id)
+                bad = quarantine_reasons(stored, self.staged, batch=()).filter(F.size("reasons") > 0)
+                self.quarantine.write(bad, extract_id, details={"fingerprint": copy.measures["fingerprint"]})
                 raise ExtractRefused(extract_id, labels)
-            # Staging is replaced by publishing a new snapshot, never truncated in place.
+            # Staging is replaced by publishing the new copy, never truncated in place.
             replace = Step(self.log, run_id, EXTRACT, "Truncate Staging")
-            snap = self.staging.write(
-                extract.select(*self.spec.source_names), last_batch=extract_id,
-                details={"extracted_at": extracted_at.isoformat()},
-                before_publish=lambda: stop("staging_written"),
-            )
+            self.log.flush()
+            stop("staging_written")
+            self.staging.publish(copy, details={"extracted_at": extracted_at.isoformat()})
             replace.success()
-            step.success(rows=snap.rows)
-            return snap.rows
+            step.success(rows=copy.rows)
+            return copy.rows
         except SnapshotStopped:
             raise
         except Exception as e:
@@ -107,7 +113,8 @@ class DimensionRefresh:
             raise
 
     def load_dimension(self, run_id: int, stop: Callable[[str], None], skip_unchanged_write: bool = False):
-        step = Step(self.log, run_id, LOAD, "Start")
+        step = Step(self.log, run_id, self.load_procedure, "Start")
+        self.log.flush()
         try:
             staged = self.staging.latest()
             if staged is None:
@@ -116,7 +123,10 @@ class DimensionRefresh:
             current = self.dimension.latest()
             dim = self.dimension.read(current) if current else self.dimension.empty()
             max_key = int(current.details.get("max_key", 0)) if current else 0
-            result = scd1_merge(dim, self.staging.read(staged), as_of, self.spec, self.mode, start_key=max_key)
+            source = self.staging.read(staged)
+            if self.spec.source_rows:
+                source = self.spec.source_rows(source)
+            result = scd1_merge(dim, source, as_of, self.spec, self.mode, start_key=max_key)
             counts = result.counts().first()
             inserts, updates = int(counts["inserts"]), int(counts["updates"])
             if not (skip_unchanged_write and current is not None and inserts + updates == 0):
@@ -135,23 +145,26 @@ class DimensionRefresh:
             raise
 
     # ---- one master run ----------------------------------------------------------
-    def run(self, extract: DataFrame | None, extract_id: int | None = None, extracted_at: dt.datetime | None = None,
+    def run(self, extract: DataFrame | Callable[[], DataFrame] | None, extract_id: int | None = None, extracted_at: dt.datetime | None = None,
             skip_extract: bool = False, stop: Callable[[str], None] | None = None,
             skip_unchanged_write: bool = False, skip_load: bool = False) -> RunResult:
-        """One master run: extract, then load, either of which can be left out.  Refusal logs Failed and re-raises."""
+        """One master run: extract, then load, either of which can be left out.
+
+        Refusal and any other error, a failed read included, log Failed and are raised again.
+        """
         stop = stop or (lambda point: None)
         run_id = self.log.next_id()
-        master = Step(self.log, run_id, MASTER, "Pipeline Start")
+        master = Step(self.log, run_id, self.master_procedure, "Pipeline Start")
         current: Step | None = None
         result = RunResult(run_id, extract_id, True)
         try:
             if not skip_extract:
-                current = Step(self.log, run_id, MASTER, "Step 1: Extract")
+                current = Step(self.log, run_id, self.master_procedure, "Step 1: Extract")
                 result.rows_staged = self.extract_to_staging(run_id, extract, extract_id, extracted_at, stop)
                 current.success()
                 stop("extracted")
             if not skip_load:
-                current = Step(self.log, run_id, MASTER, "Step 2: Load")
+                current = Step(self.log, run_id, self.master_procedure, "Step 2: Load")
                 result.inserts, result.updates = self.load_dimension(run_id, stop, skip_unchanged_write)
                 current.success()
             master.success()
@@ -169,10 +182,23 @@ class DimensionRefresh:
 
     # ---- a whole history -------------------------------------------------------
     def refresh(self, snapshots: DataFrame, stop: Callable[[str], None] | None = None, skip_load: bool = False) -> list[RunResult]:
+        """Apply every extract of a table (columns ``extract_id``, ``extracted_at`` and the source's) that is due, in order."""
+
+        def listed() -> list[tuple[int, dt.datetime]]:
+            found = snapshots.groupBy("extract_id").agg(F.min("extracted_at").alias("extracted_at"))
+            return [(r["extract_id"], r["extracted_at"]) for r in found.collect()]
+
+        return self.refresh_extracts(listed, lambda extract_id: snapshots.filter(F.col("extract_id") == extract_id), stop, skip_load)
+
+    def refresh_extracts(
+        self, list_extracts: Callable[[], list[tuple[int, dt.datetime]]], read_extract: Callable[[int], DataFrame],
+        stop: Callable[[str], None] | None = None, skip_load: bool = False,
+    ) -> list[RunResult]:
         """Apply every extract after the newest published dimension snapshot, in order.
 
         Each extract is one run; a refused extract fails its run and the next
-        extract is tried.  With ``skip_load`` the extracts are only staged.
+        extract is tried, while a source that cannot be read fails its run and
+        ends the refresh.  With ``skip_load`` the extracts are only staged.
         The list of extracts is one small row per extract.
         """
         results = []
@@ -183,21 +209,34 @@ class DimensionRefresh:
                 results.append(self.run(None, staged.last_batch, skip_extract=True, stop=stop))
                 results[-1].rows_staged = staged.rows
             after = staged.last_batch
-        refused = {s.last_batch for s in self.quarantine.snapshots()}
-        extracts = snapshots.groupBy("extract_id").agg(F.min("extracted_at").alias("extracted_at"))
-        if after is not None:
-            extracts = extracts.filter(F.col("extract_id") > after)
-        for row in sorted(extracts.collect(), key=lambda r: r["extract_id"]):
-            eid = row["extract_id"]
-            if eid in refused:
-                continue
-            batch = snapshots.filter(F.col("extract_id") == eid)
+        refused = {s.last_batch: s.details.get("fingerprint") for s in self.quarantine.snapshots()}
+        try:
+            extracts = sorted(e for e in list_extracts() if after is None or e[0] > after)
+        except Exception as e:
+            self._log_failed_read(e)
+            raise
+        for eid, extracted_at in extracts:
+            try:
+                if eid in refused and refused[eid] == self._fingerprint(read_extract(eid)):
+                    continue
+            except Exception as e:
+                self._log_failed_read(e)
+                raise
             try:
-                results.append(self.run(batch, eid, row["extracted_at"], stop=stop, skip_load=skip_load))
+                results.append(self.run(lambda: read_extract(eid), eid, extracted_at, stop=stop, skip_load=skip_load))
             except ExtractRefused as e:
                 results.append(RunResult(-1, eid, False, error=str(e), violations=e.violations))
         return results
 
+    def _fingerprint(self, extract: DataFrame) -> str | None:
+        return self.staging.conform(extract).agg(row_measures(self.staged)["fingerprint"]).first()[0]
+
+    def _log_failed_read(self, error: Exception) -> None:
+        run_id = self.log.next_id()
+        for procedure, name in ((self.master_procedure, "Pipeline Start"), (self.master_procedure, "Step 1: Extract"), (EXTRACT, "Start")):
+            Step(self.log, run_id, procedure, name).failed(str(error))
+        self.log.flush()
+
     def current_dimension(self) -> DataFrame:
         snap = self.dimension.latest()
         return self.dimension.read(snap) if snap else self.dimension.empty()

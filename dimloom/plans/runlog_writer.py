@@ -1,8 +1,9 @@
 """Append-only writer of run-log events.
 
 Every step appends a Started event when it opens and a Success or Failed
-event when it closes.  The Started event is stored before the step does any
-work, so a run that is killed leaves its open steps visible.  Events
+event when it closes.  Events wait until ``flush`` stores them in one small
+write.  Callers flush once all steps that begin together are open and before
+they do any work, so a run that is killed leaves its open steps visible.  Events
 are plain Parquet appends, folded on read by ``dimloom.operators.runlog``.
 """
 
@@ -14,11 +15,21 @@ import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-EVENT_SCHEMA = (
-    "event_id bigint, log_id bigint, run_id bigint, procedure_name string, step_name string, "
-    "status string, rows_affected bigint, error_message string, event_time timestamp_ntz"
-)
+from dimloom.sources.small import small_frame
+
+EVENT_SCHEMA = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("log_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("procedure_name", T.StringType()),
+    T.StructField("step_name", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("rows_affected", T.LongType()),
+    T.StructField("error_message", T.StringType()),
+    T.StructField("event_time", T.TimestampNTZType()),
+])
 
 
 def _now() -> dt.datetime:
@@ -51,7 +62,7 @@ class RunLogWriter:
     def flush(self) -> None:
         if self._pending:
             rows, self._pending = self._pending, []
-            self.spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+            small_frame(self.spark, rows, EVENT_SCHEMA).write.mode("append").parquet(self.path)
 
 
 class Step:
@@ -62,7 +73,6 @@ class Step:
         self.log_id = log.next_id()
         self.closed = False
         log.append((self.log_id, run_id, procedure, step_name, "Started", None, None))
-        log.flush()
 
     def success(self, rows: int | None = None, step_name: str | None = None) -> None:
         self.log.append((self.log_id, self.run_id, self.procedure, step_name or self.step_name, "Success", rows, None))

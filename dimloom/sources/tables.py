@@ -67,12 +67,22 @@ def scan_jdbc(
     return df.select(*cols)
 
 
-def column_bounds(spark: SparkSession, options: Mapping[str, str], column: str, quote: str = '"') -> tuple[int | None, int | None]:
-    """Least and greatest value of a column, found by the database itself; ``quote`` encloses its identifiers."""
-    stored = spark.read.format("jdbc").options(**dict(options)).load().columns
-    name = quote + next(c for c in stored if c.lower() == column.lower()) + quote
-    bounds = f"(select min({name}) as low_value, max({name}) as high_value from {options['dbtable']}) bounds"
-    return tuple(spark.read.format("jdbc").options(**{**options, "dbtable": bounds}).load().first())
+def stored_name(columns: Sequence[str], name: str, quote: str = '"') -> str:
+    """A column as its database spells it, in quotes; databases fold identifiers to one case."""
+    return quote + next(c for c in columns if c.lower() == name.lower()) + quote
+
+
+def ending_predicates(column: str, connections: int, endings: str = "0123456789") -> list[str]:
+    """Conditions that share rows out by the last character of ``column``; each row, NULL or not, meets exactly one.
+
+    They use nothing but LIKE, so any database can evaluate them.  Keys that end
+    otherwise than expected are all read by the last condition.
+    """
+    def ends(part: str) -> str:
+        return " OR ".join(f"{column} LIKE '%{e}'" for e in part)
+
+    parts = [endings[i::connections - 1] for i in range(min(connections - 1, len(endings)))]
+    return [f"({ends(p)})" for p in parts] + [f"({column} IS NULL OR NOT ({ends(endings)}))"] if parts else ["1 = 1"]
 
 
 def jdbc_options_from_conf(spark: SparkSession, prefix: str = "spark.dimloom.jdbc.") -> dict[str, str]:

@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimloom.functions.time import ntz_literal
-from dimloom.functions import derive as D
-from dimloom.functions.derive import derive_columns
 from dimloom.functions.text import norm_key
 from dimloom.operators.compare import EXACT, comparison_struct, differs
 from dimloom.operators.keys import assign_surrogate_keys
@@ -73,17 +71,8 @@ def upsert_change_stream(changes: DataFrame, root: str, spec: TableSpec = CUSTOM
             EXACT,
         )
         j = j.withColumn("_newer", newer).withColumn("_rewrite", rewrite).persist()
-        derived = derive_columns(ntz_literal(as_of))
-
-        def s_derived(name: str):
-            sub = {c: F.col(f"s.{c}") for c in spec.copied}
-            return {
-                "full_name": D.full_name(sub["first_name"], sub["last_name"]),
-                "age": D.age_years(sub["date_of_birth"], ntz_literal(as_of)),
-                "income_category": D.income_category(sub["annual_income"]),
-                "customer_segment": D.customer_segment(sub["total_purchase_amount"]),
-                "is_active": D.is_active(sub["account_status"]),
-            }[name]
+        derived = spec.derive(ntz_literal(as_of), F.col)
+        from_source = spec.derive(ntz_literal(as_of), lambda c: F.col(f"s.{c}"))
 
         kept_cols = []
         for f in schema.fields:
@@ -97,7 +86,7 @@ def upsert_change_stream(changes: DataFrame, root: str, spec: TableSpec = CUSTOM
             elif c == spec.load_date:
                 kept_cols.append(F.when(F.col("_rewrite"), ntz_literal(as_of)).otherwise(F.col(f"d.{c}")).alias(c))
             elif c in derived:
-                kept_cols.append(F.when(F.col("_rewrite"), s_derived(c)).otherwise(F.col(f"d.{c}")).alias(c))
+                kept_cols.append(F.when(F.col("_rewrite"), from_source[c]).otherwise(F.col(f"d.{c}")).alias(c))
             else:
                 kept_cols.append(F.when(F.col("_rewrite"), F.col(f"s.{c}")).otherwise(F.col(f"d.{c}")).alias(c))
         kept = j.filter(in_d).select(*kept_cols)
