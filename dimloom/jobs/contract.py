@@ -17,6 +17,7 @@ from dimloom.functions.text import norm_key
 from dimloom.jobs.refresh import refreshed
 from dimloom.operators import contract as K
 from dimloom.operators import checks as CK
+from dimloom.operators.check_suite import Check, count_where, run_checks
 from dimloom.operators.checks import status_domain_violation
 from dimloom.operators.runlog import FAILED, STARTED, run_log
 from dimloom.plans.extracts import BATCH, ExtractHistory
@@ -190,43 +191,50 @@ def dimension_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select("customer_key", "customer_id", drifted.alias("drifted")).filter(F.size("drifted") > 0)
 
 
+# Made from the stored tables by ``checked_tables``; every expected value is 0.
 CHECKS = (
-    (1, "Row Counts", "staged_vs_source", "Critical", "Rows of the newest accepted extract minus rows staged from it", "source rows - staged rows = 0"),
-    (2, "Row Counts", "staged_keys_missing", "Critical", "Staged business keys with no dimension row", "left anti join of staged keys to the dimension is empty"),
-    (3, "Duplicates", "business_key", "Critical", "Normalised business keys held by more than one dimension row", "group by lower(rtrim(customer_id)) having count > 1"),
-    (4, "Duplicates", "surrogate_key", "Critical", "Surrogate keys held by more than one dimension row", "group by customer_key having count > 1"),
-    (5, "NULL Checks", "null_business_key", "High", "Dimension rows without a business key", "customer_id is null"),
-    (6, "NULL Checks", "null_load_date", "High", "Dimension rows without a load date", "load_date is null"),
-    (7, "Transformations", "derived_mismatch", "High", "Rows whose stored derived columns differ from the rules at the newest load", "any derived column differs"),
-    (8, "ETL Audit", "failed_steps", "Medium", "Run-log steps that ended Failed", "status = 'Failed'"),
-    (9, "ETL Audit", "open_steps", "Low", "Run-log steps that never closed", "status = 'Started'"),
-    (10, "Data Quality", "status_domain", "Medium", "Dimension rows with an account status outside the domain", "lower(rtrim(account_status)) not in domain"),
+    (Check(1, "Row Counts", "staged_vs_source", "Critical", "load", "sum(source_rows) - sum(staged_rows)"), "Rows of the newest accepted extract minus rows staged from it", "source rows - staged rows = 0"),
+    (Check(2, "Row Counts", "staged_keys_missing", "Critical", "keys", count_where("source_rows > 0 and dimension_rows = 0")), "Staged business keys with no dimension row", "every source key is among the dimension's"),
+    (Check(3, "Duplicates", "business_key", "Critical", "keys", count_where("dimension_rows > 1")), "Normalised business keys held by more than one dimension row", "group by lower(rtrim(customer_id)) having count > 1"),
+    (Check(4, "Duplicates", "surrogate_key", "Critical", "surrogates", count_where("dimension_rows > 1")), "Surrogate keys held by more than one dimension row", "group by customer_key having count > 1"),
+    (Check(5, "NULL Checks", "null_business_key", "High", "dimension", count_where("customer_id is null")), "Dimension rows without a business key", "customer_id is null"),
+    (Check(6, "NULL Checks", "null_load_date", "High", "dimension", count_where("load_date is null")), "Dimension rows without a load date", "load_date is null"),
+    (Check(7, "Transformations", "derived_mismatch", "High", "dimension", count_where("derived_differs")), "Rows whose stored derived columns differ from the rules at the newest load", "any derived column differs"),
+    (Check(8, "ETL Audit", "failed_steps", "Medium", "log", count_where(f"status = '{FAILED}'")), "Run-log steps that ended Failed", "status = 'Failed'"),
+    (Check(9, "ETL Audit", "open_steps", "Low", "log", count_where(f"status = '{STARTED}'")), "Run-log steps that never closed", "status = 'Started'"),
+    (Check(10, "Data Quality", "status_domain", "Medium", "dimension", count_where("status_outside")), "Dimension rows with an account status outside the domain", "lower(rtrim(account_status)) not in domain"),
 )
 
 
-def observe_checks(source: DataFrame, staged: DataFrame, dim: DataFrame, log: DataFrame, as_of) -> dict[int, int]:
-    """What each of ``CHECKS`` counts, by its number: the newest extract, its staged rows, the dimension and the run log."""
+def checked_tables(source: DataFrame, staged: DataFrame, dim: DataFrame, log: DataFrame, as_of) -> dict[str, DataFrame]:
+    """What ``CHECKS`` run on: the newest extract and its staged rows, the dimension with flags, its keys, and the run log."""
     derived = D.derive_columns(F.to_date(ntz_literal(as_of)))
     differs = F.lit(False)
     for c in CUSTOMER.derived:
         differs = differs | ~F.col(c).eqNullSafe(derived[c])
-    rows = dim.agg(
-        F.count_if(F.col("customer_id").isNull()).alias("5"),
-        F.count_if(F.col("load_date").isNull()).alias("6"),
-        F.count_if(differs).alias("7"),
-        F.count_if(F.coalesce(status_domain_violation(), F.lit(False))).alias("10"),
-    ).first()
-    steps = log.agg(F.count_if(F.col("status") == FAILED).alias("8"), F.count_if(F.col("status") == STARTED).alias("9")).first()
-    twice = CK.check_duplicates(dim).first()
-    keys = source.select(norm_key("customer_id").alias("k")).distinct()
+
+    def rows(df: DataFrame, side: str, *columns: F.Column) -> DataFrame:
+        return df.select(*columns, *[F.lit(int(side == s)).alias(f"{s}_rows") for s in ("source", "staged", "dimension")])
+
+    key = norm_key("customer_id").alias("k")
+    keys = rows(source, "source", key).unionByName(rows(dim, "dimension", key)).where("k is not null")
     return {
-        1: source.count() - staged.count(),
-        2: keys.join(dim.select(norm_key("customer_id").alias("k")), "k", "left_anti").count(),
-        3: twice["duplicate_business_keys"], 4: twice["duplicate_surrogate_keys"],
-        **{int(n): count for figures in (rows, steps) for n, count in figures.asDict().items()},
+        "load": rows(source, "source").unionByName(rows(staged, "staged")),
+        "keys": keys.groupBy("k").agg(F.sum("source_rows").alias("source_rows"), F.sum("dimension_rows").alias("dimension_rows")),
+        "surrogates": dim.groupBy("customer_key").agg(F.count("*").alias("dimension_rows")),
+        "dimension": dim.select(
+            "customer_id", "load_date", differs.alias("derived_differs"), F.coalesce(status_domain_violation(), F.lit(False)).alias("status_outside")
+        ),
+        "log": log,
     }
 
 
+def observe_checks(source: DataFrame, staged: DataFrame, dim: DataFrame, log: DataFrame, as_of) -> dict[int, int]:
+    """What each of ``CHECKS`` counts, by its number."""
+    report = run_checks(checked_tables(source, staged, dim, log, as_of), [c for c, *_ in CHECKS])
+    return {r["check_number"]: r["observed"] or 0 for r in report.collect()}
+
+
 def run_health_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The preset checks of the customer load, one report row each, on what a refresh staged and loaded."""
     r = refreshed(spark, data_dir, "run_health_checks")
@@ -236,8 +244,8 @@ def run_health_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     as_of = dt.datetime.fromisoformat(newest.details["extracted_at"]) if newest else None
     observed = observe_checks(source, staged, r.current_dimension(), run_log(read_table(spark, data_dir, EVENTS)), as_of)
     rows = [
-        (n, cat, name, sev, 0, int(observed[n]), int(observed[n]) == 0, desc, rule, "Every load")
-        for n, cat, name, sev, desc, rule in CHECKS
+        (c.number, c.category, c.name, c.severity, c.expected, observed[c.number], observed[c.number] == c.expected, description, rule, "Every load")
+        for c, description, rule in CHECKS
     ]
     return spark.createDataFrame(
         rows,
