@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dimloom.operators import changes as CH
-from dimloom.plans.incremental import run_incremental
+from dimloom.plans.incremental import run_incremental, split_quarantine
 from dimloom.sources.tables import read_table
 from dimloom.workspace import new_work_dir
 
@@ -34,3 +34,8 @@ def top_changed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_change_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_incremental(_changes(spark, data_dir), new_work_dir(spark, "incremental_change_upsert"))
+
+
+def late_image_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day, how many change images the incremental upsert drops as stale."""
+    return CH.late_image_effect(split_quarantine(_changes(spark, data_dir))[0])

@@ -21,9 +21,10 @@ from dimloom.operators.check_suite import Check, count_where, run_checks
 from dimloom.operators.checks import status_domain_violation
 from dimloom.operators.runlog import FAILED, STARTED, run_log
 from dimloom.plans.extracts import BATCH, ExtractHistory
+from dimloom.plans.profile import RunningProfile
 from dimloom.sources.tables import read_table
 from dimloom.spec import CUSTOMER
-from dimloom.workspace import ensure_rdd_checkpoint_dir
+from dimloom.workspace import ensure_rdd_checkpoint_dir, new_work_dir
 
 SNAPSHOTS = "crm_snapshots"
 EVENTS = "etl_log_events"
@@ -132,10 +133,17 @@ def approx_profile_columns(spark: SparkSession, data_dir: str, rsd: float = 0.01
     return spark.createDataFrame(rows, "column_name string, distinct_estimate double")
 
 
+def running_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each extract, the profile of all source columns so far."""
+    snapshots = read_table(spark, data_dir, SNAPSHOTS)
+    profile = RunningProfile(spark, new_work_dir(spark, "column_profile"))
+    for extract_id in sorted(r[0] for r in snapshots.select(BATCH).distinct().collect()):
+        profile.add(snapshots.filter(F.col(BATCH) == extract_id), extract_id)
+    return profile.profiles(BATCH)
+
+
 def measure_data_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole measured contract, saved; returns one row per section with its row count."""
-    from dimloom.workspace import new_work_dir
-
     root = new_work_dir(spark, "data_contract")
     load = _Load(spark, data_dir)
     sections = {

@@ -14,7 +14,7 @@ from dimloom.functions import derive as D
 from dimloom.functions.text import norm_key
 from dimloom.operators import constraints as C
 from dimloom.operators.compare import EXACT
-from dimloom.operators.history import INSERT, UPDATE
+from dimloom.operators.history import INSERT, UPDATE, row_versions
 from dimloom.plans.extracts import BATCH, ExtractHistory
 from dimloom.sources import tables as TB
 from dimloom.sources.tables import read_table
@@ -200,3 +200,8 @@ def segment_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     from dimloom.operators.checks import segment_band_summary as summary
 
     return summary(_history(spark, data_dir).final_dimension())
+
+
+def dimension_history_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version each customer's dimension row has had, and what each load changed."""
+    return row_versions(ExtractHistory(_snapshots(spark, data_dir)).facts)

@@ -106,3 +106,27 @@ def write_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
     root = new_work_dir(spark, "contracts")
     return write(_docs(spark, data_dir), root)
+
+
+def column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source and target columns of every mapping row in each script's newest document."""
+    return DOC.column_lineage(_docs(spark, data_dir))
+
+
+def documentation_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded scripts without an up-to-date mapping document."""
+    scripts = TB.scan_text_files(read_table(spark, data_dir, SCRIPTS), keep=("modification_time",)).filter(F.col("error").isNull())
+    return DOC.documentation_backlog(scripts, _unwrapped(spark, data_dir))
+
+
+# A short prompt: the layout to follow, then the script.
+LAYOUT_TEMPLATE = "{reference_content}\n{sql_content}"
+
+
+def prompts_with_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One prompt for each uploaded script, with a sample workbook as its layout; the samples take turns."""
+    scripts = scan_text_files(spark, data_dir).filter(F.col("error").isNull())
+    layouts = read_table(spark, data_dir, LAYOUTS)
+    pairs = DOC.pair_in_turn(scripts, layouts, "file_id", "sample_id")
+    chosen = scripts.join(pairs, "file_id").join(DOC.render_markdown_tables(layouts), "sample_id", "left")
+    return DOC.fill_template(chosen, LAYOUT_TEMPLATE, F.col("markdown"), keep=("file_id", "sample_id"))

@@ -65,3 +65,33 @@ def top_changed_customers(changes: DataFrame, k: int = 10) -> DataFrame:
     # At most k rows remain, so ranking them in one partition is free.
     w = Window.orderBy(F.desc("images"), F.asc("key_norm"))
     return top.select(F.row_number().over(w).alias("rank"), "key_norm", "images")
+
+
+def late_image_effect(valid: DataFrame) -> DataFrame:
+    """Per arrival day, the images that came too late to be applied.
+
+    ``valid`` holds change images with a key and fitting values. An image is
+    stale if one at least as new (NULL is older than any time and equal to
+    NULL) arrived for its customer on an earlier day; one that had arrived
+    before itself is a repeat and not counted. ``dropped_customers`` are those
+    whose images of a day are all stale.
+    """
+    rows = valid.select(
+        F.to_date("received_at").alias("arrival_date"), norm_key("customer_id").alias("key_norm"), "change_id", "last_modified_date"
+    )
+    days = rows.groupBy("key_norm", "arrival_date").agg(F.max("last_modified_date").alias("newest"))
+    earlier = Window.partitionBy("key_norm").orderBy("arrival_date").rowsBetween(Window.unboundedPreceding, -1)
+    before = days.select("key_norm", "arrival_date", F.max("newest").over(earlier).alias("newest_before"), (F.count("*").over(earlier) > 0).alias("seen"))
+    first = rows.groupBy("change_id").agg(F.min("arrival_date").alias("first_day"))
+    stale = F.col("seen") & (F.col("last_modified_date").isNull() | F.coalesce(F.col("last_modified_date") <= F.col("newest_before"), F.lit(False)))
+    images = (
+        rows.distinct().join(first, "change_id").where("arrival_date = first_day").join(before, ["key_norm", "arrival_date"])
+        .groupBy("arrival_date", "key_norm", "change_id").agg(F.max(stale).alias("stale"), F.min(stale).alias("all_stale"))
+    )
+    customers = images.groupBy("arrival_date", "key_norm").agg(F.min("all_stale").alias("dropped")).groupBy("arrival_date").agg(
+        F.count_if("dropped").alias("dropped_customers")
+    )
+    counts = images.groupBy("arrival_date").agg(
+        F.count_distinct("change_id").alias("images"), F.count_distinct(F.when(F.col("stale"), F.col("change_id"))).alias("stale_images")
+    )
+    return counts.join(customers, "arrival_date").select("arrival_date", "images", "stale_images", "dropped_customers")

@@ -14,11 +14,13 @@ every step parses text with built-in JSON functions:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimloom.operators.keys import assign_surrogate_keys
+
 # Envelope keys that may wrap the document, in priority order.
 ENVELOPE_KEYS = ("response", "result", "text", "content", "output", "answer", "message", "data")
 
@@ -212,7 +214,7 @@ def key_forms(record: Column) -> Column:
     )
 
 
-def resolve_field(forms: Column, header: str | Column) -> Column:
+def resolve_field(forms: Column, header: str | Column, alias: str | None = None) -> Column:
     """Value of ``header`` among a record's ``key_forms``; '' when nothing matches.
 
     Tiers, first tier with a matching key wins even when its value is null,
@@ -220,7 +222,8 @@ def resolve_field(forms: Column, header: str | Column) -> Column:
     (2) its snake form; (3) a key equal to the header ignoring case, or whose
     lower-cased form with spaces as '_' equals the snake form; (4) a key,
     lower-cased with '_' as space, contained in or containing the
-    lower-cased header.
+    lower-cased header; (5) with ``alias``, a key that equals it once
+    lower-cased and without spaces and '_'.
     """
     h = F.lit(header) if isinstance(header, str) else header
     s, low = snake_col(h), F.lower(h)
@@ -230,6 +233,8 @@ def resolve_field(forms: Column, header: str | Column) -> Column:
         lambda e: (e["lower"] == low) | (e["underscored"] == s),
         lambda e: F.contains(low, e["spaced"]) | F.contains(e["spaced"], low),
     ]
+    if alias is not None:
+        tiers.append(lambda e: F.replace(e["underscored"], F.lit("_"), F.lit("")) == alias)
     matched = F.coalesce(*[F.get(F.filter(forms, t), 0) for t in tiers])
     return F.coalesce(matched["value"], F.lit(""))
 
@@ -247,11 +252,8 @@ def resolve_fields(elements: DataFrame, keep: Sequence[str] = ("reply_id",)) ->
     """
     sheet = _by_section([(sec, F.lit(name)) for sec, (name, _) in SHEETS.items()])
     headers = _by_section([(sec, F.array(*[F.lit(h) for h in hs])) for sec, (_, hs) in SHEETS.items()])
-    rec = F.from_json(
-        F.when(json_kind(F.try_parse_json("element")) == "object", F.col("element")), "map<string,string>"
-    )
     return (
-        elements.withColumn("_forms", key_forms(rec))
+        elements.withColumn("_forms", record_forms())
         .select(
             *keep, "section", sheet[F.col("section")].alias("sheet"), "position",
             F.transform(headers[F.col("section")], lambda h: resolve_field(F.col("_forms"), h)).alias("cells"),
@@ -259,6 +261,63 @@ def resolve_fields(elements: DataFrame, keep: Sequence[str] = ("reply_id",)) ->
     )
 
 
+def record_forms(element: str = "element") -> Column:
+    """``key_forms`` of a section element; NULL if it is not an object."""
+    is_object = json_kind(F.try_parse_json(element)) == "object"
+    return key_forms(F.from_json(F.when(is_object, F.col(element)), "map<string,string>"))
+
+
+def resolve_columns(elements: DataFrame, columns: Mapping[str, tuple[str, str]], keep: Sequence[str]) -> DataFrame:
+    """One text column for each entry of ``columns``: the element's value of its header, also found by its alias."""
+    forms = elements.withColumn("_forms", record_forms())
+    return forms.select(*keep, *[resolve_field(F.col("_forms"), header, alias).alias(name) for name, (header, alias) in columns.items()])
+
+
+# Columns of a mapping table: the sheet's header, and the caller's alias for keys that differ from it too much.
+LINEAGE = {
+    "mapping_no": ("#", "mappingnumber"),
+    "source_column": ("Source Column", "sourcecolumn"),
+    "target_column": ("Target Column", "targetcolumn"),
+    "mapping_type": ("Mapping Type", "mappingtype"),
+    "mapping_rule": ("Mapping Rule / Logic", "mappingrule"),
+}
+
+
+def newest_documents(docs: DataFrame) -> DataFrame:
+    """The newest document of each script (``file_id``): latest request, then greatest reply_id."""
+    newest = F.max(F.struct("requested_at", "reply_id", "payload")).alias("_d")
+    return docs.groupBy("file_id").agg(newest).select("file_id", "_d.*")
+
+
+def column_lineage(docs: DataFrame, aliases: Mapping[str, tuple[str, str]] = LINEAGE) -> DataFrame:
+    """Which source column feeds which target column in every script's newest document."""
+    elements = explode_sections(newest_documents(docs), keep=("file_id",), sections=("mapping",))
+    return resolve_columns(elements, aliases, keep=("file_id", "position"))
+
+
+def documentation_backlog(scripts: DataFrame, replies: DataFrame) -> DataFrame:
+    """Scripts that need a new document, and why.
+
+    ``scripts`` has file_id, path and modification_time; ``replies`` are
+    unwrapped generator replies. A script needs one if none was ever requested
+    (``never_requested``), if no reply was usable (``no_usable_reply``) or if it
+    changed after its last usable one was requested (``script_changed``).
+    """
+    usable = F.coalesce(F.col("payload_kind") == "object", F.lit(False))
+    answered = replies.groupBy("file_id").agg(
+        F.count_distinct(F.when(~usable, F.col("reply_id"))).alias("failed_replies"),
+        F.max(F.when(usable, F.col("requested_at"))).alias("documented_at"),
+        F.lit(True).alias("_requested"),
+    )
+    reason = (
+        F.when(F.col("_requested").isNull(), "never_requested")
+        .when(F.col("documented_at").isNull(), "no_usable_reply")
+        .when(F.col("modification_time") > F.col("documented_at"), "script_changed")
+    )
+    joined = scripts.join(answered, "file_id", "left").withColumn("reason", reason).where("reason IS NOT NULL")
+    return joined.select("file_id", "path", "reason", F.coalesce("failed_replies", F.lit(0)).cast("bigint").alias("failed_replies"), "documented_at")
+
+
 def flag_rows(resolved: DataFrame) -> DataFrame:
     """Mark Target Data rows typed Transformed and Mapping rows typed Transformation, ignoring case."""
     flag = F.lit(False)
@@ -319,7 +378,19 @@ def render_markdown_tables(rows: DataFrame, doc: str = "sample_id") -> DataFrame
 FALLBACK_REFERENCE = "No reference document provided. Use the default structure described above."
 
 
-def fill_template(scripts: DataFrame, template: str, reference: Column | None = None) -> DataFrame:
+def pair_in_turn(left: DataFrame, right: DataFrame, left_id: str, right_id: str) -> DataFrame:
+    """(left_id, right_id): ids of ``left`` in ascending order take those of ``right`` in turn, starting over after the last.
+
+    Places in the order come from range partitions and their sizes, so neither
+    table is sorted in one task. With an empty ``right``, its id is NULL.
+    """
+    places = assign_surrogate_keys(right.select(right_id).distinct(), [right_id], "_place")
+    total = places.count()
+    turn = (F.col("_place") - 1) % max(total, 1) + 1
+    return assign_surrogate_keys(left.select(left_id), [left_id], "_place").withColumn("_place", turn).join(places, "_place", "left").select(left_id, right_id)
+
+
+def fill_template(scripts: DataFrame, template: str, reference: Column | None = None, keep: Sequence[str] = ("file_id",)) -> DataFrame:
     """One prompt per script: ``{sql_content}`` first, then ``{reference_content}``, both literal.
 
     A ``{reference_content}`` token inside a script is replaced too, because
@@ -327,4 +398,4 @@ def fill_template(scripts: DataFrame, template: str, reference: Column | None =
     """
     ref = F.lit(FALLBACK_REFERENCE) if reference is None else F.coalesce(F.nullif(reference, F.lit("")), F.lit(FALLBACK_REFERENCE))
     prompt = F.replace(F.replace(F.lit(template), F.lit("{sql_content}"), F.col("text")), F.lit("{reference_content}"), ref)
-    return scripts.select("file_id", prompt.alias("prompt"))
+    return scripts.select(*keep, prompt.alias("prompt"))

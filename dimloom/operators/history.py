@@ -157,3 +157,23 @@ def expand_over_loads(facts: DataFrame, loads: list[Load], batch: str = "extract
 def final_state(facts: DataFrame) -> DataFrame:
     """Each key's row after the last load."""
     return facts.filter(F.col("_next_ord").isNull())
+
+
+def row_versions(facts: DataFrame, spec: TableSpec = CUSTOMER, batch: str = "extract_id") -> DataFrame:
+    """Every version of every dimension row, as the load that wrote it left it.
+
+    ``version`` counts from 1; ``replaced_by`` is the load that overwrote it
+    (NULL: current); ``changed`` names the copied columns that differ from the
+    version before. A key has at most one version per load, so the window is small.
+    """
+    order = Window.partitionBy("key_norm").orderBy("_ord")
+    copied = sorted(spec.non_key_copied)
+    before = F.lag(F.struct(*copied)).over(order)
+    written = facts.filter(F.col("action").isin(INSERT, UPDATE)).withColumns({
+        "version": F.row_number().over(order), "replaced_by": F.lead(batch).over(order), "_before": before,
+    })
+    differing = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col("_before")[c]), F.lit(c)) for c in copied]))
+    return written.select(
+        spec.surrogate_key, "version", batch, "replaced_by", F.when(F.col("version") > 1, differing).alias("changed"),
+        *[c for c in spec.dimension_columns if c != spec.surrogate_key],
+    )

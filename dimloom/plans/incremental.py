@@ -20,11 +20,15 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dimloom.functions.text import norm_key
 from dimloom.operators.constraints import NULL_KEY, TOO_LONG, any_too_long
-from dimloom.operators.history import Load, final_state, replay_loads
-from dimloom.spec import CUSTOMER, TableSpec
+from dimloom.operators.history import INSERT, UPDATE, Load, expand_over_loads, final_state, replay_loads
+from dimloom.operators.merge import scd1_merge
+from dimloom.plans.runlog_writer import RunLogWriter, Step
+from dimloom.sources.snapshots import SnapshotStore
+from dimloom.spec import CUSTOMER, TableSpec, dimension_schema
 
 BATCH = "batch_date"
 
@@ -58,9 +62,13 @@ def newest_per_batch(valid: DataFrame, spec: TableSpec = CUSTOMER) -> DataFrame:
 def kept_images(best: DataFrame) -> DataFrame:
     """Drop a batch's image unless it is newer than all earlier batches' images of the key."""
     w = Window.partitionBy("key_norm").orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -1)
-    marked = best.withColumn("_newest_before", F.max("last_modified_date").over(w))
-    keep = F.col("_newest_before").isNull() | (F.col("last_modified_date") > F.col("_newest_before"))
-    return marked.filter(keep).drop("_newest_before")
+    marked = best.withColumns({"_before": F.max("last_modified_date").over(w), "_first": F.count("*").over(w) == 0})
+    return marked.filter(F.col("_first") | newer("last_modified_date", "_before")).drop("_before", "_first")
+
+
+def newer(time: str, than: str) -> F.Column:
+    """``time`` is later; NULL is earlier than any time and equal to NULL, so an undated image never replaces another."""
+    return F.col(time).isNotNull() & (F.col(than).isNull() | (F.col(time) > F.col(than)))
 
 
 @dataclass
@@ -93,28 +101,46 @@ class ChangeLogHistory:
 
 
 def run_incremental(changes: DataFrame, root: str, spec: TableSpec = CUSTOMER) -> DataFrame:
-    """Backfill the change log: quarantine, per-batch counts, newest applied image per key, final snapshot.
+    """Backfill the change log: what ``DailyChangeLoad`` would have written day by day, in one replay.
 
     Writes under ``root``: ``quarantine`` (rows with their reason),
-    ``batches`` (per batch date: inserts and updates), ``applied`` (per key the
-    newest applied last_modified_date) and ``dimension`` (the dimension after
-    the last batch).  Returns the dimension read back.
+    ``dimension`` (a snapshot per batch), ``applied`` (per key the newest
+    applied last_modified_date) and ``run_log`` (each batch with its inserts and
+    updates). Returns the dimension after the last batch, read back.
     """
-    from dimloom.operators.history import INSERT, UPDATE
-
     h = ChangeLogHistory(changes, spec)
     spark = changes.sparkSession
     h.quarantine.write.mode("errorifexists").parquet(f"{root}/quarantine")
-    facts = h.facts().persist()
-    facts.groupBy(BATCH).agg(
-        F.count_if(F.col("action") == INSERT).alias("inserts"),
-        F.count_if(F.col("action") == UPDATE).alias("updates"),
-    ).write.mode("errorifexists").parquet(f"{root}/batches")
-    h.kept().groupBy("key_norm").agg(F.max("last_modified_date").alias("applied_last_modified")).write.mode(
-        "errorifexists").parquet(f"{root}/applied")
-    final_state(facts).select(*spec.dimension_columns).write.mode("errorifexists").parquet(f"{root}/dimension")
+    store = SnapshotStore(spark, f"{root}/dimension", dimension_schema(spec), sort_by=(spec.surrogate_key,))
+    if not h.loads:
+        return store.empty()
+    # Read by the replay and for the newest images: worked out once.
+    h.kept().write.parquet(f"{root}/kept")
+    kept = spark.read.parquet(f"{root}/kept")
+    kept.groupBy("key_norm").agg(F.max("last_modified_date").alias("applied_last_modified")).write.parquet(f"{root}/applied")
+    facts = replay_loads(kept, h.loads, spec, batch=BATCH).persist()
+    counts = {r[BATCH]: r for r in facts.groupBy(BATCH).agg(
+        F.count_if(F.col("action") == INSERT).alias("inserts"), F.count_if(F.col("action") == UPDATE).alias("updates"),
+    ).collect()}
+
+    log, rows, size = RunLogWriter(spark, f"{root}/run_log"), {}, 0
+    run_id = log.next_id()
+    for load in h.loads:
+        found = counts.get(load.batch_id)
+        inserts, updates = (found["inserts"], found["updates"]) if found else (0, 0)
+        size += inserts
+        rows[batch_number(load.batch_id)] = size
+        step = Step(log, run_id, f"usp_LoadDim{spec.name}", f"Batch {load.batch_id.isoformat()}")
+        step.success(rows=inserts + updates, step_name=f"Inserts: {inserts}, Updates: {updates}")
+    after = expand_over_loads(facts, h.loads, BATCH).withColumn(BATCH, F.date_format(BATCH, "yyyyMMdd").cast("int"))
+    store.write_history(after, BATCH, rows)
+    log.flush()
     facts.unpersist()
-    return spark.read.parquet(f"{root}/dimension")
+    return store.read(store.latest())
+
+
+def batch_number(day: dt.date) -> int:
+    return int(day.strftime("%Y%m%d"))
 
 
 class DailyChangeLoad:
@@ -126,11 +152,6 @@ class DailyChangeLoad:
     """
 
     def __init__(self, spark, root: str, spec: TableSpec = CUSTOMER):
-        from dimloom.plans.runlog_writer import RunLogWriter
-        from dimloom.sources.snapshots import SnapshotStore
-        from dimloom.spec import dimension_schema
-        from pyspark.sql import types as T
-
         self.spark, self.spec = spark, spec
         self.dimension = SnapshotStore(spark, f"{root}/dimension", dimension_schema(spec))
         self.applied = SnapshotStore(spark, f"{root}/applied", T.StructType([
@@ -141,23 +162,21 @@ class DailyChangeLoad:
 
     def apply_day(self, changes: DataFrame, day: dt.date) -> tuple[int, int]:
         """Apply the images that arrived on ``day`` (as of the next midnight); returns (inserts, updates)."""
-        from dimloom.operators.merge import scd1_merge
-        from dimloom.plans.runlog_writer import Step
-
         run_id = self.log.next_id()
         step = Step(self.log, run_id, "usp_LoadDimCustomer", f"Batch {day.isoformat()}")
         self.log.flush()
         try:
             batch = changes.filter(F.to_date("received_at") == F.lit(day))
             valid, bad = split_quarantine(batch, self.spec)
-            batch_no = int(day.strftime("%Y%m%d"))
+            batch_no = batch_number(day)
             if batch_no not in {s.last_batch for s in self.quarantine.snapshots()}:
                 self.quarantine.write(bad, last_batch=batch_no)
             best = newest_per_batch(valid, self.spec)
             applied_snap, dim_snap = self.applied.latest(), self.dimension.latest()
             applied = self.applied.read(applied_snap) if applied_snap else self.applied.empty()
-            kept = best.join(applied, "key_norm", "left").filter(
-                F.col("applied_last_modified").isNull() | (F.col("last_modified_date") > F.col("applied_last_modified"))
+            known = applied.withColumn("_known", F.lit(True))
+            kept = best.join(known, "key_norm", "left").filter(
+                F.col("_known").isNull() | newer("last_modified_date", "applied_last_modified")
             )
             dim = self.dimension.read(dim_snap) if dim_snap else self.dimension.empty()
             as_of = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())

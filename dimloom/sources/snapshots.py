@@ -175,3 +175,20 @@ class SnapshotStore:
         if before_publish is not None:
             before_publish()
         return self.publish(copy, details=details)
+
+    def write_history(self, df: DataFrame, batch: str, rows: Mapping[int, int]) -> None:
+        """Write the snapshots of several batches in one pass and publish them together.
+
+        ``df`` holds the rows of every snapshot, with its whole-number batch in
+        column ``batch``; ``rows`` gives each batch's row count, in order.
+        """
+        latest, token = self.latest(), uuid.uuid4().hex[:8]
+        version = (latest.version + 1) if latest else 1
+        folder = f"{self.root}/data/snapshot_version={version:08d}-{token}"
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], F.col(batch).cast("int").alias("snapshot_batch"))
+        # Ranges keep a batch's rows in few files without putting a whole snapshot into one task.
+        out.repartitionByRange(n, "snapshot_batch", *self.sort_by).write.partitionBy("snapshot_batch").parquet(folder)
+        self.publish(*[
+            StoredCopy(version + at, token, f"{folder}/snapshot_batch={b}", b, count, {}) for at, (b, count) in enumerate(rows.items())
+        ])

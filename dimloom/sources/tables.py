@@ -106,7 +106,7 @@ def jdbc_options_from_conf(spark: SparkSession, prefix: str = "spark.dimloom.jdb
     return opts
 
 
-def scan_text_files(files: DataFrame, suffix: str = ".sql", max_bytes: int = SIZE_CAP) -> DataFrame:
+def scan_text_files(files: DataFrame, suffix: str = ".sql", max_bytes: int = SIZE_CAP, keep: Sequence[str] = ()) -> DataFrame:
     """Keep files whose path ends with ``suffix`` (ignoring case) within the size cap, decoded as UTF-8.
 
     ``files`` has the shape of Spark's ``binaryFile`` source (path, length,
@@ -122,6 +122,7 @@ def scan_text_files(files: DataFrame, suffix: str = ".sql", max_bytes: int = SIZ
         "path",
         text.alias("text"),
         F.when(text.isNull(), F.lit(INVALID_UTF8)).alias("error"),
+        *keep,
     )
 
 

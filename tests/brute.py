@@ -183,13 +183,11 @@ def change_batches(pdf):
                 best[k] = (rank, r)
         kept = []
         for k, (rank, r) in best.items():
-            prev = newest.get(k)
-            if prev is None or (r["last_modified_date"] is not None and r["last_modified_date"] > prev):
+            # NULL is earlier than any time and equal to NULL.
+            prev, date = newest.get(k), r["last_modified_date"]
+            if k not in newest or (date is not None and (prev is None or date > prev)):
                 kept.append(r)
-            if r["last_modified_date"] is not None and (prev is None or r["last_modified_date"] > prev):
-                newest[k] = r["last_modified_date"]
-            elif prev is None:
-                newest.setdefault(k, None)
+                newest[k] = date
         as_of = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
         out.append((day, as_of, kept))
     return out
