@@ -12,7 +12,7 @@ from dimloom.llm.chat import ChatCodec, escape, unescape
 from dimloom.llm.components import connected_components
 from dimloom.llm.decontamination import drop_leaking_documents, find_leaks
 from dimloom.llm.line_dedup import remove_repeated_lines
-from dimloom.llm.lm_scoring import COPY, COPY_HALF, copy_shares, score_corpus
+from dimloom.llm.lm_scoring import COPY, COPY_HALF, _subwords, copy_shares, score_corpus, word_beginnings
 from dimloom.llm.main_text import extract_main_text
 from dimloom.llm.pieces import PieceDecoder, PieceEncoder, encode_texts
 from dimloom.llm.quality_classifier import fit_positive_unlabelled, score_quality
@@ -178,14 +178,48 @@ def test_attention_scores_each_id_once_and_sees_no_future():
     rng = np.random.default_rng(4)
     lengths = np.array([1, 130, 12, 60])
     ids = np.resize(np.array([5, 9, 7]), lengths.sum())
-    model = attention.train(ids, lengths, 20, steps=60)
-    whole = model.log_probabilities(ids, lengths)
+    model = attention.AttentionModel(np.bincount(ids, minlength=20), np.arange(20) < 8)
+    model.train(ids, np.roll(ids, 1), 150, 0.3)
+    whole = model.log_probabilities(ids, lengths)[0]
     changed = ids.copy()
     changed[100:131] = rng.integers(0, 20, 31)
-    assert np.allclose(whole[:100], model.log_probabilities(changed, lengths)[:100], atol=1e-4)
+    assert np.allclose(whole[:100], model.log_probabilities(changed, lengths)[0][:100], atol=1e-4)
     assert whole[20:].mean() > -0.5
 
 
+def test_word_probabilities_never_sum_to_more_than_one():
+    """A toy vocabulary: ids 2 to 4 begin words, 5 to 7 go on; all words of up to seven ids after two contexts."""
+    rng = np.random.default_rng(6)
+    begins = np.isin(np.arange(8), [2, 3, 4])
+    model = attention.AttentionModel(np.full(8, 5), begins)
+    text = rng.choice(8, 4000)
+    model.train(text, np.roll(text, 1), 100, 0.3)
+    for context in ([3, 6], [4, 4, 7]):
+        total = []
+        for length in range(1, 8):
+            rest = np.array(np.meshgrid(*[[0, 1, 5, 6, 7]] * (length - 1))).reshape(length - 1, -1).T if length > 1 else np.zeros((1, 0), int)
+            words = np.array([[b, *r] for b in (2, 3, 4) for r in rest])
+            texts = np.column_stack([np.tile(context, (len(words), 1)), words, np.full(len(words), 2)])
+            logs, start = (x.reshape(texts.shape) for x in model.log_probabilities(texts.ravel(), np.full(len(texts), texts.shape[1])))
+            at = len(context)
+            total.append(np.exp(logs[:, at:-1].sum(axis=1) + start[:, -1] - start[:, at]).sum())
+        assert 0.5 < sum(total) <= 1 + 1e-5 and total[-1] < total[0]
+
+
+def test_every_id_has_a_chance_and_all_sum_to_one():
+    model = attention.AttentionModel(np.arange(50), np.arange(50) % 3 == 0)
+    texts = np.array([[7, 9, i] for i in range(50)])
+    logs, begins = (x.reshape(50, 3)[:, 2] for x in model.log_probabilities(texts.ravel(), np.full(50, 3)))
+    assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4) and np.exp(logs)[::3].sum() == pytest.approx(np.exp(begins[0]), abs=1e-4)
+
+
+def test_only_first_ids_begin_words():
+    library = sentencepiece.SentencePieceProcessor(model_proto=jobs.piece_model())
+    words = ["the", "a\u2581b", "\u2581", "\u200b", "x\x00y", "\ufb01", "\u65e5\u672c", "\u2581\u2581"]
+    ids, begins = _subwords(library, [w.encode() for w in words]), word_beginnings(library)
+    assert all(begins[i[0]] and not begins[i[1:]].any() for i in ids) and len(set(map(tuple, ids))) == len(words)
+
+
 def test_scores_of_a_corpus(spark):
     rows = documents(spark, [(i, "the cat sat on the mat " * 5) for i in range(6)] + [(7, "dog"), (8, None), (8, None)])
     got = score_corpus(rows, F.col("doc_id") < 7, jobs.piece_model()).collect()
