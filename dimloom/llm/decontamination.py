@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimloom.llm.text import shingle_hashes, split_words
+from dimloom.llm.text import shingle_hashes, split_words, unused_names
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -131,9 +131,10 @@ def _blocks(items: DataFrame, size: int) -> Iterator[Items]:
 
 
 def find_leaks(
-    documents: DataFrame, items: DataFrame, similarity: float = SIMILARITY, radius: int = RADIUS, block_items: int = BLOCK_ITEMS
+    documents: DataFrame, items: DataFrame, similarity: float = SIMILARITY, radius: int = RADIUS, block_items: int = BLOCK_ITEMS,
+    into: str = "leaks",
 ) -> DataFrame:
-    """Add ``leaks``: for every item found in the text its id, the first word and length of the window, and the similarity."""
+    """Add a column, named by ``into``: for every item found in the text its id, the first word and length of the window, and the similarity."""
     context = documents.sparkSession.sparkContext
 
     def leaks(block: Items) -> Column:
@@ -146,10 +147,11 @@ def find_leaks(
         return F.pandas_udf(find, LEAKS).asNondeterministic()("text")
 
     found = [leaks(block) for block in _blocks(items, block_items)]
-    return documents.withColumn("leaks", F.concat(*found) if found else F.array().cast(LEAKS))
+    return documents.withColumn(into, F.concat(*found) if found else F.array().cast(LEAKS))
 
 
 def drop_leaking_documents(documents: DataFrame, items: DataFrame) -> DataFrame:
     """The documents without any passage of an item, with the columns they came with."""
-    clean = find_leaks(documents, items).where(F.size("leaks") == 0)
+    (leaks,) = unused_names(documents.columns, "leaks")
+    clean = find_leaks(documents, items, into=leaks).where(F.size(leaks) == 0)
     return clean.select(*[F.col(f"`{c}`") for c in documents.columns])

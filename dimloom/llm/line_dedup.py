@@ -29,6 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimloom.llm.text import unused_names
 from dimloom.workspace import new_work_dir
 
 MIN_WORDS = 3
@@ -220,16 +221,19 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS, near_words:
     )
 
 
-def remove_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS, near_words: int = NEAR_WORDS) -> DataFrame:
-    """The documents with their columns, ``text`` without repeated lines, and ``_removed``, the number of lines gone."""
+def remove_repeated_lines(
+    documents: DataFrame, min_words: int = MIN_WORDS, near_words: int = NEAR_WORDS, into: str = "_removed"
+) -> DataFrame:
+    """The documents with their columns, ``text`` without repeated lines, and in ``into`` the number of lines gone."""
+    doc, text_hash, lines_gone = unused_names(documents.columns, "_id", "_hash", "_gone")
     gone = (
-        repeated_lines(documents, min_words, near_words).groupBy("doc_id", "text_hash").agg(F.collect_set("pos").alias("_gone"))
-        .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_gone")
+        repeated_lines(documents, min_words, near_words).groupBy("doc_id", "text_hash").agg(F.collect_set("pos").alias(lines_gone))
+        .select(F.col("doc_id").alias(doc), F.col("text_hash").alias(text_hash), lines_gone)
     )
     joined = documents.join(
-        gone, F.col("doc_id").cast("bigint").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left"
+        gone, F.col("doc_id").cast("bigint").eqNullSafe(F.col(doc)) & (F.xxhash64("text") == F.col(text_hash)), "left"
     )
-    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("_gone", i)), "\n")
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)
+    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains(lines_gone, i)), "\n")
+    text = F.when(F.col(lines_gone).isNull(), F.col("text")).otherwise(kept)
     columns = [text.alias(c) if c == "text" else F.col(f"`{c}`") for c in documents.columns]
-    return joined.select(*columns, F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias("_removed"))
+    return joined.select(*columns, F.when(F.col(lines_gone).isNull(), 0).otherwise(F.size(lines_gone)).alias(into))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimloom.llm.linear import LinearModel, Rows, calibrate, train, training_rows
-from dimloom.llm.text import split_words
+from dimloom.llm.text import split_words, unused_names
 
 WHITE = " \t\n\r\x0b\x0c"
 SYMBOLS = "#*$%&|<>"
@@ -81,8 +81,9 @@ def apply_quality_rules(
     min_words: int = MIN_WORDS,
     max_repeated_percent: int = MAX_REPEATED_PERCENT,
     min_probability: float = MIN_PROBABILITY,
+    into: str = "rules",
 ) -> DataFrame:
-    """Add one struct column ``rules``: the five counts, base_failed, probability and kept."""
+    """Add one struct column, named by ``into``: the five counts, base_failed, probability and kept."""
 
     def judge(texts: pd.Series) -> pd.DataFrame:
         out = pd.DataFrame([text_counts(t) for t in texts], columns=COUNTS).astype("int64")
@@ -93,9 +94,10 @@ def apply_quality_rules(
 
     schema = ", ".join(f"{c} bigint" for c in COUNTS) + ", base_failed boolean, probability double, kept boolean"
     # Nondeterministic only in name: it keeps a filter on the verdict from judging every text twice.
-    return documents.withColumn("rules", F.pandas_udf(judge, schema).asNondeterministic()("text"))
+    return documents.withColumn(into, F.pandas_udf(judge, schema).asNondeterministic()("text"))
 
 
 def keep_good_documents(documents: DataFrame, model: LinearModel | None) -> DataFrame:
     """The rows that pass every rule, with the columns they came with."""
-    return apply_quality_rules(documents.select("*"), model).where("rules.kept").select(*[F.col(f"`{c}`") for c in documents.columns])
+    (rules,) = unused_names(documents.columns, "rules")
+    return apply_quality_rules(documents.select("*"), model, into=rules).where(f"{rules}.kept").select(*[F.col(f"`{c}`") for c in documents.columns])

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimloom.llm.components import connected_components
-from dimloom.llm.text import shingle_hashes, split_words
+from dimloom.llm.text import shingle_hashes, split_words, unused_names
 from dimloom.workspace import ensure_rdd_checkpoint_dir
 
 SHINGLE = 3
@@ -197,11 +197,12 @@ def keep_one_of_each_group(documents: DataFrame, shingle: int = SHINGLE, radius:
     """
     ensure_rdd_checkpoint_dir(documents.sparkSession)
     # Together 128 bits, so that two rows with the same keys are equal.
-    keys = [F.xxhash64("doc_id", "text").alias("_key1"), F.xxhash64(F.lit(1), "doc_id", "text").alias("_key2")]
-    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *keys)
+    hashes, names = (F.xxhash64("doc_id", "text"), F.xxhash64(F.lit(1), "doc_id", "text")), unused_names(documents.columns, "_key1", "_key2")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", hashes[0].alias("key1"), hashes[1].alias("key2"))
     marked = add_fingerprints(documents.select("doc_id", "text"), shingle).select("fingerprint", row.alias("row"))
     firsts = _with_roots(marked, F.min("row"), radius, TILE_ROWS).groupBy("root").agg(F.min("first").alias("first"))
-    kept = documents.select("*", *keys).join(firsts.select("first._key1", "first._key2"), ["_key1", "_key2"])
+    first = firsts.select(F.col("first.key1").alias(names[0]), F.col("first.key2").alias(names[1]))
+    kept = documents.select("*", *[h.alias(n) for h, n in zip(hashes, names)]).join(first, names)
     # The join has dealt and sorted the rows by their keys already.
-    nth = F.row_number().over(Window.partitionBy("_key1", "_key2").orderBy("_key1"))
-    return kept.withColumn("_nth", nth).where("_nth = 1").select(*[F.col(f"`{c}`") for c in documents.columns])
+    (nth,) = unused_names(documents.columns, "_nth")
+    return kept.withColumn(nth, F.row_number().over(Window.partitionBy(*names).orderBy(names[0]))).where(F.col(nth) == 1).select(*[F.col(f"`{c}`") for c in documents.columns])

@@ -6,6 +6,8 @@ exactly how ``bytes.split()`` cuts UTF-8 text. A missing text has no words.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import xxhash
 from pyspark.sql import SparkSession
@@ -21,6 +23,16 @@ def bound_batches(spark: SparkSession) -> None:
             spark.conf.set(name, str(most))
 
 
+def unused_names(columns: Iterable[str], *wanted: str) -> list[str]:
+    """The ``wanted`` column names, with underscores added to those that ``columns`` has already, in whatever case."""
+    taken, names = {c.lower() for c in columns}, []
+    for name in wanted:
+        while name.lower() in taken:
+            name += "_"
+        names.append(name)
+    return names
+
+
 def split_words(text: str | None, lower: bool = False) -> list[bytes]:
     """Words of a text in UTF-8; ``lower`` lower-cases A-Z only."""
     data = (text or "").encode("utf-8", "replace")

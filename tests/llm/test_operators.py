@@ -244,3 +244,15 @@ def test_rare_words_score_like_common_ones(spark, monkeypatch):
     monkeypatch.setattr("dimloom.llm.lm_scoring.COMMON", 4)
     joined = {r["doc_id"]: r["score"] for r in score_corpus(rows, F.lit(True), jobs.piece_model()).collect()}
     assert joined == pytest.approx(whole)
+
+
+def test_callers_columns_keep_their_values(spark):
+    names = ["rules", "leaks", "_REMOVED", "_key1", "_key2", "_nth", "_id", "_hash", "_gone"]
+    rows = [(i, f"{LONG} {i}\n" + " ".join(f"t{i}x{j}" for j in range(40)), *[f"{n}{i}" for n in names]) for i in range(3)]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id bigint", "text string", *[f"{n} string" for n in names]]))
+    items = spark.createDataFrame([("q", " ".join(f"q{i}" for i in range(20)))], "item_id string, text string")
+    stages = [keep_good_documents(docs, None), keep_one_of_each_group(docs), drop_leaking_documents(docs, items), remove_repeated_lines(docs, into="n").drop("n")]
+    for kept in stages:
+        assert kept.columns == docs.columns
+        found = {r["doc_id"]: tuple(r)[2:] for r in kept.collect()}
+        assert found and all(found[r[0]] == r[2:] for r in rows if r[0] in found)
