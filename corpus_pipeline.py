@@ -17,7 +17,7 @@ from dimloom.llm.line_dedup import remove_repeated_lines
 from dimloom.llm.pieces import decode_pieces, encode_pieces
 from dimloom.llm.quality_rules import fit_quality, keep_good_documents
 from dimloom.llm.simhash import keep_one_of_each_group
-from dimloom.llm.text import bound_batches
+from dimloom.llm.text import bound_batches, unused_names
 from dimloom.workspace import new_work_dir
 
 
@@ -29,9 +29,10 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without lines that repeat an earlier one; n_chars follows the text."""
     bound_batches(spark)
-    cleaned = remove_repeated_lines(docs)
+    (removed,) = unused_names(docs.columns, "_removed")
+    cleaned = remove_repeated_lines(docs, into=removed)
     if "n_chars" in docs.columns:
-        length = F.when(F.col("_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        length = F.when(F.col(removed) > 0, F.length("text")).otherwise(F.col("n_chars"))
         cleaned = cleaned.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
     return cleaned.select(*[F.col(f"`{c}`") for c in docs.columns])
 
