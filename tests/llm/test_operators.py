@@ -179,7 +179,7 @@ def test_attention_scores_each_id_once_and_sees_no_future():
     lengths = np.array([1, 130, 12, 60])
     ids = np.resize(np.array([5, 9, 7]), lengths.sum())
     model = attention.AttentionModel(np.bincount(ids, minlength=20), np.arange(20) < 8)
-    model.train(ids, np.roll(ids, 1), 150, 0.3)
+    model.train(ids, np.roll(ids, 1), 150)
     whole = model.log_probabilities(ids, lengths)[0]
     changed = ids.copy()
     changed[100:131] = rng.integers(0, 20, 31)
