@@ -7,7 +7,9 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimloom.jobs.refresh import refreshed
 from dimloom.operators import documents as DOC
+from dimloom.operators.contract import disproved_claims
 from dimloom.sources import tables as TB
 from dimloom.sources.tables import read_table
 from dimloom.workspace import new_work_dir
@@ -92,6 +94,13 @@ def verify_document_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return verify(docs, resolved, CUSTOMER.dimension_columns)
 
 
+def verify_document_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims about the customer dimension's columns (never NULL, unique, primary key) that its rows disprove."""
+    docs = _docs(spark, data_dir).filter(F.col("procedure_name") == "usp_LoadDimCustomer").dropDuplicates(["reply_id"])
+    elements = DOC.explode_sections(docs, sections=("target_data",))
+    return disproved_claims(elements, refreshed(spark, data_dir, "verify_document_claims").current_dimension())
+
+
 def generate_mapping_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight-sheet workbook rows per reply, saved with the document; the sheets read back."""
     from dimloom.sources.documents import save_workbooks

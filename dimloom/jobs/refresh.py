@@ -7,10 +7,13 @@ the jobs can be rerun without touching earlier results.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.operators.runlog import run_log
+from dimloom.plans import repairs
 from dimloom.plans.refresh import DimensionRefresh, NoStagingSnapshot
 from dimloom.sources.snapshots import SnapshotStopped
 from dimloom.sources.tables import read_table
@@ -42,6 +45,23 @@ def refresh_location_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.current_dimension()
 
 
+def withdraw_load(spark: SparkSession, data_dir: str, extract_id: int | None = None) -> DataFrame:
+    """The dimension without one extract's load, by default the second accepted one; all other customers keep their key."""
+    r = refreshed(spark, data_dir, "withdraw_load")
+    if extract_id is None:
+        extract_id = next(iter(sorted(s.last_batch for s in r.staging.snapshots())[1:]), None)
+    if extract_id is not None:
+        repairs.withdraw_load(r, extract_id)
+    return r.current_dimension()
+
+
+def catch_up_from_change_log(spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.datetime(2026, 4, 2)) -> DataFrame:
+    """The dimension of all full extracts, brought up to date with newer images of the change log."""
+    r = refreshed(spark, data_dir, "catch_up_from_change_log")
+    repairs.catch_up_from_changes(r, read_table(spark, data_dir, "crm_changes"), as_of)
+    return r.current_dimension()
+
+
 def write_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest dimension snapshot read back (laid out by segment, active flag, band)."""
     return refreshed(spark, data_dir, "write_dimension").current_dimension()

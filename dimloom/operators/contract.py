@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from dimloom.functions.derive import derive_columns
 from dimloom.functions.text import norm_key
+from dimloom.operators.documents import record_forms
 from dimloom.spec import CUSTOMER, TableSpec
 
 SURROGATE, BUSINESS, COPY, TRANSFORMED, SYSTEM, SOURCE = (
@@ -182,3 +183,47 @@ def verify_document_columns(documents: DataFrame, resolved_targets: DataFrame, r
         F.transform(missing, lambda e: e["name"]).alias("missing"),
         F.filter(F.col("_listed"), lambda n: ~F.array_contains(real_norm, n)).alias("invented"),
     )
+
+
+# What a document may claim of a column: the field, ignoring case, spaces and '_', and the answer that makes the claim.
+CLAIMS = {"not_null": ("nullable", False), "unique": ("isunique", True), "primary_key": ("primarykey", True)}
+ANSWERS = {"true": True, "yes": True, "false": False, "no": False}
+
+
+def _loose(name: Column) -> Column:
+    return F.translate(F.lower(name), " _", "")
+
+
+def column_claims(elements: DataFrame, columns: Sequence[str], keep: Sequence[str] = ("reply_id", "position")) -> DataFrame:
+    """One row per claim of the documents' column records about one of ``columns``: claim and column_name."""
+    names = F.create_map(*[F.lit(x) for c in columns for x in (c.lower().replace("_", ""), c)])
+    answers = F.create_map(*[F.lit(x) for item in ANSWERS.items() for x in item])
+
+    def value(field: str) -> Column:
+        return F.get(F.filter("_forms", lambda e: _loose(e["key"]) == field), 0)["value"]
+
+    claims = F.array_compact(F.array(*[
+        F.when(answers[F.lower(value(field))] == answer, F.lit(claim)) for claim, (field, answer) in CLAIMS.items()
+    ]))
+    named = elements.withColumn("_forms", record_forms()).withColumn("column_name", names[_loose(value("columnname"))])
+    return named.filter("column_name is not null").select(*keep, F.explode(claims).alias("claim"), "column_name")
+
+
+def claim_counterexamples(df: DataFrame) -> DataFrame:
+    """(column_name, claim, counterexamples): rows that are NULL, share their value with another row, or either."""
+    cells = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("value")) for f in df.schema.fields])
+    # One row per column and value is left after the first aggregation, however frequent a value is.
+    counted = df.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    missing, shared = F.col("value").isNull(), F.col("value").isNotNull() & (F.col("n") > 1)
+    found = counted.groupBy("column_name").agg(*[
+        F.coalesce(F.sum(F.when(wrong, F.col("n"))), F.lit(0)).alias(claim)
+        for claim, wrong in (("not_null", missing), ("unique", shared), ("primary_key", missing | shared))
+    ])
+    return found.unpivot("column_name", list(CLAIMS), "claim", "counterexamples").filter("counterexamples > 0")
+
+
+def disproved_claims(elements: DataFrame, df: DataFrame) -> DataFrame:
+    """The documents' claims about columns of ``df`` that its rows disprove, with the number of such rows."""
+    claims = column_claims(elements, df.columns)
+    wrong = F.broadcast(claim_counterexamples(df))  # three rows per column at most
+    return claims.join(wrong, ["column_name", "claim"]).select("reply_id", "position", "claim", "column_name", "counterexamples")

@@ -33,7 +33,7 @@ from dimloom.operators.compare import TRACKED
 from dimloom.operators.constraints import DUPLICATE_KEY, NULL_KEY, TOO_LONG, enforce_unique, quarantine_reasons, row_measures
 from dimloom.operators.merge import scd1_merge
 from dimloom.plans.runlog_writer import RunLogWriter, Step
-from dimloom.sources.snapshots import SnapshotStopped, SnapshotStore
+from dimloom.sources.snapshots import Snapshot, SnapshotStopped, SnapshotStore
 from dimloom.spec import CUSTOMER, TableSpec, dimension_schema
 
 EXTRACT = "usp_ExtractToStaging"
@@ -116,34 +116,45 @@ class DimensionRefresh:
         step = Step(self.log, run_id, self.load_procedure, "Start")
         self.log.flush()
         try:
-            staged = self.staging.latest()
+            staged = self.newest_staged()
             if staged is None:
                 raise NoStagingSnapshot("no staging snapshot to load")
             as_of = dt.datetime.fromisoformat(staged.details["extracted_at"])
-            current = self.dimension.latest()
-            dim = self.dimension.read(current) if current else self.dimension.empty()
-            max_key = int(current.details.get("max_key", 0)) if current else 0
             source = self.staging.read(staged)
             if self.spec.source_rows:
                 source = self.spec.source_rows(source)
-            result = scd1_merge(dim, source, as_of, self.spec, self.mode, start_key=max_key)
-            counts = result.counts().first()
-            inserts, updates = int(counts["inserts"]), int(counts["updates"])
-            if not (skip_unchanged_write and current is not None and inserts + updates == 0):
-                self.dimension.write(
-                    result.dimension, last_batch=staged.last_batch,
-                    details={"as_of": as_of.isoformat(), "max_key": max_key + inserts},
-                    before_publish=lambda: stop("dimension_written"),
-                )
-            result.classified.unpersist()
-            step.success(rows=inserts + updates, step_name=counts["label"])
-            return inserts, updates
+            return self.merge_source(step, source, as_of, staged.last_batch, stop, skip_unchanged_write)
         except SnapshotStopped:
             raise
         except Exception as e:
             step.failed(str(e))
             raise
 
+    def merge_source(self, step: Step, source: DataFrame, as_of: dt.datetime, last_batch: int | None,
+                     stop: Callable[[str], None] = lambda point: None, skip_unchanged_write: bool = False) -> tuple[int, int]:
+        """Merge source rows into the newest dimension snapshot, write the result as a new one and close ``step``."""
+        current = self.dimension.latest()
+        max_key = int(current.details.get("max_key", 0)) if current else 0
+        result = scd1_merge(self.current_dimension(), source, as_of, self.spec, self.mode, start_key=max_key)
+        counts = result.counts().first()
+        inserts, updates = int(counts["inserts"]), int(counts["updates"])
+        if not (skip_unchanged_write and current is not None and inserts + updates == 0):
+            self.dimension.write(
+                result.dimension, last_batch=last_batch, details={"as_of": as_of.isoformat(), "max_key": max_key + inserts},
+                before_publish=lambda: stop("dimension_written"),
+            )
+        result.classified.unpersist()
+        step.success(rows=inserts + updates, step_name=counts["label"])
+        return inserts, updates
+
+    def withdrawn(self) -> set[int]:
+        """Extracts that were taken out of the dimension again; no later run loads them."""
+        return {s.details["withdrawn"] for s in self.dimension.snapshots() if "withdrawn" in s.details}
+
+    def newest_staged(self) -> Snapshot | None:
+        gone = self.withdrawn()
+        return next((s for s in reversed(self.staging.snapshots()) if s.last_batch not in gone), None)
+
     # ---- one master run ----------------------------------------------------------
     def run(self, extract: DataFrame | Callable[[], DataFrame] | None, extract_id: int | None = None, extracted_at: dt.datetime | None = None,
             skip_extract: bool = False, stop: Callable[[str], None] | None = None,
@@ -202,7 +213,7 @@ class DimensionRefresh:
         The list of extracts is one small row per extract.
         """
         results = []
-        done, staged = self.dimension.latest(), self.staging.latest()
+        done, staged, withdrawn = self.dimension.latest(), self.newest_staged(), self.withdrawn()
         after = done.last_batch if done else None
         if staged and (after is None or staged.last_batch > after):
             if not skip_load:
@@ -211,7 +222,7 @@ class DimensionRefresh:
             after = staged.last_batch
         refused = {s.last_batch: s.details.get("fingerprint") for s in self.quarantine.snapshots()}
         try:
-            extracts = sorted(e for e in list_extracts() if after is None or e[0] > after)
+            extracts = sorted(e for e in list_extracts() if (after is None or e[0] > after) and e[0] not in withdrawn)
         except Exception as e:
             self._log_failed_read(e)
             raise
