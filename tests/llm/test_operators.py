@@ -159,6 +159,20 @@ def test_text_that_a_hosts_pages_share_is_template_whatever_its_name(spark):
     assert page_texts(spark, [page.format(1)] * 4) == ["Our shop is open\nown text 1\nCall us\nmore of 1"] * 4
 
 
+def test_the_template_takes_changing_menus_and_leaves_near_copies(spark):
+    menu = "<div class='q7'><a href='/a'>Go {0}</a> <a href='/b'>See {0}</a></div>"
+    page = f"<body>{menu}<div class='q8'>Closed today</div><div class='q9'>{{1}}<p>last words of {{0}}</p></div></body>"
+    report = "".join(f"<p>paragraph {i} of a report that several pages carry</p>" for i in range(4))
+    bodies = [report] * 3 + ["<p>another text</p>", "<p>a third one<br>in two lines</p>"]
+    want = ["\n".join(f"paragraph {i} of a report that several pages carry" for i in range(4))] * 3 + ["another text", "a third one in two lines"]
+    assert page_texts(spark, [page.format(i, b) for i, b in enumerate(bodies)]) == [f"{b}\nlast words of {i}" for i, b in enumerate(want)]
+
+
+def test_only_names_of_parts_hide_text_and_closed_drawings_hide_nothing(spark):
+    page = "<article><p>a<svg/>b</p><div class='share-price'>up 3</div><div class='related-work'>c</div><div class='share-buttons'>d</div><div id='comments'>e</div></article>"
+    assert page_texts(spark, [page]) == ["ab\nup 3\nc"]
+
+
 @pytest.mark.parametrize("page", [
     "<body class='no-sidebar'><p>text {}</p></body>", "<article class='social-policy'>text {}</article>", "<body><form><div>text {}</div></form></body>",
     "<div class='with-sidebar w-1/2'><article>text {}</article></div><div class='comments'>a much longer comment on it, number {}</div>",
