@@ -113,9 +113,9 @@ class SnapshotStore:
             df = df.select(*[F.col(f.name) for f in self.schema.fields])
         return df
 
-    def read_all(self, batch: str) -> DataFrame:
-        """Rows of all published snapshots in one scan; column ``batch`` says which batch a snapshot included last."""
-        paths = [snap.path for snap in self.snapshots()]
+    def read_all(self, batch: str, snapshots: Sequence[Snapshot] | None = None) -> DataFrame:
+        """Rows of all published snapshots, or of those given, in one scan; column ``batch`` says which batch each included last."""
+        paths = [snap.path for snap in (self.snapshots() if snapshots is None else snapshots)]
         if not paths:
             return self.empty().withColumn(batch, F.lit(None).cast("int"))
         schema = T.StructType([*self.schema.fields, T.StructField("snapshot_batch", T.IntegerType())])

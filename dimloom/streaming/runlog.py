@@ -3,8 +3,7 @@
 A streaming aggregation by ``log_id`` keeps, per step, the earliest Started
 event and the latest closing event; both aggregates ignore repeats and
 order, so late events are applied whenever they arrive and no watermark
-drops them.  Each micro-batch's updated steps are merged into the newest
-snapshot of the folded log.
+drops them.  Each micro-batch writes only the steps that it updated.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from dimloom.operators.runlog import finish_run_log, run_log_aggregates
-from dimloom.sources.snapshots import SnapshotStore
+from dimloom.sources.keyed import KeyedTable
 from dimloom.streaming.sources import run_available
 
 RUN_LOG_SCHEMA = (
@@ -25,21 +24,17 @@ def fold_run_log_stream(events: DataFrame, root: str) -> DataFrame:
     spark = events.sparkSession
     from pyspark.sql.types import _parse_datatype_string
 
-    store = SnapshotStore(spark, f"{root}/run_log", _parse_datatype_string(RUN_LOG_SCHEMA))
+    steps = KeyedTable(spark, f"{root}/run_log", _parse_datatype_string(RUN_LOG_SCHEMA), "log_id")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = store.latest()
+        latest = steps.latest()
         if latest is not None and latest.last_batch is not None and latest.last_batch >= batch_id:
             return  # already applied before a restart
-        updated = finish_run_log(batch)
-        current = store.read(latest) if latest else store.empty()
-        merged = current.join(updated.select("log_id"), "log_id", "left_anti").unionByName(updated)
-        store.write(merged, last_batch=batch_id)
+        steps.write(finish_run_log(batch), last_batch=batch_id)
 
     agg = events.groupBy("log_id").agg(*run_log_aggregates())
     run_available(
         agg.writeStream.outputMode("update").foreachBatch(merge)
         .option("checkpointLocation", f"{root}/_progress/run_log")
     )
-    latest = store.latest()
-    return store.read(latest) if latest else store.empty()
+    return steps.rows()

@@ -2,12 +2,12 @@
 
 Per micro-batch: quarantine rows with a NULL key or an over-long value, keep
 each key's newest image of the batch (an aggregation that combines
-map-side, so a hot key is cheap), and merge it into the newest dimension
-snapshot with one full outer join on the normalised key.  The newest image
-wins whatever the arrival order (greatest last_modified_date, then
+map-side, so a hot key is cheap), and join it to the dimension rows of the
+same keys.  Only rows that the batch adds or changes are written; see
+``dimloom.sources.keyed``.  The newest image wins whatever the arrival order (greatest last_modified_date, then
 change_id); a winning image that differs in any copied column rewrites the
-row (exact mode), new keys get the next surrogate keys.  Snapshots record
-the micro-batch they include, so a batch replayed after a restart is
+row (exact mode), new keys get the next surrogate keys.  Each write records
+its micro-batch, so a batch replayed after a restart is
 skipped.
 """
 
@@ -24,6 +24,7 @@ from dimloom.functions.text import norm_key
 from dimloom.operators.compare import EXACT, comparison_struct, differs
 from dimloom.operators.keys import assign_surrogate_keys
 from dimloom.plans.incremental import split_quarantine
+from dimloom.sources.keyed import COMPLETE_EVERY, KeyedTable
 from dimloom.sources.snapshots import SnapshotStore
 from dimloom.spec import CUSTOMER, TableSpec, dimension_schema
 from dimloom.streaming.sources import run_available
@@ -38,14 +39,14 @@ def _state_schema(spec: TableSpec) -> T.StructType:
     return T.StructType(fields + dimension_schema(spec).fields)
 
 
-def upsert_change_stream(changes: DataFrame, root: str, spec: TableSpec = CUSTOMER) -> DataFrame:
+def upsert_change_stream(changes: DataFrame, root: str, spec: TableSpec = CUSTOMER, complete_every: int = COMPLETE_EVERY) -> DataFrame:
     spark = changes.sparkSession
-    store = SnapshotStore(spark, f"{root}/dimension", _state_schema(spec))
+    dimension = KeyedTable(spark, f"{root}/dimension", _state_schema(spec), "key_norm", complete_every)
     quarantine = SnapshotStore(spark, f"{root}/quarantine")
     schema = _state_schema(spec)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = store.latest()
+        latest = dimension.latest()
         if latest is not None and latest.last_batch is not None and latest.last_batch >= batch_id:
             return  # already applied before a restart
         as_of = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -58,13 +59,13 @@ def upsert_change_stream(changes: DataFrame, root: str, spec: TableSpec = CUSTOM
             valid.groupBy(norm_key(spec.key).alias("key_norm"))
             .agg(F.max(F.struct("last_modified_date", "change_id", "received_at", *cols)).alias("_b"))
             .select("key_norm", "_b.*")
-            .drop("received_at")
+            .drop("received_at").persist()
         )
-        current = store.read(latest) if latest else store.empty()
+        current = dimension.rows(keys=best)
         max_key = int(latest.details.get("max_key", 0)) if latest else 0
-        j = current.alias("d").join(best.alias("s"), "key_norm", "full_outer")
-        in_d, in_s = F.col("d.customer_key").isNotNull(), F.col("s.change_id").isNotNull()
-        newer = in_s & (F.struct("s.last_modified_date", "s.change_id") > F.struct("d.last_modified_date", "d.change_id"))
+        j = best.alias("s").join(current.alias("d"), "key_norm", "left")
+        in_d = F.col(f"d.{spec.surrogate_key}").isNotNull()
+        newer = in_d & (F.struct("s.last_modified_date", "s.change_id") > F.struct("d.last_modified_date", "d.change_id"))
         rewrite = newer & differs(
             comparison_struct(spec, EXACT, lambda c: F.col(f"d.{c}")),
             comparison_struct(spec, EXACT, lambda c: F.col(f"s.{c}")),
@@ -89,7 +90,7 @@ def upsert_change_stream(changes: DataFrame, root: str, spec: TableSpec = CUSTOM
                 kept_cols.append(F.when(F.col("_rewrite"), from_source[c]).otherwise(F.col(f"d.{c}")).alias(c))
             else:
                 kept_cols.append(F.when(F.col("_rewrite"), F.col(f"s.{c}")).otherwise(F.col(f"d.{c}")).alias(c))
-        kept = j.filter(in_d).select(*kept_cols)
+        kept = j.filter("_newer").select(*kept_cols)
         new_rows = j.filter(~in_d).select(
             "key_norm", *[F.col(f"s.{c}").alias(c) for c in ["change_id", "last_modified_date", *spec.copied]]
         )
@@ -101,11 +102,11 @@ def upsert_change_stream(changes: DataFrame, root: str, spec: TableSpec = CUSTOM
             for f in schema.fields
         ])
         n_new = inserted.count()
-        store.write(kept.unionByName(inserted), last_batch=batch_id, details={"max_key": max_key + n_new})
+        dimension.write(kept.unionByName(inserted), last_batch=batch_id, details={"max_key": max_key + n_new})
         j.unpersist()
+        best.unpersist()
 
     run_available(
         changes.writeStream.foreachBatch(merge).option("checkpointLocation", f"{root}/_progress/upsert")
     )
-    latest = store.latest()
-    return store.read(latest) if latest else store.empty()
+    return dimension.rows()

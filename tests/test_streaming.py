@@ -62,10 +62,10 @@ def test_change_upsert_over_several_batches_and_a_restart(spark, tmp_path):
     root = new_work_dir(spark, "test-upsert-batches")
     for i, part in enumerate(parts[:2]):
         part.coalesce(1).write.parquet(str(landing / f"part{i}"))
-    upsert_change_stream(read_landing(spark, str(landing / "part*"), changes.schema, max_files=1), root)
+    upsert_change_stream(read_landing(spark, str(landing / "part*"), changes.schema, max_files=1), root, complete_every=2)
     for i, part in enumerate(parts[2:], start=2):
         part.coalesce(1).write.parquet(str(landing / f"part{i}"))
-    dim = upsert_change_stream(read_landing(spark, str(landing / "part*"), changes.schema, max_files=1), root)
+    dim = upsert_change_stream(read_landing(spark, str(landing / "part*"), changes.schema, max_files=1), root, complete_every=2)
     valid, _ = split_quarantine(changes)
     want = latest_versions(valid).select("change_id")
     assert same(dim.select("change_id"), want)
