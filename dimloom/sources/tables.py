@@ -7,6 +7,7 @@ and filters placed after the scan are pushed into the reader.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,8 +128,17 @@ def scan_text_files(files: DataFrame, suffix: str = ".sql", max_bytes: int = SIZ
 
 
 def read_binary_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """List a folder of uploads with Spark's ``binaryFile`` source."""
+    """The files of a folder of uploads, with their content, as Spark's ``binaryFile`` source gives them.
+
+    The source lists empty files but makes no rows for them. They are added here, without a modification time.
+    """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.load(path).withColumn("file_id", F.xxhash64("path"))
+    filled = reader.load(path)
+    # Local files are listed as file:///name and read as file:/name.
+    listed = spark.createDataFrame([(unquote(name).replace("file:///", "file:/", 1),) for name in filled.inputFiles()], "path string")
+    empty = listed.join(filled.select("path"), "path", "left_anti").select(
+        "path", F.lit(None).cast("timestamp").alias("modificationTime"), F.lit(0).cast("bigint").alias("length"), F.lit(b"").alias("content"),
+    )
+    return filled.unionByName(empty).withColumn("file_id", F.xxhash64("path"))

@@ -106,6 +106,7 @@ def test_upload_folder_intake(spark, tmp_path):
         "a.sql": "﻿select 1;\r\n".encode("utf-8"),
         "b.SQL": b"\xff\xfe bad bytes",
         "c.Sql": b"",
+        "ü 100%25 #1.sql": b"",
         "d.sql.bak": b"select 2;",
         "e.txt": b"select 3;",
         "f": b"select 4;",
@@ -114,9 +115,9 @@ def test_upload_folder_intake(spark, tmp_path):
         (tmp_path / name).write_bytes(data)
     got = {r["path"].rsplit("/", 1)[-1]: (r["text"], r["error"])
            for r in scan_text_files(read_binary_files(spark, str(tmp_path))).collect()}
-    # Spark's binaryFile source gives no row for a zero-length file, so the
-    # empty script is not listed from a folder (from a table it is kept as '').
     assert got == {
         "a.sql": ("﻿select 1;\r\n", None),
         "b.SQL": (None, "invalid_utf8"),
+        "c.Sql": ("", None),
+        "ü 100%25 #1.sql": ("", None),
     }
