@@ -173,6 +173,14 @@ def test_only_names_of_parts_hide_text_and_closed_drawings_hide_nothing(spark):
     assert page_texts(spark, [page]) == ["ab\nup 3\nc"]
 
 
+def test_pages_keep_their_other_columns_and_may_be_none(spark):
+    rows = [(1, "http://h/", "<p>a</p>", "x", "y"), (1, "http://h/", "<p>a</p>", "x", "y"), (None, None, None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string, _host string, _template string")
+    got = extract_main_text(pages)
+    assert {tuple(r) for r in got.collect()} == {(*rows[0], "a"), (*rows[2], "")}
+    assert got.count() == 3 and extract_main_text(pages.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("page", [
     "<body class='no-sidebar'><p>text {}</p></body>", "<article class='social-policy'>text {}</article>", "<body><form><div>text {}</div></form></body>",
     "<div class='with-sidebar w-1/2'><article>text {}</article></div><div class='comments'>a much longer comment on it, number {}</div>",
