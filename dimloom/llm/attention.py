@@ -20,7 +20,8 @@ import numpy as np
 WINDOW = 32
 CONTEXT = 8  # ids that a window shares with the one before
 SIZE = 16
-BATCH = 64  # windows scored at once
+BATCH = 64  # windows scored at once, and the fewest to learn from in one step
+MOST = 512  # windows to learn from in one step
 ROWS = 2048  # ids whose branches are weighed at once; both stay in the processor's cache
 BEGIN, END = 1, 2
 PAST = np.tri(WINDOW, dtype=np.float32)
@@ -191,24 +192,31 @@ class AttentionModel:
         def flat(m: np.ndarray) -> np.ndarray:
             return m.reshape(-1, m.shape[-1])
 
-        z = np.column_stack([flat(s["z"]), np.ones(n, np.float32)])
-        dz, loss, moves = np.zeros_like(z), 0.0, []
-        for level, node, branch in self._levels(target.ravel()):
-            used = w[level][node]
-            d = (z[:, None] @ used)[:, 0]
-            d = odds(d)
-            d /= d.sum(axis=1, keepdims=True)
-            loss -= float(np.log(d[np.arange(n), branch] + 1e-30).mean())
-            d[np.arange(n), branch] -= 1
-            d /= n
-            dz += (used @ d[:, :, None])[:, :, 0]
-            order = np.argsort(node, kind="stable")
-            moves.append((level, *_sum_rows(node[order], z[order, :, None] * d[order, None])))
-        dx = dz[:, :SIZE].reshape(s["z"].shape) * (1 - s["z"] ** 2)
+        order = np.argsort(self.node[target.ravel()], kind="stable")  # also sorts the nodes of the other levels
+        z = np.column_stack([flat(s["z"]), np.ones(n, np.float32)])[order]
+        shared, dz, loss, moves = z / np.float32(n), np.zeros((n, SIZE), np.float32), 0.0, []
+        d, ones, places = np.empty((n, self.width), np.float32), np.ones(self.width, np.float32), np.arange(n)
+        for level, node, branch in self._levels(target.ravel()[order]):
+            runs = list(_runs(node))
+            for group, a, b in runs:
+                np.matmul(z[a:b], w[level][group], out=d[a:b])
+            chance = odds(d)
+            chance /= (chance @ ones)[:, None]
+            loss -= float(np.log(chance[places, branch] + 1e-30).mean())
+            chance[places, branch] -= 1
+            grad = np.empty((len(runs), SIZE + 1, self.width), np.float32)
+            for nth, (group, a, b) in enumerate(runs):
+                np.matmul(shared[a:b].T, chance[a:b], out=grad[nth])
+                dz[a:b] += chance[a:b] @ w[level][group, :SIZE].T
+            moves.append((level, np.array([group for group, _, _ in runs]), grad))
+        dx = np.empty_like(dz)
+        dx[order] = dz / np.float32(n)
+        dx = dx.reshape(s["z"].shape) * (1 - s["z"] ** 2)
         moves.append(("out", slice(None), flat(s["mixed"]).T @ flat(dx)))
         dm = dx @ w["out"].T
         da, dv = dm @ s["v"].transpose(0, 2, 1), s["a"].transpose(0, 2, 1) @ dm
-        ds = s["a"] * (da - (da * s["a"]).sum(axis=2, keepdims=True))
+        da -= (dm * s["mixed"]).sum(axis=2, keepdims=True)
+        ds = np.multiply(s["a"], da, out=da)
         moves.append(("far", slice(None), np.bincount(DISTANCE.ravel(), ds.sum(0).ravel(), WINDOW).astype(np.float32)))
         ds *= np.float32(SIZE**-0.5)
         dq, dk = ds @ s["k"], ds.transpose(0, 2, 1) @ s["q"]
@@ -218,18 +226,29 @@ class AttentionModel:
         order = np.argsort(ids.ravel(), kind="stable")
         moves.append(("embed", *_sum_rows(ids.ravel()[order], flat(dx)[order])))
         for name, rows, grad in moves:
-            past = self.past[name]
-            past[rows] += grad * grad
-            w[name][rows] -= np.float32(rate) * grad / (np.sqrt(past[rows]) + np.float32(1e-8))
+            past = self.past[name][rows] + grad * grad
+            self.past[name][rows] = past
+            w[name][rows] -= np.float32(rate) * grad / (np.sqrt(past) + np.float32(1e-8))
         return loss
 
-    def train(self, ids: np.ndarray, before: np.ndarray, steps: int, rate: float = 0.1, batch: int = 64, seed: int = 7) -> float:
-        """Learn from random windows of joined texts, where ``before`` is the id before each; the mean loss of the last steps."""
+    def train(self, ids: np.ndarray, before: np.ndarray, steps: int, rate: float = 0.1, seed: int = 7) -> float:
+        """Learn from all windows of joined texts, where ``before`` is the id before each; the mean loss of the last steps.
+
+        Every id is predicted at least once, whatever their number. There are at least ``steps`` steps, so few
+        texts are gone through several times.
+        """
         vars(self).pop("tree", None)
         self.past = {k: np.full_like(v, 1e-6) for k, v in self.weights.items()}
-        rng, losses = np.random.default_rng(seed), []
+        rng, losses, count = np.random.default_rng(seed), [], -(-len(ids) // WINDOW) + 1
+        size = min(max(-(-count // steps), BATCH), MOST)
+        steps = max(steps, -(-count // size))
+        start = np.empty(0, np.int64)
         for step in range(steps):
-            place = rng.integers(0, len(ids) - WINDOW + 1, batch)[:, None] + np.arange(WINDOW)
+            while len(start) < size:
+                # Windows side by side, cut elsewhere each time; the first and the last stay inside the texts.
+                cut = np.arange(count) * WINDOW - rng.integers(0, WINDOW)
+                start = np.append(start, rng.permutation(np.clip(cut, 0, len(ids) - WINDOW)))
+            place, start = start[:size, None] + np.arange(WINDOW), start[size:]
             losses.append(self.learn(before[place], ids[place], rate * (1 - 0.9 * step / steps)))
         del self.past
         return float(np.mean(losses[-50:]))

@@ -18,9 +18,9 @@ copy from. After its words each text has one end, which counts as a word.
 Word counts cover all training texts. The most frequent words, at most
 ``COMMON`` of them, are sent to every task and settled there; the others, a small
 part of all, are joined with the table of counts. The attention model learns
-from passages of all training texts: a share of them, ``SHARE`` unless the
-caller wants more, drawn by a hash. Spark deals them over learners, whose number
-grows with the corpus and whose weights are averaged after each round.
+from every word of all training texts. They are cut into passages, which Spark
+deals over learners, whose number grows with the corpus. Each round takes its
+part of the passages, and the learners' weights are averaged after it.
 
 A missing text is empty and has only its end. Repeated rows score alike.
 """
@@ -28,7 +28,6 @@ A missing text is empty and has only its end. Repeated rows score alike.
 from __future__ import annotations
 
 import copy
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,17 +43,16 @@ from dimloom.llm.text import split_words
 from dimloom.workspace import ensure_rdd_checkpoint_dir, new_work_dir
 
 COMMON = 300_000
-SHARE = 0.05  # of all passages, to learn attention from; 1 takes every passage
-PASSAGE = 600  # bytes
-LEARNER_WORDS = 500_000  # that one learner gets
+PASSAGE = 512  # subword ids dealt together
+LEARNER_IDS = 4_000_000  # that one learner gets, so that they fit in memory
 ROUNDS, STEPS, RATE = 2, 200, 0.3
 BLOCK = 1 << 16  # weights averaged together
 KNOWN = 800_000  # words that a task remembers at once
 COPY = 0.2  # weight of the text's own earlier words, once there are many of them
 COPY_HALF = 100  # earlier words that give half that weight
-BLANK = re.compile(rb"[\x20\x09-\x0d]")
 STOP = b" "  # the end of a text; no word has a space
 SPACE = "\u2581"  # how the vocabulary writes the space before a word
+LEARNT = pa.schema({"word": pa.int64(), "n": pa.int64(), "ids": pa.list_(pa.int32()), "before": pa.int32()})
 
 
 class Words(dict):
@@ -78,31 +76,6 @@ def _hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """(word, n): hash of each word, the end included, and how often it occurs in ``text``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, total = Words(), np.zeros(0, np.int64)
-
-        def table() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(_hashes(list(words))), pa.array(total)], names=["word", "n"])
-
-        for batch in batches:
-            for text in batch.column("text"):
-                numbers = words.numbers(text.as_py())
-                if len(words) > len(total):
-                    total = np.append(total, np.zeros(len(words) + len(total) // 2 - len(total) + 1000, np.int64))
-                np.add.at(total, numbers, 1)
-                if len(words) > KNOWN:
-                    total = total[:len(words)]
-                    yield table()
-                    words, total = Words(), np.zeros(0, np.int64)
-        total = total[:len(words)]
-        yield table()
-
-    return texts.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-
-
 def _subwords(library: sentencepiece.SentencePieceProcessor, words: list[bytes]) -> list[list[int]]:
     """Ids of each word; only the first id of a word is one that begins words."""
     found = library.encode([w.decode() for w in words], num_threads=1)
@@ -121,50 +94,54 @@ def word_beginnings(library: sentencepiece.SentencePieceProcessor) -> np.ndarray
     return np.array([i == END or library.id_to_piece(i).startswith(SPACE) for i in range(library.get_piece_size())])
 
 
-def _blank_from(text: bytes, place: int) -> int:
-    """Where the first white space from ``place`` on is: the text's end if there is none, its start for a place before it."""
-    found = BLANK.search(text, place) if place > 0 else None
-    return found.start() if found else len(text) if place > 0 else 0
-
+def read_training(texts: DataFrame, pieces: bytes) -> DataFrame:
+    """What there is to learn from column ``text``, in numbered rows of two kinds.
 
-def training_passages(texts: DataFrame, pieces: bytes, share: float) -> DataFrame:
-    """(ids, before): subword ids of a ``share`` of all passages, and the id before each passage."""
+    Some have (word, n): the hash of a word, the end included, and how often it was met; a word can have several.
+    The others have (ids, before): the next subword ids of the texts, which all come once and in order, and the id
+    before them.
+    """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        for batch in batches:
-            ids, before = [], []
-            for text in batch.column("text").cast(pa.binary()).to_pylist():
-                text = text or b""
-                for at in range(0, len(text) + 1, PASSAGE):
-                    if xxhash.xxh3_64_intdigest(text[at:at + 64], at) < share * 2**64:
-                        # From the first word that begins here to the last one that does.
-                        start, end = (_blank_from(text, i) for i in (at, at + PASSAGE))
-                        words = text[start:end].lower().split() + [STOP] * (end == len(text))
-                        earlier = text[_blank_from(text, start - PASSAGE):start].lower().split()[-1:]
-                        if words:
-                            found = _subwords(library, earlier + words)
-                            before.append(found.pop(0)[-1] if earlier else BEGIN)
-                            ids.append([i for word in found for i in word])
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(before, pa.int32())], names=["ids", "before"])
-
-    return texts.select("text").mapInArrow(cut, "ids array<int>, before int")
-
-
-def fit_attention(texts: DataFrame, pieces: bytes, words: int, share: float = SHARE) -> AttentionModel:
-    """``texts`` has about ``words`` words in column text; ``pieces`` is the vocabulary's model file."""
-    spark = texts.sparkSession
+        nothing = np.zeros(0, np.int64)
+
+        def rows(**columns: pa.Array) -> pa.RecordBatch:
+            size = len(next(iter(columns.values())))
+            return pa.RecordBatch.from_arrays([columns[f.name].cast(f.type) if f.name in columns else pa.nulls(size, f.type) for f in LEARNT], schema=LEARNT)
+
+        seen, total = _Seen(library, nothing, nothing), nothing
+        for whole in batches:
+            for at in range(0, whole.num_rows, 200):
+                word = np.concatenate(seen.look_up(whole.slice(at, 200).column("text").to_pylist()))
+                found = np.bincount(word, minlength=len(total))
+                found[:len(total)] += total
+                total, ids = found, seen.subwords(word)[0]
+                start = np.arange(0, len(ids), PASSAGE)
+                yield rows(ids=pa.ListArray.from_arrays(pa.array(np.append(start, len(ids)), pa.int32()), pa.array(ids)), before=pa.array(np.append(END, ids)[start]))
+            if len(seen.words) > KNOWN:
+                yield rows(word=pa.array(seen.hash), n=pa.array(total))
+                seen, total = _Seen(library, nothing, nothing), nothing
+        yield rows(word=pa.array(seen.hash), n=pa.array(total))
+
+    found = texts.select("text").mapInArrow(read, "word bigint, n bigint, ids array<int>, before int")
+    return found.withColumn("row", F.monotonically_increasing_id())
+
+
+def fit_attention(passages: DataFrame, pieces: bytes) -> AttentionModel:
+    """Learn from all ``passages`` (row, ids, before), which are read several times; ``pieces`` is the vocabulary's model file."""
+    context = passages.sparkSession.sparkContext
     library = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-    folder = new_work_dir(spark, "passages")
-    training_passages(texts, pieces, share).write.parquet(folder)
-    passages = spark.read.parquet(folder)
     counts = np.zeros(library.get_piece_size(), np.int64)
     for row in passages.select(F.explode("ids").alias("id")).groupBy("id").count().collect():  # at most one row for each id
         counts[row["id"]] = row["count"]
-    model = AttentionModel(counts, word_beginnings(library))
-    dealt = passages.repartition(max(1, int(words * share / LEARNER_WORDS)))
-    for number in range(ROUNDS if counts.sum() >= WINDOW else 0):
-        model.set_weights(_average(dealt.mapInArrow(_learner(spark.sparkContext.broadcast(model), number), "block int, n bigint, weights array<float>")))
+    model, learners = AttentionModel(counts, word_beginnings(library)), -(-int(counts.sum()) // (LEARNER_IDS * ROUNDS))
+    # A single learner has nothing to average, so it takes all passages at once.
+    parts = [passages.where(F.col("row") % ROUNDS == number) for number in range(ROUNDS)] if learners > 1 else [passages]
+    for number, part in enumerate(parts if counts.sum() >= WINDOW else []):
+        learn = _learner(context.broadcast(model), number)
+        dealt = part.select("row", "ids", "before").repartition(learners).sortWithinPartitions("row")  # the same order in every run
+        model.set_weights(_average(dealt.mapInArrow(learn, "block int, n bigint, weights array<float>")))
     return model
 
 
@@ -172,14 +149,14 @@ def _learner(sent: Broadcast, number: int):
     """Trains on one partition's passages and gives back the weights in blocks, with the number of ids learnt from."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, before = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        ids, before = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
         for batch in batches:
-            lengths = np.diff(batch.column("ids").offsets.to_numpy())
-            found = batch.column("ids").flatten().to_numpy().astype(np.int64)
+            lengths = batch.column("ids").value_lengths().to_numpy()
+            found = batch.column("ids").flatten().to_numpy()
             earlier = np.roll(found, 1)
-            earlier[(np.cumsum(lengths) - lengths)[lengths > 0]] = batch.column("before").to_numpy()[lengths > 0]
+            earlier[np.cumsum(lengths) - lengths] = batch.column("before").to_numpy()
             ids.append(found)
-            before.append(earlier)
+            before.append(np.where(earlier == END, BEGIN, earlier))
         joined = np.concatenate(ids)
         if len(joined) >= WINDOW:
             model = copy.deepcopy(sent.value)
@@ -210,8 +187,8 @@ def _average(learnt: DataFrame) -> np.ndarray:
 def score_texts(documents: DataFrame, counts: DataFrame, model: AttentionModel, pieces: bytes) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for each row of ``documents``.
 
-    base_score is the sum of log10((n + 1) / (all + distinct + 1)). ``counts`` comes from ``word_counts``
-    and is read several times.
+    base_score is the sum of log10((n + 1) / (all + distinct + 1)). ``counts`` has the hash of each word
+    of the training texts and how often it occurs, and is read several times.
     """
     context = documents.sparkSession.sparkContext
     total, distinct = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("*")).first())
@@ -288,16 +265,20 @@ class _Seen:
             self.start = np.cumsum(self.length) - self.length
         return numbers
 
+    def subwords(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Subword ids of numbered words, and where each word's first one is."""
+        length = self.length[word]
+        first = np.cumsum(length) - length
+        return self.ids[np.arange(length.sum()) - np.repeat(first - self.start[word], length)], first
+
 
 def _score_batch(batch: pa.RecordBatch, seen: _Seen, model: AttentionModel, total: int, distinct: int) -> pa.RecordBatch:
     """A row for each text with the sums over its common words, and one for each other word."""
     numbers = seen.look_up(batch.column("text").to_pylist())
     word, n_words = np.concatenate(numbers), np.array([len(x) for x in numbers])
-    length = seen.length[word]
-    first = np.cumsum(length) - length
-    ids = seen.ids[np.arange(length.sum()) - np.repeat(first, length) + np.repeat(seen.start[word], length)]
+    ids, first = seen.subwords(word)
     begin = np.cumsum(n_words) - n_words
-    logs, begins = model.log_probabilities(ids, np.add.reduceat(length, begin))
+    logs, begins = model.log_probabilities(ids, np.diff(np.append(first[begin], len(ids))))
     following = np.append(begins[first[1:]], 0)
     following[np.append(begin[1:], len(word)) - 1] = 0  # nothing follows the end of a text
     p = np.clip((np.add.reduceat(logs, first) + following - begins[first]) / np.log(10), -300, 0)
@@ -319,10 +300,12 @@ def _score_batch(batch: pa.RecordBatch, seen: _Seen, model: AttentionModel, tota
     ], names=["row", "doc_id", "word", "rare", "n_tokens", "n_known", "base", "score", "fresh", "copied"])
 
 
-def score_corpus(documents: DataFrame, learn: Column, pieces: bytes, share: float = SHARE) -> DataFrame:
+def score_corpus(documents: DataFrame, learn: Column, pieces: bytes) -> DataFrame:
     """Score all documents with a model of those for which ``learn`` holds."""
-    ensure_rdd_checkpoint_dir(documents.sparkSession)
-    training = documents.where(learn).select("text")
-    counts = word_counts(training).checkpoint()
-    words = counts.agg(F.sum("n")).first()[0] or 0
-    return score_texts(documents, counts, fit_attention(training, pieces, words, share), pieces)
+    spark = documents.sparkSession
+    ensure_rdd_checkpoint_dir(spark)
+    folder = new_work_dir(spark, "training")
+    read_training(documents.where(learn), pieces).write.parquet(folder)
+    training = spark.read.parquet(folder)
+    counts = training.where("word IS NOT NULL").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    return score_texts(documents, counts, fit_attention(training.where("ids IS NOT NULL"), pieces), pieces)

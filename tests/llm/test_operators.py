@@ -12,7 +12,7 @@ from dimloom.llm.chat import ChatCodec, escape, unescape
 from dimloom.llm.components import connected_components
 from dimloom.llm.decontamination import drop_leaking_documents, find_leaks
 from dimloom.llm.line_dedup import remove_repeated_lines
-from dimloom.llm.lm_scoring import COPY, COPY_HALF, _subwords, copy_shares, score_corpus, word_beginnings
+from dimloom.llm.lm_scoring import COPY, COPY_HALF, _subwords, copy_shares, read_training, score_corpus, word_beginnings
 from dimloom.llm.main_text import extract_main_text
 from dimloom.llm.pieces import PieceDecoder, PieceEncoder, encode_texts
 from dimloom.llm.quality_classifier import fit_positive_unlabelled, score_quality
@@ -250,6 +250,35 @@ def test_scores_of_a_corpus(spark):
     assert by[7]["base_score"] == pytest.approx(np.log10(1 / 193) + np.log10(7 / 193)) and by[0]["score"] < 0
 
 
+def test_every_word_is_there_to_learn_from(spark):
+    texts = [" ".join(WORDS[i % 7:]) for i in range(300)] + ["", None]
+    library = sentencepiece.SentencePieceProcessor(model_proto=jobs.piece_model())
+    expected = [i for t in texts for ids in _subwords(library, [*(t or "").encode().split(), b" "]) for i in ids]
+    rows = documents(spark, list(enumerate(texts))).coalesce(1)
+    found = read_training(rows, jobs.piece_model()).collect()
+    passages = [r for r in found if r["ids"] is not None]
+    assert [i for r in passages for i in r["ids"]] == expected and {r["row"] % 2 for r in passages} == {0, 1}
+    assert [r["before"] for r in passages[1:]] == [r["ids"][-1] for r in passages[:-1]]
+    assert sum(r["n"] for r in found if r["word"] is not None) == sum(len((t or "").split()) + 1 for t in texts)
+
+
+def test_training_predicts_every_id(monkeypatch):
+    seen = []
+    monkeypatch.setattr(attention.AttentionModel, "learn", lambda self, ids, target, rate: seen.append(target) or 0.0)
+    for n in (32, 33, 100_001):
+        ids = np.arange(n)
+        attention.AttentionModel(np.ones(50), np.arange(50) % 3 == 0).train(ids, ids, 10)
+        assert set(np.concatenate([t.ravel() for t in seen])) == set(range(n))
+        seen.clear()
+
+
+def test_several_learners_share_the_passages(spark, monkeypatch):
+    monkeypatch.setattr("dimloom.llm.lm_scoring.LEARNER_IDS", 500)
+    rows = documents(spark, [(i, "the cat sat on the mat " * 20) for i in range(30)])
+    scores = {round(r["score"], 6) for r in score_corpus(rows, F.lit(True), jobs.piece_model()).collect()}
+    assert len(scores) == 1 and scores.pop() < 0
+
+
 def test_copying_counts_only_earlier_words_of_the_same_text():
     texts = [[3, 1, 3, 3, 2], [3], [1, 1]]
     word, text, place = (np.array(x) for x in zip(*[(w, t, i) for t, words in enumerate(texts) for i, w in enumerate(words)]))
