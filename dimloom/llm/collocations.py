@@ -1,17 +1,14 @@
-"""Phrases whose words occur together far more often than apart, by partitioned mining.
+"""Phrases whose words occur together far more often than apart, by counting ever longer ones.
 
-A phrase that reaches the support in the whole corpus reaches a proportional
-share of it in at least one shard. So each shard is mined completely at its
-lowered support, what is frequent somewhere is a candidate, and all candidates
-are then counted exactly in all shards. A candidate must also be able to reach
-the support if it had just missed the lowered one wherever it was not reported.
+A phrase can only be frequent if its parts are. So words are counted first, then
+pairs of frequent words, then longer phrases made of frequent pairs. Up to here
+phrases are hashes, which Spark adds up over all texts. What reaches the support
+is a candidate, and all candidates are then counted by their words.
 
-Words are counted first, then pairs are mined, then longer phrases, since a
-phrase can only be frequent if its parts are. That keeps the work small on a
-large corpus too, where a shard's lowered support falls to one. Between the
-steps, tasks get the candidates as a bitmap of hashes, 64 MB at most: a phrase
-let through by mistake costs time, never a wrong count, as final counts are
-grouped by the phrase itself.
+Between the steps, tasks get the candidates as a bitmap of hashes, 64 MB at most:
+a phrase let through by mistake costs time, never a wrong count, as final counts
+are grouped by the phrase itself. Tasks add up their texts in shards that fit in
+memory. What they send on grows no faster than the texts.
 
 Within a shard words are numbered, so that numpy finds equal phrases by sorting
 integers. Texts without words (missing, empty) add nothing, repeated rows count
@@ -171,29 +168,19 @@ def count_phrases(texts: DataFrame, lengths: range, candidates: Broadcast | None
     return texts.mapInArrow(count, "lang string, phrase string, key bigint, n bigint").groupBy("lang", "phrase", "key").agg(F.sum("n").alias("n"))
 
 
-def mine_shards(texts: DataFrame, lengths: range, candidates: Broadcast, totals: dict[str, int], support: int, most: int) -> DataFrame:
-    """(lang, key, over): phrases frequent in some shard, with how far they pass what they could have without being so.
+def phrase_hashes(texts: DataFrame, lengths: range, candidates: Broadcast, most: int) -> DataFrame:
+    """(key, n): counts, still apart for each shard, of the phrases whose parts shorter than ``lengths`` are candidates."""
 
-    A row without key holds what a phrase of the language can have at most without being reported by any shard.
-    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def keep(length: int, hashes: np.ndarray, counts: np.ndarray, languages: np.ndarray) -> np.ndarray:
+            return _contains(candidates.value, hashes) if length < lengths[0] else np.ones(len(hashes), bool)
 
-    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, most):
-            ids = np.concatenate(shard.parts)
-            sizes = np.bincount(np.array(shard.word_languages)[ids], weights=ids > 0, minlength=len(shard.names)).astype(np.int64)
-            lowered = np.array([max(-(-support * int(size) // max(totals.get(name, 0), 1)), 1) for name, size in zip(shard.names, sizes)])
-
-            def keep(length: int, hashes: np.ndarray, counts: np.ndarray, languages: np.ndarray) -> np.ndarray:
-                enough = counts >= lowered[languages]
-                return enough & _contains(candidates.value, hashes) if length < lengths[0] else enough
-
-            for length, starts, hashes, counts in shard.phrases(lengths[-1], keep):
+            for length, _, hashes, counts in shard.phrases(lengths[-1], keep):
                 if length in lengths:
-                    below = lowered[np.array(shard.word_languages)[shard.ids[starts]]] - 1
-                    yield pa.RecordBatch.from_arrays([shard.language_names(starts), pa.array(hashes.view(np.int64)), pa.array(counts - below)], names=["lang", "key", "over"])
-            yield pa.RecordBatch.from_arrays([pa.array(shard.names, pa.string()), pa.nulls(len(lowered)).cast(pa.int64()), pa.array(lowered - 1)], names=["lang", "key", "over"])
+                    yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], names=["key", "n"])
 
-    return texts.mapInArrow(mine, "lang string, key bigint, over bigint").groupBy("lang", "key").agg(F.sum("over").alias("over"))
+    return texts.mapInArrow(count, "key bigint, n bigint")
 
 
 def frequent_phrases(documents: DataFrame, text: str = "text", language: str = "lang", support: int = SUPPORT, shard_words: int = SHARD_WORDS) -> DataFrame:
@@ -206,16 +193,10 @@ def frequent_phrases(documents: DataFrame, text: str = "text", language: str = "
         return spark.read.parquet(f"{folder}/{name}")
 
     words = stored(count_phrases(texts, range(1, 2), None, shard_words).where(F.col("phrase").isNull() | (F.col("n") >= support)), "words")
-    totals = {r["lang"]: r["n"] for r in words.where("phrase IS NULL AND n > 0").collect()}  # one row for each language
-    # Shards of 1.5 / support of all words lower the support to two, whatever the size of the corpus; only where they
-    # would not fit in memory it falls to one. Input partitions smaller than that are read together.
-    words_each = min(sum(totals.values()) * 3 // (2 * support) + 1, shard_words)
-    joined = texts.coalesce(max(sum(totals.values()) // words_each, 1))
     keys = words.where("phrase IS NOT NULL").select("key")
     for name, lengths in (("pairs", range(2, 3)), ("longer", range(3, LONGEST + 1))):
-        mined = stored(mine_shards(joined, lengths, _candidate_filter(keys), totals, support, words_each), name)
-        missed = mined.where("key IS NULL").select("lang", F.col("over").alias("missed"))
-        keys = keys.unionByName(mined.where("key IS NOT NULL").join(missed, "lang").where(F.col("over") + F.col("missed") >= support).select("key"))
+        found = phrase_hashes(texts, lengths, _candidate_filter(keys), shard_words).groupBy("key").agg(F.sum("n").alias("n"))
+        keys = keys.unionByName(stored(found.where(F.col("n") >= support).select("key"), name))
     counted = count_phrases(texts, range(2, LONGEST + 1), _candidate_filter(keys), shard_words).where(F.col("n") >= support)
     return stored(words.unionByName(counted).select("lang", "phrase", "n"), "phrases")
 

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from dimloom.llm.collocations import frequent_phrases, rank_collocations
+from dimloom.llm.collocations import _candidate_filter, count_phrases, frequent_phrases, phrase_hashes, rank_collocations
 
 TABLE = "phrase int, text string, lang string, key string"  # two columns named like the operator's own
 
@@ -65,6 +65,17 @@ def test_mined_phrases_equal_plain_counts(spark):
     assert sorted(best) == sorted(ranked(counts, 20, 30)) and len(best) > 30
 
 
+def test_what_tasks_send_grows_no_faster_than_the_texts(spark):
+    rng = np.random.default_rng(8)
+    texts = [("en", " ".join(f"w{i}" for i in rng.integers(0, 300, 100))) for _ in range(1000)]
+    sent = []
+    for rows in (texts[:200], texts):
+        table = spark.createDataFrame(rows, "lang string, text string").coalesce(1)
+        words = count_phrases(table, range(1, 2), None, 10**6).where("phrase IS NOT NULL").select("key")
+        sent.append(phrase_hashes(table, range(2, 3), _candidate_filter(words), 10**6).count())
+    assert 0 < sent[0] < sent[1] <= 5 * sent[0]
+
+
 def test_no_texts(spark):
     assert rank_collocations(frequent_phrases(spark.createDataFrame([], TABLE))).collect() == []
 
