@@ -20,11 +20,13 @@ import numpy as np
 WINDOW = 32
 CONTEXT = 8  # ids that a window shares with the one before
 SIZE = 16
-BATCH = 64  # windows scored at once, and the fewest to learn from in one step
+BATCH = 64  # the fewest windows to learn from in one step
 MOST = 512  # windows to learn from in one step
-ROWS = 2048  # ids whose branches are weighed at once; both stay in the processor's cache
+PART = 32  # windows that go through attention at once
+ROWS = 1024  # ids whose branches are weighed at once; both stay in the processor's cache
 BEGIN, END = 1, 2
 PAST = np.tri(WINDOW, dtype=np.float32)
+ONES = np.ones(WINDOW, np.float32)  # a product with them sums faster than sum()
 DISTANCE = np.abs(np.subtract.outer(np.arange(WINDOW), np.arange(WINDOW)))
 NEVER = np.float32(-30)  # bias of a branch without ids
 EXPONENT = np.float32(2**23 / np.log(2))
@@ -32,20 +34,29 @@ ZERO = np.float32(127 * 2**23 - 366_000)
 LOW, HIGH = ZERO - 80 * EXPONENT, ZERO + 80 * EXPONENT
 
 
-def odds(x: np.ndarray) -> np.ndarray:
-    """A positive curve within 3 % of exp(x), made from the bits of a floating-point number; changes ``x``.
+def odds(x: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """A positive curve within 3 % of exp(x), made from the bits of a floating-point number; changes ``x`` and fills ``bits``.
 
     It takes a fifth of the time of exp, and whatever is divided by its sum is a
     distribution all the same.
     """
     x *= EXPONENT
     x += ZERO
-    return _from_bits(x)
+    return _from_bits(x, bits)
 
 
-def _from_bits(x: np.ndarray) -> np.ndarray:
-    np.clip(x, LOW, HIGH, out=x)
-    return x.astype(np.int32).view(np.float32)
+def _from_bits(x: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    np.copyto(bits, np.clip(x, LOW, HIGH, out=x), casting="unsafe")
+    return bits.view(np.float32)
+
+
+def _flat(m: np.ndarray) -> np.ndarray:
+    return m.reshape(-1, m.shape[-1])
+
+
+def _cross(narrow: np.ndarray, wide: np.ndarray) -> np.ndarray:
+    """``narrow.T @ wide``, multiplied the other way round, which is faster for many rows."""
+    return (wide.T @ narrow).T
 
 
 def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,10 +68,13 @@ def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(ends - lengths, count) + nth * step, np.repeat(ends, count)
 
 
-def _runs(groups: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """(group, from, to) of each run of equal values."""
-    edges = np.flatnonzero(np.diff(groups, prepend=-1, append=-1))
-    return zip(groups[edges[:-1]].tolist(), edges[:-1].tolist(), edges[1:].tolist())
+def _weigh_branches(weights: np.ndarray, node: np.ndarray, seen: np.ndarray, raw: np.ndarray) -> list[tuple[int, int, int]]:
+    """Fill ``raw`` with each row of ``seen`` times the weights of its node; (node, from, to) of each run of equal nodes."""
+    edges = [0, *(np.flatnonzero(node[1:] != node[:-1]) + 1).tolist(), len(node)]
+    runs = list(zip(node[edges[:-1]].tolist(), edges, edges[1:]))
+    for group, a, b in runs:
+        np.matmul(seen[a:b], weights[group], out=raw[a:b])
+    return runs
 
 
 class AttentionModel:
@@ -78,8 +92,9 @@ class AttentionModel:
         for part, at in zip(orders, (0, self.begin_branches)):
             few, nth = short * width, np.arange(len(part))
             leaf[part] = at * width**2 + np.where(nth < few, nth // width * width**2 + nth % width, short * width**2 + nth - few)
-        self.single = {at + b for at in (0, self.begin_branches) for b in range(short)}
+        self.single = np.isin(np.arange(width), [at + b for at in (0, self.begin_branches) for b in range(short)])
         self.node, self.child = leaf // width, leaf % width
+        self.rank = _short(self.node)
         shares = np.bincount(leaf, smooth, width**3).reshape(width, width, width)
 
         def bias(weights: np.ndarray) -> np.ndarray:
@@ -102,50 +117,52 @@ class AttentionModel:
     def _rows(weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
         return np.concatenate([weights, bias[:, None]], axis=1).astype(np.float32)
 
-    def _levels(self, ids: np.ndarray) -> list[tuple[str, np.ndarray, np.ndarray]]:
-        """For each level of the tree, the node where each id's path is and the branch that it takes."""
+    def _levels(self, ids: np.ndarray) -> Iterator[tuple[str, np.ndarray, np.ndarray, slice | np.ndarray]]:
+        """For each level of the tree, the node where each id's path is, the branch that it takes, and which ids these are.
+
+        Ids whose first branch leads to a single list have nothing to choose in the middle, so they are left out there.
+        """
         node = self.node[ids]
-        return [("top", np.zeros_like(node), node // self.width), ("middle", node // self.width, node % self.width), ("leaf", node, self.child[ids])]
+        first, second = np.divmod(node, self.width)
+        yield "top", np.zeros_like(node), first, slice(None)
+        at = np.flatnonzero(~self.single[first])
+        yield "middle", first[at], second[at], at
+        yield "leaf", node, self.child[ids], slice(None)
 
-    def _attend(self, ids: np.ndarray) -> dict[str, np.ndarray]:
-        w = self.weights
-        x = w["embed"][ids]
-        q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
-        a = (q * np.float32(SIZE**-0.5)) @ k.transpose(0, 2, 1)
-        a += w["far"][DISTANCE]
-        a = odds(a)
-        a *= PAST
-        a /= a.sum(axis=2, keepdims=True)
-        mixed = a @ v
-        return {"x": x, "q": q, "k": k, "v": v, "a": a, "mixed": mixed, "z": np.tanh(x + mixed @ w["out"])}
+    def _order(self, ids: np.ndarray) -> np.ndarray:
+        """Places of the ids by their nodes, which also sorts the nodes of the other levels."""
+        return np.argsort(self.rank[ids], kind="stable")
 
     def prepare(self) -> None:
         """Work out once what scoring needs of every id, and the tree's weights scaled for ``_from_bits``."""
-        w, one = self.weights, np.ones((len(self.node), 1), np.float32)
-        self.query = w["embed"] @ w["query"] * np.float32(SIZE**-0.5 * EXPONENT)
-        self.key = w["embed"] @ w["key"]
-        self.value = np.column_stack([w["embed"] @ w["value"] @ w["out"], one])
+        w = self.weights
+        self.table = np.column_stack([
+            w["embed"] @ w["query"] * np.float32(SIZE**-0.5 * EXPONENT), w["embed"] @ w["key"], w["embed"] @ w["value"] @ w["out"], w["embed"],
+        ])
         self.far = w["far"][DISTANCE] * EXPONENT + ZERO
         self.tree = {level: w[level] * EXPONENT for level in ("top", "middle", "leaf")}
         for weights in self.tree.values():
             weights[:, -1] += ZERO
-        shapes = [(SIZE, np.float32), (SIZE, np.float32), (SIZE + 1, np.float32), (SIZE, np.float32), (SIZE + 1, np.float32), (WINDOW, np.float32), (WINDOW, np.int32)]
-        self.rooms = [np.empty((BATCH, WINDOW, size), kind) for size, kind in shapes]
-
-    def _see(self, ids: np.ndarray) -> np.ndarray:
-        """What ``_attend`` gives as ``z``, from the prepared tables. Results go to arrays that are used again: new ones cost more than the work."""
-        n = len(ids)
-        q, k, v, x, mixed, a, bits = (room[:n] for room in self.rooms)
-        for table, room in ((self.query, q), (self.key, k), (self.value, v), (self.weights["embed"], x)):
-            np.take(table, ids, axis=0, out=room, mode="clip")
-        np.matmul(q, k.transpose(0, 2, 1), out=a)
-        a += self.far
-        np.copyto(bits, np.clip(a, LOW, HIGH, out=a), casting="unsafe")
-        weights = bits.view(np.float32)
-        weights *= PAST
+        shapes = [(4 * SIZE, np.float32), (SIZE, np.float32), (WINDOW, np.float32), (WINDOW, np.int32)]
+        self.rooms = [np.empty((PART, WINDOW, size), kind) for size, kind in shapes]
+
+    def _see(self, ids: np.ndarray, skip: int) -> np.ndarray:
+        """What the tree weighs at each place but the first ``skip``, from the prepared tables.
+
+        Results go to arrays that are used again: new ones cost more than the work.
+        """
+        found, mixed, a, bits = (room[:len(ids)] for room in self.rooms)
+        np.take(self.table, ids, axis=0, out=found, mode="clip")
+        q, k, v, x = (found[..., at:at + SIZE] for at in range(0, 4 * SIZE, SIZE))
+        mixed, a, bits = mixed[:, skip:], a[:, skip:], bits[:, skip:]
+        np.matmul(q[:, skip:], k.transpose(0, 2, 1), out=a)
+        a += self.far[skip:]
+        weights = _from_bits(a, bits)
+        weights *= PAST[skip:]
         np.matmul(weights, v, out=mixed)
-        x += np.divide(mixed[..., :SIZE], mixed[..., SIZE:], out=mixed[..., :SIZE])
-        return np.tanh(x, out=x)
+        mixed /= (weights @ ONES)[..., None]
+        mixed += x[:, skip:]
+        return np.tanh(mixed, out=mixed)
 
     def log_probabilities(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Natural logarithms for every id of the joined texts, each scored once, after the ids before it.
@@ -158,79 +175,120 @@ class AttentionModel:
         before[np.cumsum(lengths) - lengths] = BEGIN
         start, end = windows(lengths)
         first = np.append(True, end[1:] != end[:-1])
-        seen = np.ones((len(ids), SIZE + 1), np.float32)
-        for at in range(0, len(start), BATCH):
-            place = start[at:at + BATCH, None] + np.arange(WINDOW)
-            new = (place < end[at:at + BATCH, None]) & (first[at:at + BATCH, None] | (np.arange(WINDOW) >= CONTEXT))
-            seen[place[new], :SIZE] = self._see(before[np.minimum(place, len(ids) - 1)])[new]
-
-        order = np.argsort(self.node[ids], kind="stable")  # also sorts the nodes of the other levels
-        seen, chance, begins = seen[order], np.ones(len(ids)), np.ones(len(ids))
+        out = np.empty((2, len(ids)))
+        # All places of a text's first window are new, and those after the shared ones in the others.
+        for skip, (start, end) in ((0, (start[first], end[first])), (CONTEXT, (start[~first], end[~first]))):
+            for at in range(0, len(start), 4 * MOST):
+                place = start[at:at + 4 * MOST, None] + np.arange(WINDOW)
+                new = np.flatnonzero(place[:, skip:] < end[at:at + 4 * MOST, None])
+                earlier, seen = before[np.minimum(place, len(ids) - 1)], np.ones((len(place), WINDOW - skip, SIZE + 1), np.float32)
+                for b in range(0, len(place), PART):
+                    seen[b:b + PART, :, :SIZE] = self._see(earlier[b:b + PART], skip)
+                place = place[:, skip:].ravel()[new]
+                out[:, place] = self._weigh(ids[place], np.take(_flat(seen), new, axis=0))
+        return out[0], out[1]
+
+    def _weigh(self, ids: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """Natural logarithms of the probability of each id, and of any id that begins a word, where ``seen`` came before."""
+        order = self._order(ids)
+        seen, chance, begins = np.take(seen, order, axis=0), np.ones(len(ids)), np.ones(len(ids))
         raw, bits, rows = np.empty((ROWS, self.width), np.float32), np.empty((ROWS, self.width), np.int32), np.arange(ROWS)
         ones, first_branches = np.ones(self.width, np.float32), (np.arange(self.width) < self.begin_branches).astype(np.float32)
-        for level, node, branch in self._levels(ids[order]):
-            for group, a, b in _runs(node):
-                if level == "middle" and group in self.single:
-                    continue
-                for c in range(a, b, ROWS):
-                    d = min(c + ROWS, b)
-                    np.matmul(seen[c:d], self.tree[level][group], out=raw[:d - c])
-                    np.copyto(bits[:d - c], np.clip(raw[:d - c], LOW, HIGH, out=raw[:d - c]), casting="unsafe")
-                    weights = bits[:d - c].view(np.float32)
-                    total = weights @ ones
-                    chance[c:d] *= weights[rows[:d - c], branch[c:d]] / total
-                    if level == "top":
-                        begins[c:d] = weights @ first_branches / total
+        for level, node, branch, at in self._levels(ids[order]):
+            here, taken = seen[at], np.empty(len(node))
+            for c in range(0, len(node), ROWS):
+                d = min(c + ROWS, len(node))
+                _weigh_branches(self.tree[level], node[c:d], here[c:d], raw)
+                weights = _from_bits(raw[:d - c], bits[:d - c])
+                total = weights @ ones
+                taken[c:d] = weights[rows[:d - c], branch[c:d]] / total
+                if level == "top":
+                    begins[c:d] = weights @ first_branches / total
+            chance[at] *= taken
         out = np.empty((2, len(ids)))
         out[:, order] = np.log(chance), np.log(np.minimum(begins, 1))
-        return out[0], out[1]
+        return out
 
     def learn(self, ids: np.ndarray, target: np.ndarray, rate: float) -> float:
-        """One step on windows [n, WINDOW] and the ids that follow each place; the mean loss."""
-        w, s, n = self.weights, self._attend(ids), ids.size
-
-        def flat(m: np.ndarray) -> np.ndarray:
-            return m.reshape(-1, m.shape[-1])
-
-        order = np.argsort(self.node[target.ravel()], kind="stable")  # also sorts the nodes of the other levels
-        z = np.column_stack([flat(s["z"]), np.ones(n, np.float32)])[order]
-        shared, dz, loss, moves = z / np.float32(n), np.zeros((n, SIZE), np.float32), 0.0, []
-        d, ones, places = np.empty((n, self.width), np.float32), np.ones(self.width, np.float32), np.arange(n)
-        for level, node, branch in self._levels(target.ravel()[order]):
-            runs = list(_runs(node))
-            for group, a, b in runs:
-                np.matmul(z[a:b], w[level][group], out=d[a:b])
-            chance = odds(d)
-            chance /= (chance @ ones)[:, None]
-            loss -= float(np.log(chance[places, branch] + 1e-30).mean())
-            chance[places, branch] -= 1
-            grad = np.empty((len(runs), SIZE + 1, self.width), np.float32)
-            for nth, (group, a, b) in enumerate(runs):
-                np.matmul(shared[a:b].T, chance[a:b], out=grad[nth])
-                dz[a:b] += chance[a:b] @ w[level][group, :SIZE].T
-            moves.append((level, np.array([group for group, _, _ in runs]), grad))
-        dx = np.empty_like(dz)
-        dx[order] = dz / np.float32(n)
-        dx = dx.reshape(s["z"].shape) * (1 - s["z"] ** 2)
-        moves.append(("out", slice(None), flat(s["mixed"]).T @ flat(dx)))
-        dm = dx @ w["out"].T
-        da, dv = dm @ s["v"].transpose(0, 2, 1), s["a"].transpose(0, 2, 1) @ dm
-        da -= (dm * s["mixed"]).sum(axis=2, keepdims=True)
-        ds = np.multiply(s["a"], da, out=da)
-        moves.append(("far", slice(None), np.bincount(DISTANCE.ravel(), ds.sum(0).ravel(), WINDOW).astype(np.float32)))
-        ds *= np.float32(SIZE**-0.5)
-        dq, dk = ds @ s["k"], ds.transpose(0, 2, 1) @ s["q"]
-        for name, grad in (("query", dq), ("key", dk), ("value", dv)):
-            moves.append((name, slice(None), flat(s["x"]).T @ flat(grad)))
-            dx = dx + grad @ w[name].T
-        order = np.argsort(ids.ravel(), kind="stable")
-        moves.append(("embed", *_sum_rows(ids.ravel()[order], flat(dx)[order])))
+        """One step on windows [n, WINDOW] and the ids that follow each place; the mean loss.
+
+        ``PART`` windows at a time go through attention and back, so that what they need stays in the processor's cache.
+        """
+        w, scale = self.weights, np.float32(SIZE**-0.5)
+        joint, far = np.column_stack([w["query"] * scale, w["key"], w["value"]]), w["far"][DISTANCE]
+        x, qkv, a, mixed, z, bits = (room[:len(ids)] for room in self.spaces)
+        parts = [slice(at, at + PART) for at in range(0, len(ids), PART)]
+        for p in parts:
+            np.take(w["embed"], ids[p], axis=0, out=x[p], mode="clip")
+            np.matmul(_flat(x[p]), joint, out=_flat(qkv[p]))
+            q, k, v = (qkv[p][..., at:at + SIZE] for at in range(0, 3 * SIZE, SIZE))
+            raw = q @ k.transpose(0, 2, 1)
+            raw += far
+            weights = odds(raw, bits[:len(raw)])
+            weights *= PAST
+            np.divide(weights, (weights @ ONES)[..., None], out=a[p])
+            np.matmul(a[p], v, out=mixed[p])
+            late = _flat(mixed[p]) @ w["out"]
+            late += _flat(x[p])
+            np.tanh(late.reshape(x[p].shape), out=z[p][..., :SIZE])
+
+        loss, dz, moves = self._learn_tree(_flat(z), target.ravel())
+        dz = dz.reshape(x.shape)
+        out, all_far, all_joint = np.zeros_like(w["out"]), np.zeros_like(far), np.zeros_like(joint)
+        for p in parts:
+            q, k, v = (qkv[p][..., at:at + SIZE] for at in range(0, 3 * SIZE, SIZE))
+            dx = 1 - z[p][..., :SIZE] ** 2
+            dx *= dz[p]
+            out += _cross(_flat(mixed[p]), _flat(dx))
+            dm = (_flat(dx) @ w["out"].T).reshape(dx.shape)
+            ds = dm @ v.transpose(0, 2, 1)
+            ds -= ((dm * mixed[p]) @ ONES[:SIZE])[..., None]
+            ds *= a[p]
+            all_far += ds.sum(0)
+            back = np.empty_like(qkv[p])
+            np.matmul(ds, k, out=back[..., :SIZE])
+            np.matmul(ds.transpose(0, 2, 1), q, out=back[..., SIZE:2 * SIZE])
+            np.matmul(a[p].transpose(0, 2, 1), dm, out=back[..., 2 * SIZE:])
+            all_joint += _cross(_flat(x[p]), _flat(back))
+            np.add(dx, (_flat(back) @ joint.T).reshape(dx.shape), out=dz[p])
+        all_joint[:, :SIZE] *= scale
+        moves += [(name, slice(None), all_joint[:, at * SIZE:(at + 1) * SIZE]) for at, name in enumerate(("query", "key", "value"))]
+        moves += [("out", slice(None), out), ("far", slice(None), np.bincount(DISTANCE.ravel(), all_far.ravel(), WINDOW).astype(np.float32))]
+        order = np.argsort(_short(ids.ravel()), kind="stable")
+        moves.append(("embed", *_sum_rows(ids.ravel()[order], np.take(_flat(dz), order, axis=0))))
         for name, rows, grad in moves:
             past = self.past[name][rows] + grad * grad
             self.past[name][rows] = past
             w[name][rows] -= np.float32(rate) * grad / (np.sqrt(past) + np.float32(1e-8))
         return loss
 
+    def _learn_tree(self, z: np.ndarray, target: np.ndarray) -> tuple[float, np.ndarray, list]:
+        """The mean loss, its slope for ``z`` and for the branches that lead to the ids in ``target``."""
+        n, order = len(target), self._order(target)
+        z, dz, loss, moves = np.take(z, order, axis=0), np.zeros((n, SIZE), np.float32), 0.0, []
+        raw, bits, places = np.empty((ROWS, self.width), np.float32), np.empty((ROWS, self.width), np.int32), np.arange(ROWS)
+        ones = np.full(self.width, n, np.float32)
+        for level, node, branch, at in self._levels(target[order]):
+            weights, here, slope, taken, moved = self.weights[level], z[at], dz[at], np.empty(len(node), np.float32), {}
+            for c in range(0, len(node), ROWS):
+                d = min(c + ROWS, len(node))
+                runs = _weigh_branches(weights, node[c:d], here[c:d], raw)
+                chance, way = odds(raw[:d - c], bits[:d - c]), (places[:d - c], branch[c:d])
+                chance /= (chance @ ones)[:, None]
+                taken[c:d] = chance[way]
+                chance[way] -= np.float32(1 / n)
+                for group, a, b in runs:
+                    grad = _cross(here[c + a:c + b], chance[a:b])
+                    moved[group] = moved[group] + grad if group in moved else grad
+                    slope[c + a:c + b] += chance[a:b] @ weights[group, :SIZE].T
+            dz[at] = slope
+            loss -= float(np.log(taken * np.float32(n) + np.float32(1e-30)).sum()) / n
+            if moved:
+                moves.append((level, np.array(list(moved)), np.array(list(moved.values()))))
+        place = np.empty_like(order)
+        place[order] = np.arange(n)
+        return loss, np.take(dz, place, axis=0), moves
+
     def train(self, ids: np.ndarray, before: np.ndarray, steps: int, rate: float = 0.1, seed: int = 7) -> float:
         """Learn from all windows of joined texts, where ``before`` is the id before each; the mean loss of the last steps.
 
@@ -242,6 +300,8 @@ class AttentionModel:
         rng, losses, count = np.random.default_rng(seed), [], -(-len(ids) // WINDOW) + 1
         size = min(max(-(-count // steps), BATCH), MOST)
         steps = max(steps, -(-count // size))
+        shapes = [(SIZE, np.float32), (3 * SIZE, np.float32), (WINDOW, np.float32), (SIZE, np.float32), (SIZE + 1, np.float32), (WINDOW, np.int32)]
+        self.spaces = [np.ones((size, WINDOW, width), kind) for width, kind in shapes]  # used again in every step
         start = np.empty(0, np.int64)
         for step in range(steps):
             while len(start) < size:
@@ -250,7 +310,7 @@ class AttentionModel:
                 start = np.append(start, rng.permutation(np.clip(cut, 0, len(ids) - WINDOW)))
             place, start = start[:size, None] + np.arange(WINDOW), start[size:]
             losses.append(self.learn(before[place], ids[place], rate * (1 - 0.9 * step / steps)))
-        del self.past
+        del self.past, self.spaces
         return float(np.mean(losses[-50:]))
 
     def flat_weights(self) -> np.ndarray:
@@ -262,6 +322,11 @@ class AttentionModel:
         self.weights = {k: part.reshape(v.shape) for (k, v), part in zip(self.weights.items(), parts)}
 
 
+def _short(numbers: np.ndarray) -> np.ndarray:
+    """The same numbers in 16 bits if they fit, which sorts several times as fast."""
+    return numbers.astype(np.uint16) if numbers.max(initial=0) < 1 << 16 else numbers
+
+
 def _sum_rows(rows: np.ndarray, values: np.ndarray) -> Iterable[np.ndarray]:
     """Distinct sorted ``rows`` and the sums of their ``values``."""
     first = np.flatnonzero(np.diff(rows, prepend=-1))

@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import copy
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -79,13 +80,10 @@ def _hashes(words: list[bytes]) -> np.ndarray:
 def _subwords(library: sentencepiece.SentencePieceProcessor, words: list[bytes]) -> list[list[int]]:
     """Ids of each word; only the first id of a word is one that begins words."""
     found = library.encode([w.decode() for w in words], num_threads=1)
-    first, byte = library.piece_to_id(SPACE), library.piece_to_id("<0x00>")
-    for at, word in enumerate(words):
-        if word == STOP:
-            found[at] = [END]
-        elif SPACE.encode() in word or not found[at]:
-            # The vocabulary's own sign for a space would read as another word.
-            found[at] = [first, *[byte + b for b in word]]
+    first, byte, sign = library.piece_to_id(SPACE), library.piece_to_id("<0x00>"), SPACE.encode()
+    for at in [at for at, word in enumerate(words) if word == STOP or sign in word or not found[at]]:
+        # The vocabulary's own sign for a space would read as another word.
+        found[at] = [END] if words[at] == STOP else [first, *[byte + b for b in words[at]]]
     return found
 
 
@@ -95,16 +93,16 @@ def word_beginnings(library: sentencepiece.SentencePieceProcessor) -> np.ndarray
 
 
 def read_training(texts: DataFrame, pieces: bytes) -> DataFrame:
-    """What there is to learn from column ``text``, in numbered rows of two kinds.
+    """What there is to learn from column ``text``, in numbered rows of three kinds.
 
     Some have (word, n): the hash of a word, the end included, and how often it was met; a word can have several.
-    The others have (ids, before): the next subword ids of the texts, which all come once and in order, and the id
-    before them.
+    Others have (ids, before): the next subword ids of the texts, which all come once and in order, and the id
+    before them. The last have (before, n): a subword id and how often it was met, which also can be several rows.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        nothing = np.zeros(0, np.int64)
+        nothing, met = np.zeros(0, np.int64), np.zeros(library.get_piece_size(), np.int64)
 
         def rows(**columns: pa.Array) -> pa.RecordBatch:
             size = len(next(iter(columns.values())))
@@ -117,24 +115,27 @@ def read_training(texts: DataFrame, pieces: bytes) -> DataFrame:
                 found = np.bincount(word, minlength=len(total))
                 found[:len(total)] += total
                 total, ids = found, seen.subwords(word)[0]
+                met += np.bincount(ids, minlength=len(met))
                 start = np.arange(0, len(ids), PASSAGE)
                 yield rows(ids=pa.ListArray.from_arrays(pa.array(np.append(start, len(ids)), pa.int32()), pa.array(ids)), before=pa.array(np.append(END, ids)[start]))
             if len(seen.words) > KNOWN:
                 yield rows(word=pa.array(seen.hash), n=pa.array(total))
                 seen, total = _Seen(library, nothing, nothing), nothing
         yield rows(word=pa.array(seen.hash), n=pa.array(total))
+        yield rows(before=pa.array(np.flatnonzero(met)), n=pa.array(met[met > 0]))
 
     found = texts.select("text").mapInArrow(read, "word bigint, n bigint, ids array<int>, before int")
     return found.withColumn("row", F.monotonically_increasing_id())
 
 
-def fit_attention(passages: DataFrame, pieces: bytes) -> AttentionModel:
-    """Learn from all ``passages`` (row, ids, before), which are read several times; ``pieces`` is the vocabulary's model file."""
-    context = passages.sparkSession.sparkContext
+def fit_attention(training: DataFrame, pieces: bytes) -> AttentionModel:
+    """Learn from all passages that ``read_training`` gave, which are read several times; ``pieces`` is the vocabulary's model file."""
+    context, passages = training.sparkSession.sparkContext, training.where("ids IS NOT NULL")
     library = sentencepiece.SentencePieceProcessor(model_proto=pieces)
     counts = np.zeros(library.get_piece_size(), np.int64)
-    for row in passages.select(F.explode("ids").alias("id")).groupBy("id").count().collect():  # at most one row for each id
-        counts[row["id"]] = row["count"]
+    met = training.where("ids IS NULL AND word IS NULL").groupBy("before").agg(F.sum("n").alias("n"))
+    for row in met.collect():  # at most one row for each id
+        counts[row["before"]] = row["n"]
     model, learners = AttentionModel(counts, word_beginnings(library)), -(-int(counts.sum()) // (LEARNER_IDS * ROUNDS))
     # A single learner has nothing to average, so it takes all passages at once.
     parts = [passages.where(F.col("row") % ROUNDS == number) for number in range(ROUNDS)] if learners > 1 else [passages]
@@ -260,7 +261,7 @@ class _Seen:
                 at = np.minimum(np.searchsorted(self.names, hashes), len(self.names) - 1)
                 count = np.where(self.names[at] == hashes, self.counts[at], -1)
             self.hash, self.count = np.append(self.hash, hashes), np.append(self.count, count)
-            self.ids = np.append(self.ids, np.fromiter((i for x in ids for i in x), np.int32))
+            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(ids), np.int32))
             self.length = np.append(self.length, np.fromiter(map(len, ids), np.int64, len(ids)))
             self.start = np.cumsum(self.length) - self.length
         return numbers
@@ -308,4 +309,4 @@ def score_corpus(documents: DataFrame, learn: Column, pieces: bytes) -> DataFram
     read_training(documents.where(learn), pieces).write.parquet(folder)
     training = spark.read.parquet(folder)
     counts = training.where("word IS NOT NULL").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
-    return score_texts(documents, counts, fit_attention(training.where("ids IS NOT NULL"), pieces), pieces)
+    return score_texts(documents, counts, fit_attention(training, pieces), pieces)

@@ -272,6 +272,27 @@ def test_training_predicts_every_id(monkeypatch):
         seen.clear()
 
 
+def test_the_size_of_parts_changes_nothing(monkeypatch):
+    rng = np.random.default_rng(3)
+    ids, lengths, found = rng.zipf(1.5, 5000) % 300, np.array([1, 4000, 31, 968]), []
+    for part, rows in ((64, 4096), (5, 100)):
+        monkeypatch.setattr(attention, "PART", part)
+        monkeypatch.setattr(attention, "ROWS", rows)
+        model = attention.AttentionModel(np.bincount(ids, minlength=300), np.arange(300) % 2 == 0)
+        model.train(ids, np.roll(ids, 1), 5)
+        found.append(np.concatenate(model.log_probabilities(ids, lengths)))
+    assert np.allclose(*found, atol=1e-2)
+
+
+def test_reading_counts_every_subword(spark):
+    rows = read_training(documents(spark, [(i, " ".join(WORDS[i % 7:])) for i in range(300)]), jobs.piece_model()).collect()
+    counts = np.zeros(40_000, int)
+    for r in rows:
+        if r["ids"] is None and r["word"] is None:
+            counts[r["before"]] += r["n"]
+    assert (counts == np.bincount([i for r in rows for i in r["ids"] or []], minlength=40_000)).all() and counts.any()
+
+
 def test_several_learners_share_the_passages(spark, monkeypatch):
     monkeypatch.setattr("dimloom.llm.lm_scoring.LEARNER_IDS", 500)
     rows = documents(spark, [(i, "the cat sat on the mat " * 20) for i in range(30)])
